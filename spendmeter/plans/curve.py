@@ -201,8 +201,8 @@ def _spend_through_last_day(priced: DataFrame, contracts: DataFrame, as_of) -> D
     )
 
 
-# Projections further than this many days out are reported as NULL (no exhaustion in sight).
-MAX_PROJECTION_DAYS = 3_000_000
+# Projections past the last representable calendar date are reported as NULL (no exhaustion in sight).
+LAST_REPRESENTABLE_DATE = "9999-12-31"
 
 
 def exhaustion_forecast_run_rate(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
@@ -214,7 +214,10 @@ def exhaustion_forecast_run_rate(priced: DataFrame, contracts: DataFrame, as_of=
     days_left = F.ceil(remaining / daily_rate)
     exhaustion = (
         F.when(remaining <= 0, F.col("last_day"))
-        .when((daily_rate > 0) & (days_left <= MAX_PROJECTION_DAYS), F.date_add("last_day", days_left.cast("int")))
+        .when(
+            (daily_rate > 0) & (days_left <= F.datediff(F.to_date(F.lit(LAST_REPRESENTABLE_DATE)), F.col("last_day"))),
+            F.date_add("last_day", days_left.cast("int")),
+        )
     )
     out = s.select("contract_id", "contract_end", "spent", daily_rate.alias("daily_rate"), exhaustion.alias("exhaustion_date"))
     return out.select(

@@ -3,7 +3,8 @@
 Each ``sql/<name>.sql`` states one report over the raw tables, registered as views named ``usage_records``,
 ``list_prices``, ``contracts``, ``discount_rates`` and ``sku_discount_rates``. Files that use the shared pricing
 CTEs (``priced_usage`` and friends) get ``sql/pricing_prefix.sql`` put in front; a body may open with
-``, name AS (...)`` to add CTEs of its own. Date parameters are written ``$as_of``, ``$known_on`` or ``$on_date``.
+``, name AS (...)`` to add CTEs of its own, and a file whose first line is ``-- recursive`` has them declared
+``WITH RECURSIVE``. Date parameters are written ``{{as_of}}``, ``{{known_on}}`` or ``{{on_date}}``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 from importlib import resources
-from string import Template
 
 PREFIX_CTES = ("valid_contracts", "price_versions", "in_window", "matched", "priced_full", "priced_usage")
 
@@ -44,13 +44,19 @@ def _literal(value) -> str:
 
 def reference_sql(name: str, **params) -> str:
     """Full DuckDB SQL of one report, with its date parameters filled in (default: latest usage date)."""
-    body = _strip_comments(_read(name))
+    raw = _read(name)
+    body = _strip_comments(raw)
     values = {k: _literal(params.get(k)) for k in ("as_of", "known_on", "on_date")}
     values.update({k: _literal(v) for k, v in params.items() if k not in values})
     uses_prefix = any(re.search(rf"\b{cte}\b", body) for cte in PREFIX_CTES)
     if uses_prefix:
-        prefix = _strip_comments(_read("pricing_prefix"))
-        sql = prefix + ("\n" if body.startswith(",") else "\n") + body
+        sql = _strip_comments(_read("pricing_prefix")) + "\n" + body
+    elif body.startswith(","):
+        sql = "WITH " + body[1:].lstrip()
     else:
         sql = body
-    return Template(sql).substitute(values)
+    if raw.startswith("-- recursive"):
+        sql = re.sub(r"^WITH\b", "WITH RECURSIVE", sql, count=1)
+    for key, value in values.items():
+        sql = sql.replace("{{" + key + "}}", value)
+    return sql
