@@ -40,6 +40,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", v)
+    if isinstance(v, dict):
+        return ("list", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     return v
