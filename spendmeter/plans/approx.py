@@ -1,8 +1,9 @@
 """Estimated counts, quantiles and heavy hitters over priced usage.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the Greenwald-Khanna sketch
-(``percentile_approx``); both are mergeable aggregate buffers, so a hot contract or SKU is sketched map-side and only
-small buffers cross the shuffle. Error bounds are set well inside what the reports promise.
+Distinct counts use Spark's DataSketches HLL sketches (``hll_sketch_agg``), which keep an exact list of hashed
+values while a group is small and switch to a HyperLogLog array as it grows, so small daily counts come out exact and
+large ones within about 1%. Quantiles use the Greenwald-Khanna sketch (``percentile_approx``). All are mergeable
+aggregate buffers: a hot contract or SKU is sketched map-side and only small buffers cross the shuffle.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from spendmeter.functions.columns import month_start
 from spendmeter.plans.reports import normalized_principal
 
-# Relative standard deviation of the HyperLogLog++ estimates (1%; results are promised within 5%).
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch size: 2^14 buckets give a relative standard error of about 0.8%.
+HLL_LG_K = 14
 # Rank error of percentile_approx is about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -22,14 +23,14 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_workspaces(priced: DataFrame) -> DataFrame:
     """Estimated distinct workspaces burning each contract per month."""
     return priced.groupBy("contract_id", month_start("usage_date").alias("month")).agg(
-        F.approx_count_distinct("workspace_id", DISTINCT_RSD).cast("double").alias("workspaces_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("workspace_id", HLL_LG_K)).cast("double").alias("workspaces_estimate")
     )
 
 
 def approx_daily_active_principals(priced: DataFrame) -> DataFrame:
     """Estimated distinct principals (trimmed, lower-cased) running billed work per contract and day."""
     return priced.groupBy("contract_id", "usage_date").agg(
-        F.approx_count_distinct(normalized_principal(), DISTINCT_RSD).cast("double").alias("principals_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(normalized_principal(), HLL_LG_K)), F.lit(0)).cast("double").alias("principals_estimate")
     )
 
 

@@ -299,3 +299,51 @@ def monthly_kpi_snapshots(priced: DataFrame, contracts: DataFrame, as_of=None) -
         "spent_to_date_usd",
         ratio_pct("spent_to_date_usd", "contract_amount_usd").alias("pct_consumed"),
     )
+
+
+def spend_forecast(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
+    """Forecast each started contract's daily spend from the day after ``as_of`` to its end.
+
+    The trend is an ordinary least-squares line of daily spend (idle days as 0) against the day index over the
+    elapsed calendar, fitted from five sums per contract (two-phase aggregation, no data brought together). Each
+    remaining day gets the line's value, floored at 0; ``projected_cumulative`` adds them to the spend so far and
+    ``projected_over_budget`` marks the days it exceeds the commitment.
+    """
+    days = filled_days(priced, contracts, as_of)
+    x = F.col("day_index").cast("double")
+    y = F.col("daily_spend").cast("double")
+    fit = days.groupBy("contract_id").agg(
+        F.count(F.lit(1)).cast("double").alias("n"),
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum("daily_spend").alias("spent"),
+    )
+    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
+    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+    e = elapsed_window(contracts, as_of).where(F.col("last_day") < F.col("contract_end"))
+    ahead = e.select(
+        "contract_id",
+        "contract_start",
+        "contract_amount_usd",
+        F.explode(F.sequence(F.date_add("last_day", 1), F.col("contract_end"), F.expr("INTERVAL 1 DAY"))).alias(
+            "usage_date"
+        ),
+    )
+    joined = ahead.join(fit, "contract_id", "inner")
+    day_index = F.datediff("usage_date", "contract_start")
+    forecast = F.greatest(F.col("intercept") + F.col("slope") * day_index.cast("double"), F.lit(0.0))
+    w = Window.partitionBy("contract_id").orderBy("usage_date").rowsBetween(Window.unboundedPreceding, 0)
+    projected = joined.withColumn("forecast_daily_spend", forecast).withColumn(
+        "projected_cumulative", F.col("spent").cast("double") + F.sum("forecast_daily_spend").over(w)
+    )
+    return projected.select(
+        "contract_id",
+        "usage_date",
+        day_index.cast("int").alias("day_index"),
+        "forecast_daily_spend",
+        "projected_cumulative",
+        (F.col("projected_cumulative") > F.col("contract_amount_usd")).alias("projected_over_budget"),
+    )

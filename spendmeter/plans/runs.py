@@ -18,17 +18,6 @@ from spendmeter.operators import audits, contracts as contract_ops, pricing
 from spendmeter.plans import approx, curve, reports
 from spendmeter.sources.tables import BillingTables, load_billing_tables, read_table, table_path
 
-USAGE_DETAIL = (
-    "workspace_id",
-    "custom_tags",
-    "usage_metadata",
-    "identity_metadata",
-    "cloud",
-    "record_type",
-    "ingestion_date",
-    "usage_start_time",
-)
-
 
 def _tables(spark: SparkSession, tables_dir: str, sku: bool = False) -> BillingTables:
     return load_billing_tables(spark, tables_dir, with_sku_discounts=sku)
@@ -226,6 +215,12 @@ def monthly_kpi_snapshots(spark: SparkSession, tables_dir: str, as_of=None) -> D
     return curve.monthly_kpi_snapshots(_priced(t), t.contracts, _date(as_of, t.usage))
 
 
+def spend_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Trend forecast of each contract's daily and cumulative spend to its end."""
+    t = _tables(spark, tables_dir)
+    return curve.spend_forecast(_priced(t), t.contracts, _date(as_of, t.usage))
+
+
 def daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract and list spend and quantity per contract and usage day."""
     return reports.daily_spend(_priced(_tables(spark, tables_dir)))
