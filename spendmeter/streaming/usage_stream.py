@@ -54,29 +54,58 @@ def first_alert_finder():
     """The per-contract alert search, self-contained so it ships to executors by value.
 
     For one contract: replay its landing days in order and return the first one whose rows, added to what was
-    known before, push the running spend over the committed amount (or nothing).
+    known before, push the running spend over the committed amount (or nothing). Running spend through each usage
+    day is kept in a segment tree over the contract's usage days (adding a cost on day u adds it to every day from
+    u on; the root holds the maximum), in exact integers of 10^-16 dollars, so each landed row costs O(log days).
     """
 
-    def add(totals: dict, days, costs) -> None:
-        for day, cost in zip(days, costs):
-            totals[day] = totals.get(day, Decimal(0)) + (Decimal(0) if cost is None or pd.isna(cost) else cost)
-
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame({"contract_id": pd.Series([], dtype="int64"), "alerted_on": pd.Series([], dtype="object")})
         contract_id = int(pdf["contract_id"].iloc[0])
         amount = float(pdf["contract_amount_usd"].iloc[0])
-        totals: dict = {}
+        days = sorted(set(pdf["usage_date"]))
+        index = {d: i for i, d in enumerate(days)}
+        size = 1
+        while size < len(days):
+            size *= 2
+        top = [0] * (2 * size)
+        lazy = [0] * (2 * size)
+        scale = Decimal(10) ** 16
+
+        def units(cost) -> int:
+            return 0 if cost is None or pd.isna(cost) else int(Decimal(cost) * scale)
+
+        def add_from(lo: int, value: int, node: int = 1, left: int = 0, right: int = size) -> None:
+            if right <= lo:
+                return
+            if lo <= left:
+                top[node] += value
+                lazy[node] += value
+                return
+            mid = (left + right) // 2
+            add_from(lo, value, 2 * node, left, mid)
+            add_from(lo, value, 2 * node + 1, mid, right)
+            top[node] = lazy[node] + max(top[2 * node], top[2 * node + 1])
+
+        # Leaves beyond the last real day must never win the maximum.
+        floor = -(10**40)
+        if len(days) < size:
+            add_from(len(days), floor)
+
+        def over() -> bool:
+            return float(Decimal(top[1]) / scale) > amount
+
         prior = pdf[pdf["landed"].isna()]
-        add(totals, prior["usage_date"], prior["cost"])
-        fresh = pdf[pdf["landed"].notna()]
-        for landed in sorted(fresh["landed"].unique()):
-            today = fresh[fresh["landed"] == landed]
-            add(totals, today["usage_date"], today["cost"])
-            running = Decimal(0)
-            for day in sorted(totals):
-                running += totals[day]
-                if float(running) > amount:
-                    return pd.DataFrame({"contract_id": [contract_id], "alerted_on": [landed]})
-        return pd.DataFrame({"contract_id": pd.Series([], dtype="int64"), "alerted_on": pd.Series([], dtype="object")})
+        for day, cost in zip(prior["usage_date"], prior["cost"]):
+            add_from(index[day], units(cost))
+        fresh = pdf[pdf["landed"].notna()].sort_values("landed", kind="stable")
+        landed_days = list(fresh["landed"])
+        for i, (day, cost) in enumerate(zip(fresh["usage_date"], fresh["cost"])):
+            add_from(index[day], units(cost))
+            last_of_day = i + 1 == len(landed_days) or landed_days[i + 1] != landed_days[i]
+            if last_of_day and over():
+                return pd.DataFrame({"contract_id": [contract_id], "alerted_on": [landed_days[i]]})
+        return none
 
     return run
 
