@@ -3,13 +3,19 @@ joins (no nested loops or Python), and reports aggregate before any window."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from spendmeter.operators import pricing
 from spendmeter.plans import curve, reports
 from spendmeter.sources.tables import load_billing_tables
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _priced(spark, tables_dir):
