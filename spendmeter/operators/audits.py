@@ -209,28 +209,34 @@ def validate_usage(usage: DataFrame) -> DataFrame:
     return usage.withColumn("reasons", usage_rule_reasons())
 
 
+def row_fingerprint(columns) -> F.Column:
+    """Two independent 64-bit hashes of a whole row, rendered with field names so NULLs and values cannot trade
+    places. Rows that differ anywhere get different fingerprints except with probability about 2^-128."""
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]))
+    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.concat(F.lit("#"), text)).alias("h2"))
+
+
 def repeated_delivery_report(usage: DataFrame) -> DataFrame:
     """Record ids delivered more than once: number of copies, whether they agree, and the extra quantity.
 
-    First a count per ``record_id`` finds the repeated ids (a light shuffle of ids only); only the rows of those
-    ids are then shuffled in full to compare copies.
+    One two-phase aggregation per ``record_id`` over a fingerprint of the whole row: copies agree when the smallest
+    and largest fingerprint are equal. Only ids and a few fixed-size values cross the shuffle, never whole rows.
     """
-    repeated_ids = usage.groupBy("record_id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
-    rows = usage.join(repeated_ids.select("record_id"), "record_id", "left_semi")
-    whole_row = F.struct(*[F.col(c) for c in usage.columns])
-    g = rows.groupBy("record_id").agg(
+    fp = row_fingerprint(usage.columns)
+    g = usage.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.countDistinct(whole_row).alias("variants"),
+        F.min(fp).alias("fp_min"),
+        F.max(fp).alias("fp_max"),
         F.count("usage_quantity").alias("q_count"),
         F.min("usage_quantity").alias("q_min"),
         F.max("usage_quantity").alias("q_max"),
         F.sum("usage_quantity").alias("q_sum"),
     )
     consistent = (F.col("q_count") == F.col("copies")) & (F.col("q_min") == F.col("q_max"))
-    return g.select(
+    return g.where(F.col("copies") > 1).select(
         "record_id",
         "copies",
-        (F.col("variants") == 1).alias("identical"),
+        (F.col("fp_min") == F.col("fp_max")).alias("identical"),
         F.when(consistent, (F.col("q_sum") - F.col("q_min")).cast("decimal(28,6)")).alias("extra_quantity"),
     )
 

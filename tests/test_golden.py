@@ -298,3 +298,15 @@ def test_unpriced_usage_is_reported(spark, tables):
     usage, prices, contracts, _ = tables
     reasons = {r.sku_name: r.reason for r in audits.unpriced_usage_audit(usage, prices, contracts).collect()}
     assert reasons == {"GONE_A": "sku_not_listed"}
+
+
+def test_repeated_deliveries(spark):
+    rows = USAGE[:3]
+    usage = usage_df(spark, rows)
+    copy = usage.where(F.col("record_id") == "r1")
+    # A second delivery of r2 that differs only by a NULL swapped into another column.
+    changed = usage.where(F.col("record_id") == "r2").withColumn("cloud", F.lit(None).cast("string"))
+    report = {r.record_id: r for r in audits.repeated_delivery_report(usage.unionByName(copy).unionByName(copy).unionByName(changed)).collect()}
+    assert set(report) == {"r1", "r2"}
+    assert (report["r1"].copies, report["r1"].identical, report["r1"].extra_quantity) == (3, True, Decimal("200"))
+    assert (report["r2"].copies, report["r2"].identical, report["r2"].extra_quantity) == (2, False, Decimal("100"))
