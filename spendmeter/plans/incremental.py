@@ -32,6 +32,16 @@ def _latest_ingestion(usage: DataFrame) -> dt.date | None:
     return usage.agg(F.max("ingestion_date")).first()[0]
 
 
+def touched_days(rows: DataFrame) -> list[dt.date]:
+    """The distinct usage dates among ``rows``: at most one per calendar day, so safe to bring to the driver and
+    use as a filter that Parquet pushes down to skip row groups of tables sorted by ``usage_date``."""
+    return sorted(r[0] for r in rows.select("usage_date").distinct().collect())
+
+
+def _on_days(df: DataFrame, days: list[dt.date]) -> DataFrame:
+    return df.where(F.col("usage_date").isin(days)) if days else df.limit(0)
+
+
 def _pending(usage: DataFrame, after: dt.date | None, through: dt.date) -> DataFrame:
     cond = F.col("ingestion_date") <= F.lit(through)
     if after is not None:
@@ -149,7 +159,8 @@ def refresh_ledger(
     """Price only the usage ingested after the last refresh, up to ``known_on``, and add it to the ledger.
 
     Records already priced are skipped (an anti-join on ``record_id`` and ``usage_date``, which copies share), so a
-    record whose copies land on different days is priced once. ``before_commit(state, refresh, added)`` runs after
+    record whose copies land on different days is priced once. Ledger files are sorted by ``usage_date`` and the
+    anti-join filters the ledger to the days the new usage falls on, so Parquet skips the row groups of other days. ``before_commit(state, refresh, added)`` runs after
     the new rows are written and before the marker commits them, so work derived from them commits together with
     them. Returns the state and the rows this refresh added.
     """
@@ -161,10 +172,11 @@ def refresh_ledger(
     fresh = _first_copies(batch)
     done = state.committed()
     if done is not None:
-        fresh = fresh.join(done.select("record_id", "usage_date").distinct(), ["record_id", "usage_date"], "left_anti")
+        seen = _on_days(done, touched_days(fresh)).select("record_id", "usage_date").distinct()
+        fresh = fresh.join(seen, ["record_id", "usage_date"], "left_anti")
     priced = pricing.priced_usage(fresh, prices, contracts, discounts, unit, keep=("ingestion_date",))
     refresh = known_on.isoformat()
-    write_table(priced, join_path(state.rows_dir, f"refresh={refresh}"))
+    write_table(priced, join_path(state.rows_dir, f"refresh={refresh}"), sort_by=("usage_date",))
     added = spark.read.parquet(state.rows_dir).where(F.col("refresh").cast("string") == refresh)
     if before_commit is not None:
         before_commit(state, refresh, added)
@@ -175,7 +187,9 @@ def refresh_ledger(
 def ledger_as_known_on(state: LedgerState, known_on: dt.date) -> DataFrame:
     """The deduplicated priced rows of usage ingested by ``known_on``."""
     rows = state.committed()
-    return rows.where(F.col("ingestion_date") <= F.lit(known_on)).select(*pricing.PRICED_COLUMNS)
+    return rows.where(F.col("ingestion_date") <= F.lit(known_on)).select(
+        *[F.col(c) for c in pricing.PRICED_COLUMNS]
+    )
 
 
 def incremental_ledger_refresh(
@@ -231,9 +245,9 @@ def merge_daily_spend(
     def recompute_touched(state: LedgerState, refresh: str, added: DataFrame) -> None:
         step = state.next_sequence
         touched = added.select(*DAILY_KEYS).distinct()
-        ledger = state.committed(also=refresh)
+        ledger = _on_days(state.committed(also=refresh), touched_days(added))
         recomputed = daily_sums(ledger.join(touched, list(DAILY_KEYS), "left_semi")).withColumn("step", F.lit(step))
-        write_table(recomputed, join_path(log_dir, f"step={step}"))
+        write_table(recomputed, join_path(log_dir, f"step={step}"), sort_by=("usage_date",))
 
     state, _ = refresh_ledger(
         spark, usage, prices, contracts, discounts, join_path(out, "ledger"), through, before_commit=recompute_touched

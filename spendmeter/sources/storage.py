@@ -84,8 +84,16 @@ def write_marker(spark: SparkSession, path: str, state: dict, sequence: int) ->
     ).json(join_path(path, f"n={sequence}"))
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Write (replace) a Parquet table; the whole write commits at once or not at all."""
+def write_table(
+    df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()
+) -> None:
+    """Write (replace) a Parquet table; the whole write commits at once or not at all.
+
+    ``sort_by`` sorts rows within each file (no shuffle), so Parquet row-group statistics let later reads that
+    filter on those columns skip the row groups they do not need.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

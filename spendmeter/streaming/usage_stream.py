@@ -8,8 +8,9 @@ watermark is on landing time, never on usage time, so usage for old days is neve
 Each micro-batch is handled in ``foreachBatch``, tagged with its batch id:
 
 * the priced rows are written to ``ledger/batch_id=N``;
-* every (contract, day) the batch touches is recomputed from the ledger and appended to ``daily_log/step=N``;
-  the current daily table keeps, per key, the row of the latest step;
+* every (contract, day) the batch touches gets its new totals (the previous totals plus the batch's sums) appended
+  to ``daily_log/step=N``, sorted by day, so reading the touched days skips the other row groups; the ledger is
+  never read back; the current daily table keeps, per key, the row of the latest step;
 * contracts that first go over budget within the batch get one alert row in ``alerts/batch_id=N``, with the
   earliest landing day that shows it.
 
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from spendmeter.functions.columns import CONTRACT_COST_TYPE
 from spendmeter.operators import pricing
 from spendmeter.operators.contracts import valid_contracts
-from spendmeter.plans.incremental import current_daily, daily_sums
+from spendmeter.plans.incremental import current_daily, daily_sums, touched_days
 from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.storage import join_path, read_if_present, write_table
 
@@ -170,16 +171,48 @@ class UsageStream:
         priced = pricing.priced_usage(
             batch, self.prices, self.contracts, self.discounts, self.unit, keep=("ingestion_date",)
         )
-        write_table(priced, join_path(self.ledger_dir, f"batch_id={batch_id}"))
-        ledger = self._upto(self.ledger_dir, "batch_id", batch_id)
-        if ledger is None:
+        batch_path = join_path(self.ledger_dir, f"batch_id={batch_id}")
+        write_table(priced, batch_path)
+        added = read_if_present(self.spark, batch_path)
+        if added is None:
             return
-        added = ledger.where(F.col("batch_id") == batch_id)
-        touched = added.select("contract_id", "usage_date").distinct()
-        recomputed = daily_sums(ledger.join(touched, ["contract_id", "usage_date"], "left_semi"))
-        write_table(recomputed.withColumn("step", F.lit(batch_id)), join_path(self.daily_dir, f"step={batch_id}"))
+        write_table(
+            self._updated_days(added, batch_id).withColumn("step", F.lit(batch_id)),
+            join_path(self.daily_dir, f"step={batch_id}"),
+            sort_by=("usage_date",),
+        )
         write_table(self._new_alerts(added, batch_id), join_path(self.alerts_dir, f"batch_id={batch_id}"))
 
+    def _updated_days(self, added: DataFrame, batch_id: int) -> DataFrame:
+        """New totals of the (contract, day) keys this batch touches: earlier totals plus the batch's own sums."""
+        delta = daily_sums(added)
+        earlier = self._upto(self.daily_dir, "step", batch_id, inclusive=False)
+        if earlier is None:
+            return delta
+        days = touched_days(delta)
+        before = current_daily(earlier.where(F.col("usage_date").isin(days))).join(
+            delta.select("contract_id", "usage_date"), ["contract_id", "usage_date"], "left_semi"
+        )
+        joined = delta.alias("d").join(before.alias("b"), ["contract_id", "usage_date"], "left")
+
+        def plus(col: str, precision: int, scale: int) -> F.Column:
+            # One digit narrower before adding, so the sum keeps every fractional digit.
+            narrow = f"decimal({precision - 1},{scale})"
+            d, b = F.col(f"d.{col}").cast(narrow), F.col(f"b.{col}").cast(narrow)
+            zero = F.lit(0).cast(narrow)
+            total = F.coalesce(b, zero) + F.coalesce(d, zero)
+            return F.when(d.isNull() & b.isNull(), F.lit(None)).otherwise(total).cast(
+                f"decimal({precision},{scale})"
+            ).alias(col)
+
+        return joined.select(
+            "contract_id",
+            "usage_date",
+            plus("daily_spend", 38, 16),
+            plus("daily_list_cost", 38, 12),
+            plus("dbus", 28, 6),
+        )
+
     def _upto(self, path: str, col: str, batch_id: int, inclusive: bool = True) -> DataFrame | None:
         df = read_if_present(self.spark, path)
         if df is None:
