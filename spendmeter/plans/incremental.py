@@ -33,7 +33,7 @@ def _latest_ingestion(usage: DataFrame) -> dt.date | None:
 
 
 def touched_days(rows: DataFrame) -> list[dt.date]:
-    """The distinct usage dates among ``rows``: at most one per calendar day, so safe to bring to the driver and
+    """The distinct usage dates among ``rows``: at most one per calendar day, so safe to bring to the Spark driver and
     use as a filter that Parquet pushes down to skip row groups of tables sorted by ``usage_date``."""
     return sorted(r[0] for r in rows.select("usage_date").distinct().collect())
 

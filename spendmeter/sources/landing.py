@@ -2,7 +2,7 @@
 
 1. List the landing files (``binaryFile`` without reading content) and check each file's Parquet footer against
    the declared usage schema in a Spark task (``mapInPandas``), so thousands of files are checked in parallel and
-   nothing but file names reaches the driver. A file that lacks a declared column, or stores one with another
+   nothing but file names reaches the Spark driver. A file that lacks a declared column, or stores one with another
    type, is rejected whole and reported; it is never read with NULLs in its place.
 2. Read the accepted files with the declared schema, keep one row per ``record_id`` (copies of a record are
    identical) and write the table partitioned by ``usage_date``. Rows are shuffled once, on ``usage_date`` and a

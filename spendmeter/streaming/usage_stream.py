@@ -17,12 +17,16 @@ Each micro-batch is handled in ``foreachBatch``, tagged with its batch id:
 Every output of batch N is written under N and only reads outputs of batches before N, so when a batch is replayed
 after a failure it overwrites exactly what its first attempt wrote: no row is lost or doubled, and an alert is
 raised once. The checkpoint records which files and batches are done.
+
+Every ``compact_every`` batches the current daily totals and the raised alerts are also written as a snapshot, and
+a batch reads only the newest snapshot before it plus the few log steps after it, by path; so a stream that has
+run for thousands of batches still reads a bounded number of folders per batch.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
+import re
 from decimal import Decimal
 
 import pandas as pd
@@ -38,6 +42,7 @@ from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.storage import join_path, read_if_present, write_table
 
 DEFAULT_DEDUP_WINDOW = "7 days"
+DEFAULT_COMPACT_EVERY = 16
 
 ALERT_SCHEMA = T.StructType(
     [T.StructField("contract_id", T.LongType()), T.StructField("alerted_on", T.DateType())]
@@ -125,8 +130,10 @@ class UsageStream:
         unit: str = "DBU",
         dedup_window: str = DEFAULT_DEDUP_WINDOW,
         max_files_per_trigger: int | None = None,
+        compact_every: int = DEFAULT_COMPACT_EVERY,
     ):
         self.spark = spark
+        self.compact_every = compact_every
         self.usage_path = usage_path
         self.prices = prices
         self.contracts = contracts
@@ -137,6 +144,8 @@ class UsageStream:
         self.ledger_dir = join_path(output_dir, "ledger")
         self.daily_dir = join_path(output_dir, "daily_log")
         self.alerts_dir = join_path(output_dir, "alerts")
+        self.daily_snapshots = join_path(output_dir, "daily_snapshot")
+        self.alert_snapshots = join_path(output_dir, "alerts_snapshot")
         self.checkpoint = join_path(output_dir, "_checkpoint")
 
     # the stream --------------------------------------------------------------------------------------------------
@@ -173,26 +182,78 @@ class UsageStream:
         )
         batch_path = join_path(self.ledger_dir, f"batch_id={batch_id}")
         write_table(priced, batch_path)
-        added = read_if_present(self.spark, batch_path)
-        if added is None:
-            return
+        added = self.spark.read.parquet(batch_path)
         write_table(
             self._updated_days(added, batch_id).withColumn("step", F.lit(batch_id)),
             join_path(self.daily_dir, f"step={batch_id}"),
             sort_by=("usage_date",),
         )
         write_table(self._new_alerts(added, batch_id), join_path(self.alerts_dir, f"batch_id={batch_id}"))
+        if (batch_id + 1) % self.compact_every == 0:
+            daily = self._daily(end=batch_id + 1, snapshot_below=batch_id)
+            write_table(daily, join_path(self.daily_snapshots, f"step={batch_id}"), sort_by=("usage_date",))
+            alerts = self._alerts(end=batch_id + 1, snapshot_below=batch_id)
+            write_table(alerts, join_path(self.alert_snapshots, f"batch_id={batch_id}"))
+
+    # state as of a batch ----------------------------------------------------------------------------------------
+
+    def _snapshot_step(self, below: int) -> int:
+        """The newest snapshot step smaller than ``below`` (snapshots are taken at steps k x compact_every - 1)."""
+        return (below // self.compact_every) * self.compact_every - 1
+
+    def _steps(self, log_dir: str, col: str, first: int, end: int) -> DataFrame | None:
+        """Log steps ``first .. end - 1`` read by their paths (every batch writes each of its logs)."""
+        if first >= end:
+            return None
+        paths = [join_path(log_dir, f"{col}={i}") for i in range(first, end)]
+        return self.spark.read.option("basePath", log_dir).parquet(*paths)
+
+    def _daily(self, end: int, snapshot_below: int, days: list | None = None) -> DataFrame | None:
+        """Daily totals after the batches before ``end``: newest snapshot below ``snapshot_below`` plus the log."""
+        snap = self._snapshot_step(snapshot_below)
+        parts = []
+        if snap >= 0:
+            parts.append(
+                self.spark.read.parquet(join_path(self.daily_snapshots, f"step={snap}")).withColumn("step", F.lit(snap))
+            )
+        tail = self._steps(self.daily_dir, "step", snap + 1, end)
+        if tail is not None:
+            parts.append(tail)
+        if not parts:
+            return None
+        log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if days is not None:
+            log = log.where(F.col("usage_date").isin(days))
+        return current_daily(log)
+
+    def _alerts(self, end: int, snapshot_below: int) -> DataFrame:
+        """Alerts raised by the batches before ``end``."""
+        snap = self._snapshot_step(snapshot_below)
+        parts = []
+        if snap >= 0:
+            parts.append(self.spark.read.parquet(join_path(self.alert_snapshots, f"batch_id={snap}")))
+        tail = self._steps(self.alerts_dir, "batch_id", snap + 1, end)
+        if tail is not None:
+            parts.append(tail.select("contract_id", "alerted_on"))
+        if not parts:
+            return self.spark.createDataFrame([], ALERT_SCHEMA)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def last_batch(self) -> int | None:
+        """The newest batch whose daily step is written (from the file listing, no data read)."""
+        log = read_if_present(self.spark, self.daily_dir)
+        if log is None:
+            return None
+        steps = [int(m.group(1)) for f in log.inputFiles() for m in [re.search(r"step=(\d+)", f)] if m]
+        return max(steps) if steps else None
 
     def _updated_days(self, added: DataFrame, batch_id: int) -> DataFrame:
         """New totals of the (contract, day) keys this batch touches: earlier totals plus the batch's own sums."""
         delta = daily_sums(added)
-        earlier = self._upto(self.daily_dir, "step", batch_id, inclusive=False)
+        earlier = self._daily(end=batch_id, snapshot_below=batch_id, days=touched_days(delta))
         if earlier is None:
             return delta
-        days = touched_days(delta)
-        before = current_daily(earlier.where(F.col("usage_date").isin(days))).join(
-            delta.select("contract_id", "usage_date"), ["contract_id", "usage_date"], "left_semi"
-        )
+        before = earlier.join(delta.select("contract_id", "usage_date"), ["contract_id", "usage_date"], "left_semi")
         joined = delta.alias("d").join(before.alias("b"), ["contract_id", "usage_date"], "left")
 
         def plus(col: str, precision: int, scale: int) -> F.Column:
@@ -213,12 +274,6 @@ class UsageStream:
             plus("dbus", 28, 6),
         )
 
-    def _upto(self, path: str, col: str, batch_id: int, inclusive: bool = True) -> DataFrame | None:
-        df = read_if_present(self.spark, path)
-        if df is None:
-            return None
-        return df.where(F.col(col) <= batch_id) if inclusive else df.where(F.col(col) < batch_id)
-
     def _new_alerts(self, added: DataFrame, batch_id: int) -> DataFrame:
         """Contracts of this batch that first exceed their amount, with the earliest landing day showing it.
 
@@ -229,15 +284,13 @@ class UsageStream:
         events = added.groupBy("contract_id", F.col("ingestion_date").alias("landed"), "usage_date").agg(
             F.sum("contract_cost_usd").cast(CONTRACT_COST_TYPE).alias("cost")
         )
-        earlier_alerts = self._upto(self.alerts_dir, "batch_id", batch_id, inclusive=False)
-        if earlier_alerts is not None:
-            events = events.join(earlier_alerts.select("contract_id"), "contract_id", "left_anti")
+        earlier_alerts = self._alerts(end=batch_id, snapshot_below=batch_id)
+        events = events.join(earlier_alerts.select("contract_id"), "contract_id", "left_anti")
         candidates = events.select("contract_id").distinct()
-        earlier_log = self._upto(self.daily_dir, "step", batch_id, inclusive=False)
-        if earlier_log is not None:
+        earlier_daily = self._daily(end=batch_id, snapshot_below=batch_id)
+        if earlier_daily is not None:
             prior = (
-                current_daily(earlier_log)
-                .join(candidates, "contract_id", "left_semi")
+                earlier_daily.join(candidates, "contract_id", "left_semi")
                 .select(
                     "contract_id",
                     F.lit(None).cast("date").alias("landed"),
@@ -260,10 +313,9 @@ class UsageStream:
         return rows.select(*pricing.PRICED_COLUMNS)
 
     def daily_spend(self) -> DataFrame:
-        log = read_if_present(self.spark, self.daily_dir)
-        if log is None:
-            return daily_sums(self.ledger())
-        return current_daily(log)
+        last = self.last_batch()
+        daily = None if last is None else self._daily(end=last + 1, snapshot_below=last + 1)
+        return daily_sums(self.ledger()) if daily is None else daily
 
     def budget_alerts(self) -> DataFrame:
         """Contracts over budget on some day using all rows: the first such day and the landing day that first
@@ -276,9 +328,8 @@ class UsageStream:
         )
         over = running.where(F.col("cum").cast("double") > F.col("contract_amount_usd"))
         first_day = over.groupBy("contract_id").agg(F.min("usage_date").alias("over_budget_date"))
-        alerts = read_if_present(self.spark, self.alerts_dir)
-        if alerts is None:
-            alerts = self.spark.createDataFrame([], ALERT_SCHEMA)
+        last = self.last_batch()
+        alerts = self.spark.createDataFrame([], ALERT_SCHEMA) if last is None else self._alerts(last + 1, last + 1)
         first_alert = alerts.groupBy("contract_id").agg(F.min("alerted_on").alias("alerted_on"))
         return first_day.join(first_alert, "contract_id", "left").select("contract_id", "over_budget_date", "alerted_on")
 

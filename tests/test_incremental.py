@@ -140,7 +140,9 @@ def test_stream_restarted_halfway_matches_batch(spark, sf001, out_dir):
     state_dir = os.path.join(out_dir, "stream")
 
     def run():
-        s = UsageStream(spark, landing, t.prices, t.contracts, t.discounts, state_dir, max_files_per_trigger=2)
+        s = UsageStream(
+            spark, landing, t.prices, t.contracts, t.discounts, state_dir, max_files_per_trigger=1, compact_every=3
+        )
         s.run()
         return s
 
