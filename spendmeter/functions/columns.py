@@ -13,10 +13,8 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 DAYS_PER_CONTRACT_YEAR = 365
 
-# Decimal widths of the money columns. quantity x price is exact in DECIMAL(31,12); multiplying by
-# (1 - discount), typed DECIMAL(6,4), gives an exact DECIMAL(38,16).
-QUANTITY_TYPE = "decimal(18,6)"
-PRICE_TYPE = "decimal(12,6)"
+# Decimal widths of the money columns. A DECIMAL(18,6) quantity times a DECIMAL(12,6) price is exact in
+# DECIMAL(31,12); multiplying by (1 - discount), typed DECIMAL(6,4), gives an exact DECIMAL(38,16).
 DISCOUNT_TYPE = "decimal(5,4)"
 LIST_COST_TYPE = "decimal(31,12)"
 CONTRACT_COST_TYPE = "decimal(38,16)"
@@ -75,7 +73,3 @@ def one_minus(fraction: str | Column) -> Column:
 
 def zero_discount() -> Column:
     return F.lit(0).cast(DISCOUNT_TYPE)
-
-
-def zero_cost() -> Column:
-    return F.lit(0).cast(CONTRACT_COST_TYPE)

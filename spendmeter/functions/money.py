@@ -20,17 +20,6 @@ def exact_diff(a: Column, b: Column) -> Column:
     return (a.cast(NARROW_COST) - b.cast(NARROW_COST)).cast(CONTRACT_COST_TYPE)
 
 
-def exact_sum(c: str | Column) -> Column:
-    """``sum`` of a cost column; NULLs are ignored and a sum of only NULLs is NULL."""
-    return F.sum(F.col(c) if isinstance(c, str) else c)
-
-
-def sum_or_zero(c: str | Column) -> Column:
-    """``sum`` that is 0 (same type) when nothing is summed."""
-    s = exact_sum(c)
-    return F.coalesce(s, F.lit(0).cast(CONTRACT_COST_TYPE))
-
-
 def half_of_sum(a: Column, b: Column) -> Column:
     """``(a + b) / 2`` of two DECIMAL(38,16) values, rounded half up at 16 places."""
     total = a.cast(NARROW_COST) + b.cast(NARROW_COST)

@@ -285,9 +285,6 @@ def discount_lookup(usage: DataFrame, contracts: DataFrame, discounts: DataFrame
     )
 
 
-LAG_BUCKETS = ("negative", "0", "1", "2", "3-7", "8-30", "31+")
-
-
 def late_arrival_report(usage: DataFrame, contracts: DataFrame, unit: str = "DBU") -> DataFrame:
     """In-window usage per contract and landing-delay bucket (days from usage date to ingestion date)."""
     rows = in_window_usage(usage, contracts, unit, keep=("ingestion_date",))

@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendmeter.operators import audits, contracts as contract_ops, pricing
 from spendmeter.plans import curve, reports
@@ -139,8 +138,3 @@ def usage_landing_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     """Land raw usage files into a clean usage table (see ``spendmeter.sources.landing``)."""
     out = _out(spark, "usage_landing_ingest", tables_dir, output_dir)
     return landing.land_usage_files(spark, table_path(tables_dir, "usage_records"), out)
-
-
-DATASET_COUNT_SCHEMA = T.StructType(
-    [T.StructField("dataset", T.StringType()), T.StructField("row_count", T.LongType())]
-)
