@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmeter.operators import pricing
@@ -102,10 +102,15 @@ def usage_upsert_merge(spark: SparkSession, tables_dir: str, output_dir: str | N
 def _first_copies(usage: DataFrame) -> DataFrame:
     """One row per ``record_id``: the copy that landed first (copies differ at most in ``ingestion_date``).
 
-    The window partitions by ``record_id``, so each partition holds only the copies of one record.
+    A two-phase ``min_by`` aggregation, so even a record delivered a huge number of times is collapsed map-side
+    before the shuffle.
     """
-    w = Window.partitionBy("record_id").orderBy(F.col("ingestion_date").asc())
-    return usage.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    cols = usage.columns
+    return (
+        usage.groupBy("record_id")
+        .agg(F.min_by(F.struct(*cols), F.col("ingestion_date")).alias("r"))
+        .select(*[F.col(f"r.{c}").alias(c) for c in cols])
+    )
 
 
 class LedgerState:

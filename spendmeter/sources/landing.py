@@ -5,11 +5,10 @@
    nothing but file names reaches the Spark driver. A file that lacks a declared column, or stores one with another
    type, is rejected whole and reported; it is never read with NULLs in its place.
 2. Read the accepted files with the declared schema, keep one row per ``record_id`` (copies of a record are
-   identical) and write the table partitioned by ``usage_date``. Rows are shuffled once, on ``usage_date`` and a
-   hash bucket of ``record_id``: copies share both, so the deduplication needs no second shuffle, and each task
-   writes a few whole day folders instead of a file in every day folder. The number of buckets grows with the
-   input bytes (one per ``TARGET_BUCKET_BYTES``), so even a day holding a third of the input is split into tasks
-   of bounded size, while a small input writes one file per day.
+   identical; the two-phase deduplication collapses copies map-side, however many there are) and write the table
+   partitioned by ``usage_date``. Before writing, the rows are rebalanced on ``usage_date``: adaptive execution
+   then splits a day holding a large share of the rows over several tasks and merges small days, so each task
+   writes a few whole day folders instead of a file in every day folder.
 
 The write replaces the table in one commit, so a run that is stopped and restarted, or run twice, gives the same
 table with no row lost or doubled.
@@ -35,9 +34,6 @@ CHECK_SCHEMA = T.StructType(
     ]
 )
 
-# Compressed input bytes per (day, bucket) task when landing a large input.
-TARGET_BUCKET_BYTES = 256 * 1024 * 1024
-
 
 def _check_files(declared: T.StructType):
     """The per-partition footer check, self-contained so it ships to executors by value."""
@@ -116,33 +112,18 @@ def check_landing_files(spark: SparkSession, landing_path: str, declared: T.Stru
     return files.mapInPandas(_check_files(declared), CHECK_SCHEMA)
 
 
-def land_usage_files(
-    spark: SparkSession, landing_path: str, output_dir: str, buckets_per_day: int | None = None
-) -> DataFrame:
+def land_usage_files(spark: SparkSession, landing_path: str, output_dir: str) -> DataFrame:
     """Land the usage files under ``landing_path`` into ``<output_dir>/usage``; rejected files are reported in
-    ``<output_dir>/rejected_files``. Returns the landed table.
-
-    ``buckets_per_day`` (files and tasks per day) defaults to the accepted input bytes over ``TARGET_BUCKET_BYTES``.
-    """
+    ``<output_dir>/rejected_files``. Returns the landed table."""
     checks_path = join_path(output_dir, "file_checks")
     write_table(check_landing_files(spark, landing_path), checks_path)
     checks = spark.read.parquet(checks_path)
     write_table(checks.where(F.col("problem").isNotNull()), join_path(output_dir, "rejected_files"))
-    accepted_rows = checks.where(F.col("problem").isNull()).select("path", "length").collect()
-    accepted = [r["path"] for r in accepted_rows]
-    if buckets_per_day is None:
-        total = sum(r["length"] or 0 for r in accepted_rows)
-        buckets_per_day = max(1, -(-total // TARGET_BUCKET_BYTES))
+    accepted = [r["path"] for r in checks.where(F.col("problem").isNull()).select("path").collect()]
     usage_path = join_path(output_dir, "usage")
     if accepted:
         raw = spark.read.schema(USAGE_RECORDS).parquet(*accepted)
-        bucket = F.pmod(F.xxhash64("record_id"), F.lit(buckets_per_day)).alias("_bucket")
-        rows = (
-            raw.withColumn("_bucket", bucket)
-            .repartition("usage_date", "_bucket")
-            .dropDuplicates(["usage_date", "_bucket", "record_id"])
-            .drop("_bucket")
-        )
+        rows = raw.dropDuplicates(["record_id"]).hint("rebalance", "usage_date")
     else:
         rows = spark.createDataFrame([], USAGE_RECORDS)
     write_table(rows, usage_path, partition_by=("usage_date",))
