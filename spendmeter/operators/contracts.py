@@ -81,11 +81,12 @@ def elapsed_window(contracts: DataFrame, as_of: dt.date | str | Column | None) -
 def contract_calendar(contracts: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Every day from each contract's start to the earlier of its end and ``as_of``, with ``day_index`` from 0.
 
-    The calendar is generated per contract with ``sequence``/``explode`` (at most ``365 x years + 1`` rows each), so
-    it needs no shuffle and a contract that has not started yet simply has no rows.
+    The calendar is generated per contract by exploding the day offsets ``0 .. last - start`` (at most
+    ``365 x years + 1`` rows each), so it needs no shuffle, a contract that has not started yet simply has no rows,
+    and whole days are added as dates, so no session time zone or daylight-saving change can skip or repeat a day.
     """
     elapsed = elapsed_window(contracts, as_of)
-    days = F.sequence(F.col("contract_start"), F.col("last_day"), F.expr("INTERVAL 1 DAY"))
+    offsets = F.sequence(F.lit(0), F.datediff("last_day", "contract_start"))
     return elapsed.select(
         "contract_id",
         "account_id",
@@ -94,8 +95,18 @@ def contract_calendar(contracts: DataFrame, as_of: dt.date | str | Column | None
         "contract_years",
         "contract_amount_usd",
         "expected_annual_dbu_usd",
-        F.posexplode(days).alias("day_index", "usage_date"),
-    ).withColumn("day_index", F.col("day_index").cast("int"))
+        F.explode(offsets).alias("day_index"),
+    ).withColumn("usage_date", F.date_add("contract_start", F.col("day_index"))).select(
+        "contract_id",
+        "account_id",
+        "contract_start",
+        "contract_end",
+        "contract_years",
+        "contract_amount_usd",
+        "expected_annual_dbu_usd",
+        F.col("day_index").cast("int").alias("day_index"),
+        "usage_date",
+    )
 
 
 def planned_spend(amount: Column, day_index: Column, years: Column) -> Column:

@@ -271,13 +271,13 @@ def portfolio_summary(priced: DataFrame, contracts: DataFrame, as_of=None) -> Da
 def monthly_kpi_snapshots(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
     """Month-end spend to date and percent consumed for every started contract, up to its last elapsed day."""
     e = elapsed_window(contracts, as_of)
+    first_month = month_start("contract_start")
+    month_count = F.months_between(month_start("last_day"), first_month).cast("int")
     months = e.select(
         "contract_id",
         "contract_amount_usd",
         "last_day",
-        F.explode(
-            F.sequence(month_start("contract_start"), month_start("last_day"), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month"),
+        F.explode(F.transform(F.sequence(F.lit(0), month_count), lambda i: F.add_months(first_month, i))).alias("month"),
     )
     terms = e.select(F.col("contract_id").alias("cid"), F.col("last_day").alias("cut"))
     rows = priced.join(terms, priced["contract_id"] == terms["cid"], "inner").where(F.col("usage_date") <= F.col("cut"))
@@ -328,9 +328,11 @@ def spend_forecast(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataF
         "contract_id",
         "contract_start",
         "contract_amount_usd",
-        F.explode(F.sequence(F.date_add("last_day", 1), F.col("contract_end"), F.expr("INTERVAL 1 DAY"))).alias(
-            "usage_date"
-        ),
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.datediff("contract_end", "last_day")), lambda i: F.date_add("last_day", i)
+            )
+        ).alias("usage_date"),
     )
     joined = ahead.join(fit, "contract_id", "inner")
     day_index = F.datediff("usage_date", "contract_start")

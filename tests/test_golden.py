@@ -310,3 +310,20 @@ def test_repeated_deliveries(spark):
     assert set(report) == {"r1", "r2"}
     assert (report["r1"].copies, report["r1"].identical, report["r1"].extra_quantity) == (3, True, Decimal("200"))
     assert (report["r2"].copies, report["r2"].identical, report["r2"].extra_quantity) == (2, False, Decimal("100"))
+
+
+def test_calendars_ignore_daylight_saving(spark):
+    # A made-up contract spanning the autumn and spring clock changes of a daylight-saving zone.
+    contracts = contracts_df(spark, start=D(2024, 10, 1), years=1)
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        days = [r.usage_date for r in contract_ops.contract_calendar(contracts, D(2025, 6, 1)).orderBy("usage_date").collect()]
+        empty = pricing.priced_usage(usage_df(spark, []), spark.createDataFrame(PRICES, LIST_PRICES), contracts, discounts_df(spark))
+        snaps = [r.snapshot_date for r in curve.monthly_kpi_snapshots(empty, contracts, D(2025, 6, 1)).orderBy("snapshot_date").collect()]
+        ahead = curve.spend_forecast(empty, contracts, D(2025, 6, 1)).select("usage_date").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert days == [D(2024, 10, 1) + dt.timedelta(days=i) for i in range(len(days))]
+    assert days[-1] == D(2025, 6, 1) and len(set(days)) == len(days)
+    assert snaps[0] == D(2024, 10, 31) and snaps[-1] == D(2025, 6, 1) and len(snaps) == 9
+    assert len(ahead) == (D(2025, 10, 1) - D(2025, 6, 1)).days and len({r.usage_date for r in ahead}) == len(ahead)
