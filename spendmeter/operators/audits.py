@@ -281,7 +281,10 @@ def discount_lookup(usage: DataFrame, contracts: DataFrame, discounts: DataFrame
         .otherwise(F.lit(None).cast("decimal(5,4)"))
     )
     return joined.select(
-        seen["contract_id"], F.col("billing_origin_product").alias("product_group"), matches.alias("matches"), pct.alias("discount_pct")
+        seen["contract_id"],
+        F.col("billing_origin_product").alias("product_group"),
+        matches.alias("matches"),
+        pct.alias("discount_pct"),
     )
 
 

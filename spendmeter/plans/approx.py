@@ -30,7 +30,9 @@ def approx_distinct_workspaces(priced: DataFrame) -> DataFrame:
 def approx_daily_active_principals(priced: DataFrame) -> DataFrame:
     """Estimated distinct principals (trimmed, lower-cased) running billed work per contract and day."""
     return priced.groupBy("contract_id", "usage_date").agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(normalized_principal(), HLL_LG_K)), F.lit(0)).cast("double").alias("principals_estimate")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(normalized_principal(), HLL_LG_K)), F.lit(0))
+        .cast("double")
+        .alias("principals_estimate")
     )
 
 

@@ -108,7 +108,8 @@ def rolling_7day_spend(priced: DataFrame, contracts: DataFrame, as_of=None) -> D
     """Trailing seven-day spend (days d-6..d; days before the start count 0) for every elapsed contract day."""
     days = filled_days(priced, contracts, as_of)
     w = Window.partitionBy("contract_id").orderBy("usage_date").rowsBetween(-6, 0)
-    return days.select("contract_id", "usage_date", F.sum("daily_spend").over(w).cast(CONTRACT_COST_TYPE).alias("trailing_7d"))
+    trailing = F.sum("daily_spend").over(w).cast(CONTRACT_COST_TYPE)
+    return days.select("contract_id", "usage_date", trailing.alias("trailing_7d"))
 
 
 def cumulative_spend_by_group(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
@@ -125,7 +126,12 @@ def cumulative_spend_by_group(priced: DataFrame, contracts: DataFrame, as_of=Non
         & grid["product_group"].eqNullSafe(per_day["product_group"])
         & (grid["usage_date"] == per_day["usage_date"]),
         "left",
-    ).select(grid["contract_id"], grid["product_group"], grid["usage_date"], F.coalesce(per_day["day_sum"], _zero()).alias("d"))
+    ).select(
+        grid["contract_id"],
+        grid["product_group"],
+        grid["usage_date"],
+        F.coalesce(per_day["day_sum"], _zero()).alias("d"),
+    )
     w = (
         Window.partitionBy("contract_id", "product_group")
         .orderBy("usage_date")
@@ -219,7 +225,9 @@ def exhaustion_forecast_run_rate(priced: DataFrame, contracts: DataFrame, as_of=
             F.date_add("last_day", days_left.cast("int")),
         )
     )
-    out = s.select("contract_id", "contract_end", "spent", daily_rate.alias("daily_rate"), exhaustion.alias("exhaustion_date"))
+    out = s.select(
+        "contract_id", "contract_end", "spent", daily_rate.alias("daily_rate"), exhaustion.alias("exhaustion_date")
+    )
     return out.select(
         "contract_id",
         "spent",
@@ -229,7 +237,9 @@ def exhaustion_forecast_run_rate(priced: DataFrame, contracts: DataFrame, as_of=
     )
 
 
-def spend_anomaly_days(priced: DataFrame, contracts: DataFrame, as_of=None, lookback: int = 28, factor: int = 3) -> DataFrame:
+def spend_anomaly_days(
+    priced: DataFrame, contracts: DataFrame, as_of=None, lookback: int = 28, factor: int = 3
+) -> DataFrame:
     """Days (from day ``lookback`` on) whose spend exceeds ``factor`` x the median of the previous ``lookback`` days.
 
     The median is exact: the two middle values of the sorted window, averaged in decimal.

@@ -74,7 +74,10 @@ def merge_usage_batches(
         .agg(F.max_by(F.struct(*cols), F.col("ingestion_date")).alias("r"))
         .select("r.*")
     )
-    merged = latest if current is None else current.join(latest.select("record_id"), "record_id", "left_anti").unionByName(latest)
+    if current is None:
+        merged = latest
+    else:
+        merged = current.join(latest.select("record_id"), "record_id", "left_anti").unionByName(latest)
     version = join_path(table_dir, "versions", f"through={through.isoformat()}")
     write_table(merged, version)
     write_marker(
@@ -165,7 +168,8 @@ def refresh_ledger(
 
     Records already priced are skipped (an anti-join on ``record_id`` and ``usage_date``, which copies share), so a
     record whose copies land on different days is priced once. Ledger files are sorted by ``usage_date`` and the
-    anti-join filters the ledger to the days the new usage falls on, so Parquet skips the row groups of other days. ``before_commit(state, refresh, added)`` runs after
+    anti-join filters the ledger to the days the new usage falls on, so Parquet skips the row groups of other days.
+    ``before_commit(state, refresh, added)`` runs after
     the new rows are written and before the marker commits them, so work derived from them commits together with
     them. Returns the state and the rows this refresh added.
     """

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmeter.functions.columns import money_round, month_start, ratio_pct, utc_hour
+from spendmeter.functions.columns import money_round, month_start, one_minus, ratio_pct, utc_hour
 from spendmeter.functions.money import exact_diff
 from spendmeter.operators.contracts import valid_contracts
 
@@ -175,7 +175,8 @@ def spend_by_tag(priced: DataFrame) -> DataFrame:
         )
     )
     rows = priced.select("contract_id", "contract_cost_usd", F.explode_outer(parsed).alias("tag"))
-    return rows.groupBy("contract_id", F.col("tag.tag_key").alias("tag_key"), F.col("tag.tag_value").alias("tag_value")).agg(
+    keys = (F.col("tag.tag_key").alias("tag_key"), F.col("tag.tag_value").alias("tag_value"))
+    return rows.groupBy("contract_id", *keys).agg(
         F.sum("contract_cost_usd").alias("contract_cost_usd"), F.count(F.lit(1)).alias("priced_rows")
     )
 
@@ -284,7 +285,9 @@ def contract_year_spend(priced: DataFrame, contracts: DataFrame) -> DataFrame:
         "expected_annual_dbu_usd",
         F.explode(F.sequence(F.lit(1), F.col("contract_years"))).alias("contract_year"),
     )
-    terms = c.select(F.col("contract_id").alias("cid"), F.col("contract_start").alias("cstart"), F.col("contract_years").alias("cyears"))
+    terms = c.select(
+        F.col("contract_id").alias("cid"), F.col("contract_start").alias("cstart"), F.col("contract_years").alias("cyears")
+    )
     rows = priced.join(terms, priced["contract_id"] == terms["cid"], "inner")
     year_of = F.least(
         F.floor(F.datediff("usage_date", "cstart") / F.lit(365)).cast("int") + F.lit(1), F.col("cyears")
@@ -429,9 +432,8 @@ def repricing_at_current_list(priced: DataFrame, current_prices: DataFrame) -> D
     """
     cp = current_prices.select(F.col("sku_name").alias("cp_sku"), "current_price")
     rows = priced.join(cp, priced["sku_name"] == cp["cp_sku"], "inner")
-    repriced_row = (
-        (F.col("dbus") * F.col("current_price")).cast("decimal(31,12)") * (F.lit(1).cast("decimal(1,0)") - F.col("discount_pct"))
-    ).cast("decimal(38,16)")
+    repriced_list = (F.col("dbus") * F.col("current_price")).cast("decimal(31,12)")
+    repriced_row = (repriced_list * one_minus(F.col("discount_pct"))).cast("decimal(38,16)")
     g = rows.groupBy("contract_id", "sku_name").agg(
         F.sum("contract_cost_usd").alias("actual_cost"), F.sum(repriced_row).alias("repriced_cost")
     )

@@ -61,7 +61,10 @@ class Contract:
 
 
 def discount_table(
-    spark: SparkSession, rates: Mapping[str, Decimal | float | str], contract_id: int = SINGLE_CONTRACT_ID, by: str = "product_group"
+    spark: SparkSession,
+    rates: Mapping[str, Decimal | float | str],
+    contract_id: int = SINGLE_CONTRACT_ID,
+    by: str = "product_group",
 ) -> DataFrame:
     """A rate table from ``{key: fraction}``; ``by`` is ``product_group`` or ``sku_name``. Unlisted keys pay list."""
     schema = DISCOUNT_RATES if by == "product_group" else SKU_DISCOUNT_RATES

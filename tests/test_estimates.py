@@ -50,7 +50,8 @@ def test_cost_quantiles_rank_error(spark, sf001):
     priced = _priced(spark, sf001)
     est = {(r.contract_id, r.product_group): r for r in approx.approx_row_cost_quantiles(priced).collect()}
     groups = {}
-    for r in priced.where(F.col("contract_cost_usd").isNotNull()).select("contract_id", "product_group", "contract_cost_usd").collect():
+    costed = priced.where(F.col("contract_cost_usd").isNotNull())
+    for r in costed.select("contract_id", "product_group", "contract_cost_usd").collect():
         groups.setdefault((r.contract_id, r.product_group), []).append(float(r.contract_cost_usd))
     assert set(est) == set(groups)
     for key, values in groups.items():
