@@ -77,14 +77,24 @@ def in_window_usage(
     contracts: DataFrame,
     unit: str | None = DEFAULT_UNIT,
     keep: Sequence[str] = (),
+    prune_to_contract_span: bool = True,
 ) -> DataFrame:
     """Usage rows in ``unit`` (exact text) that fall inside a valid contract window of their account.
 
     One row per usage row and covering contract. ``unit=None`` keeps every unit. ``keep`` names extra usage
-    columns to carry along.
+    columns to carry along. With ``prune_to_contract_span`` the usage is first bounded by the earliest contract
+    start and the latest contract end (rows outside can match nothing); the bounds are two scalar subqueries, so on
+    a usage table partitioned by ``usage_date`` the scan skips those days' folders at run time.
     """
-    u = usage if unit is None else usage.where(F.col("usage_unit") == F.lit(unit))
-    c = valid_contracts(contracts).select(
+    valid = valid_contracts(contracts)
+    u = usage
+    if prune_to_contract_span:
+        first_day = valid.select(F.min("contract_start")).scalar()
+        last_day = valid.select(F.max("contract_end")).scalar()
+        u = u.where(F.col("usage_date").between(first_day, last_day))
+    if unit is not None:
+        u = u.where(F.col("usage_unit") == F.lit(unit))
+    c = valid.select(
         "contract_id",
         F.col("account_id").alias("contract_account_id"),
         "contract_start",
@@ -166,6 +176,7 @@ def priced_usage(
     discount_key: str = "billing_origin_product",
     price_field: str = PUBLISHED_PRICE,
     keep: Sequence[str] = (),
+    prune_to_contract_span: bool = True,
 ) -> DataFrame:
     """Price every in-contract usage row at list price and at the negotiated discount.
 
@@ -175,9 +186,9 @@ def priced_usage(
     ``discount_key="sku_name"`` looks the rate up by SKU (pass the SKU rate table as ``discounts``);
     ``price_field="effective_list.default"`` prices at the promotion-resolved price, without falling back to the
     published price. ``keep`` carries extra usage columns (for breakdowns by workspace, tag, job and so on) after
-    the priced columns.
+    the priced columns. ``prune_to_contract_span`` is passed to ``in_window_usage``.
     """
-    rows = in_window_usage(usage, contracts, unit, keep=keep)
+    rows = in_window_usage(usage, contracts, unit, keep=keep, prune_to_contract_span=prune_to_contract_span)
     rows = attach_prices(rows, prices, price_field)
     rows = attach_discounts(rows, discounts, discount_key)
     rows = rows.withColumnRenamed("billing_origin_product", "product_group").withColumnRenamed(
