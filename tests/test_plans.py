@@ -46,3 +46,19 @@ def test_curve_scans_usage_once(spark, sf001):
     plan = _plan(df)
     assert plan.count("usage_records.parquet") == 1
     assert "Expand" in plan and "Generate" in plan
+
+
+def test_contract_span_prunes_day_partitions(spark, sf0001, out_dir):
+    t = load_billing_tables(spark, sf0001)
+    path = out_dir + "/usage_by_day"
+    t.usage.write.partitionBy("usage_date").parquet(path)
+    usage = spark.read.parquet(path).select(*t.usage.columns)
+    bounded = pricing.priced_usage(usage, t.prices, t.contracts, t.discounts)
+    plain = pricing.priced_usage(usage, t.prices, t.contracts, t.discounts, prune_to_contract_span=False)
+    plan = _plan(bounded)
+    assert "PartitionFilters" in plan and "Subquery" in plan.split("PartitionFilters", 1)[1].split("\n", 1)[0]
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=str)
+
+    assert rows(bounded) == rows(plain)
