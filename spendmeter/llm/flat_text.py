@@ -91,3 +91,13 @@ def hash_windows(symbols: np.ndarray, width: int) -> np.ndarray:
             return mix(out)
         block = block[:-size] * np.uint64(pow(_BASE, size, 1 << 64)) + block[size:]
         size *= 2
+
+
+def in_parts(table: pa.Table | pa.RecordBatch, text_col: str, most_bytes: int = 8 << 20):
+    """Cut a table into runs of rows with about ``most_bytes`` of text each, to bound a task's memory."""
+    _, offsets = flat(table[text_col])
+    row = 0
+    while row < len(table):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most_bytes, "right")) - 1)
+        yield table.slice(row, end - row)
+        row = end
