@@ -31,8 +31,7 @@ class _Windows:
     def __init__(self, table: pa.Table, id_col: str, text_col: str, width: int, buckets: int):
         ids = np.asarray(table[id_col].cast(pa.int64()).fill_null(_LAST))
         self.data, self.offsets = flat(table[text_col])
-        lengths = np.diff(self.offsets)
-        order = np.lexsort((lengths, ids))
+        order = np.lexsort((np.asarray(table["_text"]), ids))
         self.starts, self.ends, self.first_word = find_words(self.data, self.offsets)
         counts = np.maximum(np.diff(self.first_word) - width + 1, 0)[order]
         ends = np.cumsum(counts)
@@ -144,7 +143,7 @@ def remove_repeated_windows(docs: DataFrame, width: int = 13, id_col: str = "doc
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     slices = max(32, total // SLICE_BYTES)
     buckets = max(64, total // 6 // BUCKET_WINDOWS)
-    dealt = docs.select(*names, F.pmod(F.xxhash64(id_col), F.lit(slices)).cast("int").alias("_slice"))
+    dealt = docs.select(*names, F.pmod(F.xxhash64(id_col), F.lit(slices)).cast("int").alias("_slice"), F.xxhash64(text_col).alias("_text"))
     sent = dealt.groupBy("_slice").applyInArrow(_send(id_col, text_col, width, buckets), _SENT)
     answers = sent.groupBy("_bucket").applyInArrow(_answer, "_slice int, _bucket int, bits binary")
     schema = T.StructType([docs.schema[n] for n in names])
