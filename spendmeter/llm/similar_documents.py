@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ SIMILARITY = 0.8
 BUCKET_SETS = 400
 _MEETINGS = 1.5
 _LEVELS = 2
+_ORDERS = 8
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,12 +75,12 @@ def _paths(id_col: str, text_col: str, width: int, similarity: float, repeats: i
                     for f, x in ((np.add, mixed), (np.bitwise_xor, mix(mixed)))]
             runs = [_chosen(tokens, bounds, seed + 1, rate) for seed in range(repeats)]
             keys = [np.concatenate([k[b[i] : b[i + 1]] for k, b in runs]) for i in filled]
-            # Further levels need only split what already met; their tokens are picked more freely.
-            deeper = [_chosen(tokens, bounds, -level - 1, 2 * rate) for level in range(_LEVELS)]
+            # To split what already met, one token a path will do: the set's smallest under the path's own order.
+            deeper = [np.minimum.reduceat(mix(tokens + np.uint64(n + 1 << 50)), bounds[filled]).view(np.int64) if len(filled) else [] for n in range(_ORDERS)]
             yield pa.RecordBatch.from_pydict({
                 "id": part[id_col].take(pa.array(filled)).cast(pa.int64()), "set_a": pa.array(same[0]), "set_b": pa.array(same[1]),
                 "keys": pa.array(keys, pa.list_(pa.int64())),
-                "deeper": pa.array([[k[b[i] : b[i + 1]].tolist() for k, b in deeper] for i in filled], pa.list_(pa.list_(pa.int64()))),
+                "deeper": pa.array(list(np.stack(deeper, axis=1)), pa.list_(pa.int64())),
             })
 
     return paths
@@ -115,7 +117,7 @@ def _compare(similarity: float):
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("id", "ascending")])
         ids, keys = np.asarray(table["id"]), np.asarray(table["key"])
-        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["tokens"]]
+        sets = [np.frombuffer(x.as_py(), np.uint32) for x in table["tokens"]]
         bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist() + [len(keys)]
         links = set()
         for start, end in zip(bounds, bounds[1:]):
@@ -128,24 +130,27 @@ def _compare(similarity: float):
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``key`` and ``id`` of the sets to compare: all that meet on a path, split further while too many do."""
-    members = classes.select("id", "deeper", F.explode("keys").alias("key"))
-    ready = None
+    """The sets to compare with each other, as ``key`` of a bucket and ``id``: all that meet on a path, split further
+    while too many do. Buckets with the same sets, as near copies make on most paths, come out once."""
+    members, ready = classes.select("id", F.explode("keys").alias("key")), []
+    classes = classes.select("id", "deeper")
     for level in range(_LEVELS + 1):
         sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-        met = members.join(sizes, "key")
-        small = met.where(F.col("n") <= BUCKET_SETS).select("key", "id")
-        ready = small if ready is None else ready.union(small)
+        met = members.join(sizes, "key").checkpoint()
+        ready.append(met.where(F.col("n") <= BUCKET_SETS).select("key", "id"))
         large = met.where(F.col("n") > BUCKET_SETS)
         if level < _LEVELS:
-            members = large.select("id", "deeper", "key", F.explode(F.col("deeper")[level]).alias("token"))
-            members = members.select("id", "deeper", F.xxhash64("key", "token").alias("key"))
+            token = F.col("deeper")[F.pmod("key", F.lit(_ORDERS)).cast("int")]
+            members = large.select("id", "key").join(classes, "id").select("id", F.xxhash64("key", token).alias("key"))
     # Sets that still meet are mostly near copies of one text. They are dealt at random, anew on each path, into blocks
     # that all hold the bucket's first set, which keeps the blocks of a group connected.
     blocks = F.ceil(F.col("n") / BUCKET_SETS).cast("long")
-    dealt = large.select(F.xxhash64("key", F.pmod(F.xxhash64("key", "id"), blocks)).alias("key"), "id")
-    first = sizes.where(F.col("n") > BUCKET_SETS).select("key", "first", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
-    return ready.union(dealt).union(first.select(F.xxhash64("key", "block"), "first")).distinct()
+    ready.append(large.select(F.xxhash64("key", F.pmod(F.xxhash64("key", "id"), blocks)).alias("key"), "id"))
+    first = large.select("key", "first", "n").distinct()
+    first = first.select("key", "first", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
+    ready.append(first.select(F.xxhash64("key", "block"), "first"))
+    lists = reduce(DataFrame.union, ready).groupBy("key").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids").distinct()
+    return lists.select(F.xxhash64("ids").alias("key"), F.explode("ids").alias("id"))
 
 
 def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: float = 0.999, width: int = SHINGLE_WORDS,
@@ -156,11 +161,11 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
     of at least ``similarity`` form a group, named by its smallest id. ``n_links`` counts the links found from the
     document's class to others, which connect the group and need not be all its similar pairs; 0 if it has none.
     ``recall`` is the least chance that a similar pair meets in some bucket. Texts without words, null ones included,
-    are alone in class and group. Ids must be integers; rows with a null id are left out, repeated ids come out once.
+    are alone in class and group. Sets are compared by 32-bit hashes of their shingles. Ids must be integers; rows with a null id are left out, repeated ids come out once.
     """
     repeats = math.ceil(math.log(1 - recall) / -_MEETINGS)
     docs = docs.select(id_col, text_col).where(F.col(id_col).isNotNull())
-    sets = docs.mapInArrow(_paths(id_col, text_col, width, similarity, repeats), "id long, set_a long, set_b long, keys array<long>, deeper array<array<long>>").checkpoint()
+    sets = docs.mapInArrow(_paths(id_col, text_col, width, similarity, repeats), "id long, set_a long, set_b long, keys array<long>, deeper array<long>").checkpoint()
     classes = sets.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id"))
     members = sets.select("id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("id", "class_id")
     first = sets.join(classes.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
@@ -169,11 +174,12 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col, 4 << 20)):
             found, bounds = shingle_sets(part[text_col], width)
+            found = found.astype(np.uint32)
             raw = [found[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
             yield pa.RecordBatch.from_pydict({"id": part[id_col].cast(pa.int64()), "tokens": pa.array(raw, pa.binary())})
 
     needed = docs.join(buckets.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi").dropDuplicates([id_col])
-    bins = max(64, buckets.count() // 2000)
+    bins = max(64, buckets.count() // 4000)
     links = (buckets.join(needed.mapInArrow(tokens, "id long, tokens binary"), "id")
              .groupBy(F.pmod("key", F.lit(bins)).alias("bin")).applyInArrow(_compare(similarity), "a long, b long").distinct().checkpoint())
     groups = connected_groups(links)
