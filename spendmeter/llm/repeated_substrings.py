@@ -187,10 +187,10 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         })
 
     anchors = dealt.groupBy("_slice").applyInArrow(send_anchors, "_slice int, _bucket int, keys binary")
-    shared = anchors.groupBy("_bucket").applyInArrow(_shared_anchors, answer).checkpoint()
+    shared = anchors.groupBy("_bucket").applyInArrow(_shared_anchors, answer)
     texts = dealt.groupBy("_slice").cogroup(shared.groupBy("_slice")).applyInArrow(
         send_texts, "_slice int, _bucket int, texts binary, before binary, after binary")
-    windows = texts.groupBy("_bucket").applyInArrow(_compare, answer).checkpoint()
+    windows = texts.groupBy("_bucket").applyInArrow(_compare, answer)
     answers = shared.withColumn("kind", F.lit("anchor")).union(windows.withColumn("kind", F.lit("window")))
     schema = T.StructType([docs.schema[id_col]]).add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return dealt.groupBy("_slice").cogroup(answers.groupBy("_slice")).applyInArrow(cut, schema)
