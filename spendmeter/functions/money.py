@@ -24,3 +24,9 @@ def half_of_sum(a: Column, b: Column) -> Column:
     """``(a + b) / 2`` of two DECIMAL(38,16) values, rounded half up at 16 places."""
     total = a.cast(NARROW_COST) + b.cast(NARROW_COST)
     return (total / F.lit(2).cast("decimal(1,0)")).cast(CONTRACT_COST_TYPE)
+
+
+def exact_mean(column: str) -> Column:
+    """The mean of a decimal column with some twenty places, so that it can be rounded once; ``avg`` keeps four more
+    places than the column has and rounds there."""
+    return F.try_divide(F.sum(column), F.count(column))

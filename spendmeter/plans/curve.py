@@ -100,7 +100,7 @@ def top_up_check(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFra
 def idle_days(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
     """Elapsed contract days without any priced row (a row with NULL cost still counts as usage)."""
     cal = contract_calendar(contracts, as_of).select("contract_id", "usage_date")
-    used = priced.select("contract_id", "usage_date")
+    used = priced.select("contract_id", "usage_date").distinct()
     return cal.join(used, ["contract_id", "usage_date"], "left_anti")
 
 
@@ -116,10 +116,10 @@ def cumulative_spend_by_group(priced: DataFrame, contracts: DataFrame, as_of=Non
     """Gap-free running spend per contract, product group and elapsed day; groups add up to the actual curve."""
     report_day = as_of_column(as_of)
     rows = priced.where(F.col("usage_date") <= report_day)
-    groups = rows.select("contract_id", "product_group").distinct()
+    per_day = rows.groupBy("contract_id", "product_group", "usage_date").agg(F.sum("contract_cost_usd").alias("day_sum"))
+    groups = per_day.select(*[F.col(c).alias(c) for c in ("contract_id", "product_group")]).distinct()
     cal = contract_calendar(contracts, as_of).select("contract_id", "usage_date")
     grid = cal.join(groups, "contract_id", "inner")
-    per_day = rows.groupBy("contract_id", "product_group", "usage_date").agg(F.sum("contract_cost_usd").alias("day_sum"))
     joined = grid.join(
         per_day,
         (grid["contract_id"] == per_day["contract_id"])

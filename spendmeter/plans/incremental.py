@@ -38,7 +38,7 @@ def touched_days(rows: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in rows.select("usage_date").distinct().collect())
 
 
-def _on_days(df: DataFrame, days: list[dt.date]) -> DataFrame:
+def on_days(df: DataFrame, days: list[dt.date]) -> DataFrame:
     return df.where(F.col("usage_date").isin(days)) if days else df.limit(0)
 
 
@@ -102,7 +102,7 @@ def usage_upsert_merge(spark: SparkSession, tables_dir: str, output_dir: str | N
 # Deduplicated priced ledger ---------------------------------------------------------------------------------------
 
 
-def _first_copies(usage: DataFrame) -> DataFrame:
+def first_copies(usage: DataFrame) -> DataFrame:
     """One row per ``record_id``: the copy that landed first (copies differ at most in ``ingestion_date``).
 
     A two-phase ``min_by`` aggregation, so even a record delivered a huge number of times is collapsed map-side
@@ -178,10 +178,10 @@ def refresh_ledger(
     if last is not None and known_on <= last:
         return state, None
     batch = _pending(usage.where(F.col("usage_unit") == F.lit(unit)), last, known_on)
-    fresh = _first_copies(batch)
+    fresh = first_copies(batch)
     done = state.committed()
     if done is not None:
-        seen = _on_days(done, touched_days(fresh)).select("record_id", "usage_date").distinct()
+        seen = on_days(done, touched_days(fresh)).select("record_id", "usage_date").distinct()
         fresh = fresh.join(seen, ["record_id", "usage_date"], "left_anti")
     priced = pricing.priced_usage(fresh, prices, contracts, discounts, unit, keep=("ingestion_date",))
     refresh = known_on.isoformat()
@@ -206,11 +206,11 @@ def incremental_ledger_refresh(
 ) -> DataFrame:
     """Refresh the deduplicated priced ledger with newly landed usage and return it as known on ``known_on``.
 
-    ``known_on`` defaults to the latest usage date in the data.
+    ``known_on`` defaults to the latest landing date in the data.
     """
     out = output_dir or job_dir(spark, "incremental_ledger_refresh", tables_dir)
     t = load_billing_tables(spark, tables_dir)
-    known_on = _as_date(known_on) or t.usage.agg(F.max("usage_date")).first()[0]
+    known_on = _as_date(known_on) or t.usage.agg(F.max("ingestion_date")).first()[0]
     state, _ = refresh_ledger(spark, t.usage, t.prices, t.contracts, t.discounts, out, known_on)
     if state.committed() is None:
         return pricing.priced_usage(t.usage.limit(0), t.prices, t.contracts, t.discounts)
@@ -254,7 +254,7 @@ def merge_daily_spend(
     def recompute_touched(state: LedgerState, refresh: str, added: DataFrame) -> None:
         step = state.next_sequence
         touched = added.select(*DAILY_KEYS).distinct()
-        ledger = _on_days(state.committed(also=refresh), touched_days(added))
+        ledger = on_days(state.committed(also=refresh), touched_days(added))
         recomputed = daily_sums(ledger.join(touched, list(DAILY_KEYS), "left_semi")).withColumn("step", F.lit(step))
         write_table(recomputed, join_path(log_dir, f"step={step}"), sort_by=("usage_date",))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendmeter.functions.columns import money_round, month_start, one_minus, ratio_pct, utc_hour
-from spendmeter.functions.money import exact_diff
+from spendmeter.functions.money import exact_diff, exact_mean
 from spendmeter.operators.contracts import valid_contracts
 
 
@@ -64,7 +64,7 @@ def product_spend(priced: DataFrame) -> DataFrame:
         F.sum("dbus").alias("dbus_sum"),
         F.sum("list_cost_usd").alias("list_sum"),
         F.sum("contract_cost_usd").alias("cost_sum"),
-        F.avg("discount_pct").alias("mean_discount"),
+        exact_mean("discount_pct").alias("mean_discount"),
     )
     contract_total = F.sum("cost_sum").over(Window.partitionBy("contract_id"))
     return per_group.select(
@@ -86,8 +86,8 @@ def sku_detail(priced: DataFrame, limit: int = 100) -> DataFrame:
     """
     pairs = priced.groupBy("contract_id", "product_group", "sku_name").agg(
         money_round(F.sum("dbus"), 1).alias("dbus"),
-        money_round(F.avg("list_price_usd"), 4).alias("avg_list_price"),
-        F.round(F.avg("discount_pct") * F.lit(100), 1).cast("double").alias("discount_pct"),
+        money_round(exact_mean("list_price_usd"), 4).alias("avg_list_price"),
+        F.round(exact_mean("discount_pct") * F.lit(100), 1).cast("double").alias("discount_pct"),
         money_round(F.sum("list_cost_usd"), 2).alias("list_cost_usd"),
         money_round(F.sum("contract_cost_usd"), 2).alias("contract_cost_usd"),
     )
@@ -314,7 +314,8 @@ def cross_contract_sku_price_paid(priced: DataFrame) -> DataFrame:
         F.sum("contract_cost_usd").alias("contract_cost_usd"),
         F.countDistinct("contract_id").alias("contracts"),
     )
-    avg_paid = F.round(F.try_divide(F.col("contract_cost_usd"), F.when(F.col("dbus") != 0, F.col("dbus"))), 6)
+    cost = F.col("contract_cost_usd").cast("decimal(30,16)")  # narrower, so that the quotient keeps 18 places
+    avg_paid = F.round(F.try_divide(cost, F.when(F.col("dbus") != 0, F.col("dbus").cast("decimal(22,6)"))), 6)
     return per_sku.select(
         "sku_name", "dbus", "contract_cost_usd", avg_paid.cast("decimal(38,6)").alias("avg_paid_per_unit"), "contracts"
     )
@@ -333,7 +334,7 @@ def effective_discount_rate(priced: DataFrame) -> DataFrame:
     g = priced.groupBy("contract_id", "product_group").agg(
         F.sum("list_cost_usd").alias("list_cost_usd"),
         F.sum("contract_cost_usd").alias("contract_cost_usd"),
-        F.avg("discount_pct").alias("mean_discount"),
+        exact_mean("discount_pct").alias("mean_discount"),
     )
     lst = F.col("list_cost_usd").cast("double")
     ratio = F.try_divide(F.col("contract_cost_usd").cast("double"), F.when(lst != 0, lst))

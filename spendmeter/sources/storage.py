@@ -20,7 +20,9 @@ from pyspark.errors import AnalysisException
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables, from ``spark.checkpoint.dir``."""
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and (own := spark.sparkContext.getCheckpointDir()):
+        configured = posixpath.dirname(own)  # Spark adds a folder for each application; state must outlive it
     if not configured:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster, or pass an output folder")
     return configured
@@ -35,9 +37,6 @@ def input_key(*paths: str) -> str:
     h = hashlib.sha1()
     for p in paths:
         h.update(os.path.abspath(p).encode() if "://" not in p else p.encode())
-        if "://" not in p and os.path.exists(p):
-            st = os.stat(p)
-            h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
     return h.hexdigest()[:16]
 
 

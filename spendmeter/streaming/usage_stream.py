@@ -1,16 +1,15 @@
 """Continuous pricing of landing usage with Structured Streaming.
 
 The usage files are read as a file stream (new files in landing order) against static price, contract and discount
-tables. Repeated deliveries of a record are dropped with ``dropDuplicatesWithinWatermark`` on ``record_id``,
-watermarked on the landing day: the state holds only the ids of a bounded window of recent landings, and the
-watermark is on landing time, never on usage time, so usage for old days is never dropped for being late.
+tables. A record counts once however often and however late it is delivered: each batch keeps one copy of a record and
+leaves out those that earlier batches have priced. The ledger itself says which these are; its files are sorted by usage
+date, which copies share, so only the days that a batch touches are read.
 
 Each micro-batch is handled in ``foreachBatch``, tagged with its batch id:
 
 * the priced rows are written to ``ledger/batch_id=N``;
 * every (contract, day) the batch touches gets its new totals (the previous totals plus the batch's sums) appended
-  to ``daily_log/step=N``, sorted by day, so reading the touched days skips the other row groups; the ledger is
-  never read back; the current daily table keeps, per key, the row of the latest step;
+  to ``daily_log/step=N``, sorted by day, so reading the touched days skips the other row groups; the current daily table keeps, per key, the row of the latest step;
 * contracts that first go over budget within the batch get one alert row in ``alerts/batch_id=N``, with the
   earliest landing day that shows it.
 
@@ -37,11 +36,10 @@ from pyspark.sql import types as T
 from spendmeter.functions.columns import CONTRACT_COST_TYPE
 from spendmeter.operators import pricing
 from spendmeter.operators.contracts import valid_contracts
-from spendmeter.plans.incremental import current_daily, daily_sums, touched_days
+from spendmeter.plans.incremental import current_daily, daily_sums, first_copies, on_days, touched_days
 from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.storage import join_path, read_if_present, write_table
 
-DEFAULT_DEDUP_WINDOW = "7 days"
 DEFAULT_COMPACT_EVERY = 16
 
 ALERT_SCHEMA = T.StructType(
@@ -128,7 +126,6 @@ class UsageStream:
         discounts: DataFrame,
         output_dir: str,
         unit: str = "DBU",
-        dedup_window: str = DEFAULT_DEDUP_WINDOW,
         max_files_per_trigger: int | None = None,
         compact_every: int = DEFAULT_COMPACT_EVERY,
     ):
@@ -139,7 +136,6 @@ class UsageStream:
         self.contracts = contracts
         self.discounts = discounts
         self.unit = unit
-        self.dedup_window = dedup_window
         self.max_files_per_trigger = max_files_per_trigger
         self.ledger_dir = join_path(output_dir, "ledger")
         self.daily_dir = join_path(output_dir, "daily_log")
@@ -155,13 +151,16 @@ class UsageStream:
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         usage = reader.parquet(stream_source_path(self.usage_path))
-        return (
-            usage.where(F.col("usage_unit") == F.lit(self.unit))
-            .withColumn("landed_at", F.col("ingestion_date").cast("timestamp"))
-            .withWatermark("landed_at", self.dedup_window)
-            .dropDuplicatesWithinWatermark(["record_id"])
-            .drop("landed_at")
-        )
+        return usage.where(F.col("usage_unit") == F.lit(self.unit))
+
+    def _new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One copy of each record of the batch that no earlier batch has priced."""
+        fresh = first_copies(batch)
+        ledger = self._steps(self.ledger_dir, "batch_id", 0, batch_id)
+        if ledger is None:
+            return fresh
+        seen = on_days(ledger, touched_days(batch)).select("record_id", "usage_date").distinct()
+        return fresh.join(seen, ["record_id", "usage_date"], "left_anti")
 
     def run(self) -> None:
         """Consume every file available now, then stop (restartable: the checkpoint resumes where it stopped)."""
@@ -180,7 +179,7 @@ class UsageStream:
         # No contract-span bound on micro-batches: it would prune nothing on a batch, and on this Spark version a
         # micro-batch plan holding its scalar subqueries lost rows.
         priced = pricing.priced_usage(
-            batch,
+            self._new_records(batch, batch_id),
             self.prices,
             self.contracts,
             self.discounts,
@@ -189,7 +188,7 @@ class UsageStream:
             prune_to_contract_span=False,
         )
         batch_path = join_path(self.ledger_dir, f"batch_id={batch_id}")
-        write_table(priced, batch_path)
+        write_table(priced, batch_path, sort_by=("usage_date",))
         added = self.spark.read.parquet(batch_path)
         write_table(
             self._updated_days(added, batch_id).withColumn("step", F.lit(batch_id)),
