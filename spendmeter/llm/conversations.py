@@ -25,17 +25,18 @@ TEMPLATE = (
     "{% if turn.role == 'assistant' %}{% generation %}{{ turn.text | escape }}{% endgeneration %}"
     "{% else %}{{ turn.text | escape }}{% endif %}<|im_end|>\n{% endfor %}"
 )
+_FIRST = {c[0] for c in CONTROL}
 _ESCAPE = re.compile("|".join(rf"(?<={re.escape(c[0])})(?=\\*{re.escape(c[1:])})" for c in CONTROL))
 _UNESCAPE = re.compile("|".join(rf"(?<={re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})" for c in CONTROL))
 _TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>\n", re.S)
 
 
 def escape(text: str) -> str:
-    return _ESCAPE.sub(r"\\", text)
+    return _ESCAPE.sub(r"\\", text) if any(first in text for first in _FIRST) else text
 
 
 def unescape(text: str) -> str:
-    return _UNESCAPE.sub("", text)
+    return _UNESCAPE.sub("", text) if "\\" in text else text
 
 
 @lru_cache(maxsize=4)
