@@ -93,7 +93,7 @@ def hash_windows(symbols: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
-def in_parts(table: pa.Table | pa.RecordBatch, text_col: str, most_bytes: int = 8 << 20):
+def in_parts(table: pa.Table | pa.RecordBatch, text_col: str, most_bytes: int = 4 << 20):
     """Cut a table into runs of rows with about ``most_bytes`` of text each, to bound a task's memory."""
     _, offsets = flat(table[text_col])
     row = 0

@@ -22,7 +22,7 @@ from spendmeter.llm.flat_text import SPACE, find_words, flat, in_parts, to_strin
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 8000
-_CACHED_UNITS = 1_000_000
+_CACHED_UNITS = 500_000
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _PUNCTUATION = ~_LETTER & ~SPACE & (np.arange(256) < 128) & ~np.isin(np.arange(256), np.arange(48, 58))
