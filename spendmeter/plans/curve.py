@@ -120,17 +120,17 @@ def cumulative_spend_by_group(priced: DataFrame, contracts: DataFrame, as_of=Non
     groups = per_day.select(*[F.col(c).alias(c) for c in ("contract_id", "product_group")]).distinct()
     cal = contract_calendar(contracts, as_of).select("contract_id", "usage_date")
     grid = cal.join(groups, "contract_id", "inner")
-    joined = grid.join(
-        per_day,
-        (grid["contract_id"] == per_day["contract_id"])
-        & grid["product_group"].eqNullSafe(per_day["product_group"])
-        & (grid["usage_date"] == per_day["usage_date"]),
+    joined = grid.alias("g").join(
+        per_day.alias("p"),
+        (F.col("g.contract_id") == F.col("p.contract_id"))
+        & F.col("g.product_group").eqNullSafe(F.col("p.product_group"))
+        & (F.col("g.usage_date") == F.col("p.usage_date")),
         "left",
     ).select(
-        grid["contract_id"],
-        grid["product_group"],
-        grid["usage_date"],
-        F.coalesce(per_day["day_sum"], _zero()).alias("d"),
+        F.col("g.contract_id"),
+        F.col("g.product_group"),
+        F.col("g.usage_date"),
+        F.coalesce(F.col("p.day_sum"), _zero()).alias("d"),
     )
     w = (
         Window.partitionBy("contract_id", "product_group")
