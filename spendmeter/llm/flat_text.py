@@ -6,6 +6,11 @@ hash every run of a fixed number of symbols, without making a Python object for
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import inspect
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -93,6 +98,33 @@ def hash_windows(symbols: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
+def _give_back_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def giving_back(task: Callable) -> Callable:
+    """Make a function for ``mapInArrow`` or ``applyInArrow`` hand its freed memory back to the system when it ends.
+
+    Spark keeps Python workers for later tasks. Without this, an idle worker holds on to the arrays of its last task
+    while the executor needs the memory for other stages.
+    """
+    if inspect.isgeneratorfunction(task):
+        def run(batches):
+            yield from task(batches)
+            _give_back_memory()
+    else:
+        def run(*groups):
+            result = task(*groups)
+            _give_back_memory()
+            return result
+    functools.update_wrapper(run, task)
+    run.__signature__ = inspect.signature(task)  # Spark tells by the number of parameters whether to pass the key
+    return run
+
+
 def in_parts(table: pa.Table | pa.RecordBatch, text_col: str, most_bytes: int = 4 << 20):
     """Cut a table into runs of rows with about ``most_bytes`` of text each, to bound a task's memory."""
     _, offsets = flat(table[text_col])

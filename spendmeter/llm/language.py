@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.llm.flat_text import flat, in_parts
+from spendmeter.llm.flat_text import flat, giving_back, in_parts
 
 BLOCK = 1024
 _GAP, _UNKNOWN, _FIRST = 0, 1, 2
@@ -148,6 +148,7 @@ def predict_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], text
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
 
+    @giving_back
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col)):
             text = part[text_col].fill_null("")

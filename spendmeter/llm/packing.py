@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.llm.flat_text import SPACE, find_words, flat, in_parts, to_strings
+from spendmeter.llm.flat_text import SPACE, find_words, flat, giving_back, in_parts, to_strings
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 8000
@@ -46,7 +46,8 @@ class WordTokenizer:
         added = [t.content.encode()[0] for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Bytes that can begin a token matched as it stands, across letters and marks and with its case.
         self.verbatim = np.isin(np.arange(256), added)
-        self.known: dict[str, np.ndarray] = {}
+        #: The ids of each known unit, as bytes: a small array for each would take twice the memory.
+        self.known: dict[str, bytes] = {}
 
     def _learn(self, units: list[str]) -> None:
         words = [u for u in units if u.isalpha()]
@@ -55,10 +56,11 @@ class WordTokenizer:
             ids = np.array(self.tokenizer.encode(" ".join(some), add_special_tokens=False).ids, np.uint32)
             ends = np.flatnonzero(self.word_end[ids]) + 1
             if len(ends) == len(some):
-                self.known.update(zip(some, np.split(ids, ends[:-1])))
+                raw, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+                self.known.update((w, raw[a:b]) for w, a, b in zip(some, bounds, bounds[1:]))
         rest = [u for u in units if u not in self.known]
         for unit, encoded in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self.known[unit] = np.array(encoded.ids, np.uint32)
+            self.known[unit] = np.array(encoded.ids, np.uint32).tobytes()
 
     def encode(self, texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the n + 1 offsets of the texts in them."""
@@ -82,8 +84,8 @@ class WordTokenizer:
             self.known.clear()
         self._learn([u for u in distinct if u not in self.known])
         parts = [self.known[u] for u in distinct]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        flat_ids = np.concatenate(parts) if parts else np.empty(0, np.uint32)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        flat_ids = np.frombuffer(b"".join(parts), np.uint32)
         which = np.asarray(units.indices)
         ends = np.cumsum(sizes[which])
         at = np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[which] - ends + sizes[which], sizes[which])
@@ -104,6 +106,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKE
     ``most`` tokens. A null text counts as empty: one piece, with ``end_id`` alone.
     """
 
+    @giving_back
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col)):
             ids, offsets = _tokenizer(tokenizer_file).encode(part[text_col])
@@ -165,6 +168,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length_col: str = "
     pieces = pieces.select(*names).withColumn("_deal", F.xxhash64(*[c for c, t in pieces.dtypes if c in names and "map" not in t])).checkpoint()
     groups = -(-max(1, pieces.count()) // GROUP_PIECES)
 
+    @giving_back
     def place(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("_deal")
         bins, offsets = sum_of_squares(np.asarray(table[length_col]).astype(np.int64), capacity)

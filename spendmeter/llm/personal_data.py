@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.llm.flat_text import flat, in_parts
+from spendmeter.llm.flat_text import flat, giving_back, in_parts
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind string, start int, end int, by_pattern boolean>>"
@@ -124,6 +124,7 @@ def learn_field(docs: DataFrame, text_col: str = "text") -> dict[str, np.ndarray
     are taken to agree a thousand times as often as not before any are seen.
     """
 
+    @giving_back
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         for part in (p for b in batches for p in in_parts(b, text_col)):
@@ -189,6 +190,7 @@ def find_personal_data(docs: DataFrame, field: dict[str, np.ndarray], least: flo
     """
     names = [c for c in docs.columns if c not in ("spans", "masked")]
 
+    @giving_back
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col)):
             m = _Mentions(part[text_col])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.llm.flat_text import find_words, flat, hash_windows, hash_words, to_strings
+from spendmeter.llm.flat_text import find_words, flat, giving_back, hash_windows, hash_words, to_strings
 
 SLICE_BYTES = 12 << 20
 BUCKET_WINDOWS = 1_000_000
@@ -56,6 +56,7 @@ class _Windows:
 
 
 def _send(id_col: str, text_col: str, width: int, buckets: int):
+    @giving_back
     def send(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         windows = _Windows(table, id_col, text_col, width, buckets)
         rows = []
@@ -73,6 +74,7 @@ def _send(id_col: str, text_col: str, width: int, buckets: int):
     return send
 
 
+@giving_back
 def _answer(table: pa.Table) -> pa.Table:
     """For each list of a bucket: which of its hashes also occur in a document with a smaller id."""
     lists = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
@@ -92,6 +94,7 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 def _cut(id_col: str, text_col: str, width: int, buckets: int, names: list[str]):
+    @giving_back
     def cut(docs: pa.Table, answers: pa.Table) -> pa.Table:
         w = _Windows(docs, id_col, text_col, width, buckets)
         repeated = np.zeros(len(w.at), bool)

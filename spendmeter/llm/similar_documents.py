@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendmeter.llm.components import connected_groups
-from spendmeter.llm.flat_text import find_words, flat, hash_windows, hash_words, in_parts, mix
+from spendmeter.llm.flat_text import find_words, flat, giving_back, hash_windows, hash_words, in_parts, mix
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -66,6 +66,7 @@ def _chosen(tokens: np.ndarray, bounds: np.ndarray, seed: int, rate: float) -> t
 def _paths(id_col: str, text_col: str, width: int, similarity: float, repeats: int):
     rate = _MEETINGS / similarity
 
+    @giving_back
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col, 4 << 20)):
             tokens, bounds = shingle_sets(part[text_col], width)
@@ -114,6 +115,7 @@ def link_bucket(sets: list[np.ndarray], similarity: float) -> list[tuple[int, in
 
 
 def _compare(similarity: float):
+    @giving_back
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("id", "ascending")])
         ids, keys = np.asarray(table["id"]), np.asarray(table["key"])
@@ -171,6 +173,7 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
     first = sets.join(classes.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     buckets = _buckets(first).checkpoint()
 
+    @giving_back
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col, 4 << 20)):
             found, bounds = shingle_sets(part[text_col], width)
