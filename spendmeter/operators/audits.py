@@ -209,24 +209,28 @@ def validate_usage(usage: DataFrame) -> DataFrame:
     return usage.withColumn("reasons", usage_rule_reasons())
 
 
-def row_fingerprint(columns) -> F.Column:
+def row_fingerprints(columns) -> tuple[F.Column, F.Column]:
     """Two independent 64-bit hashes of a whole row, rendered with field names so NULLs and values cannot trade
-    places. Rows that differ anywhere get different fingerprints except with probability about 2^-128."""
-    text = F.to_json(F.struct(*[F.col(c) for c in columns]))
-    return F.struct(F.xxhash64(text).alias("h1"), F.xxhash64(F.concat(F.lit("#"), text)).alias("h2"))
+    places, and with timestamps in full. Rows that differ anywhere get a different pair except with probability about
+    2^-128."""
+    text = F.to_json(F.struct(*[F.col(c) for c in columns]), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.xxhash64(text), F.xxhash64(F.concat(F.lit("#"), text))
 
 
 def repeated_delivery_report(usage: DataFrame) -> DataFrame:
     """Record ids delivered more than once: number of copies, whether they agree, and the extra quantity.
 
-    One two-phase aggregation per ``record_id`` over a fingerprint of the whole row: copies agree when the smallest
-    and largest fingerprint are equal. Only ids and a few fixed-size values cross the shuffle, never whole rows.
+    One two-phase aggregation per ``record_id`` over two hashes of the whole row: copies agree when the smallest and
+    largest value of each are equal. Only ids and a few numbers cross the shuffle, never whole rows, and plain numbers
+    let Spark aggregate by hashing, without a sort.
     """
-    fp = row_fingerprint(usage.columns)
+    first, second = row_fingerprints(usage.columns)
     g = usage.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min(fp).alias("fp_min"),
-        F.max(fp).alias("fp_max"),
+        F.min(first).alias("first_min"),
+        F.max(first).alias("first_max"),
+        F.min(second).alias("second_min"),
+        F.max(second).alias("second_max"),
         F.count("usage_quantity").alias("q_count"),
         F.min("usage_quantity").alias("q_min"),
         F.max("usage_quantity").alias("q_max"),
@@ -236,7 +240,7 @@ def repeated_delivery_report(usage: DataFrame) -> DataFrame:
     return g.where(F.col("copies") > 1).select(
         "record_id",
         "copies",
-        (F.col("fp_min") == F.col("fp_max")).alias("identical"),
+        F.expr("first_min = first_max and second_min = second_max").alias("identical"),
         F.when(consistent, (F.col("q_sum") - F.col("q_min")).cast("decimal(28,6)")).alias("extra_quantity"),
     )
 

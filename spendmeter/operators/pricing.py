@@ -58,6 +58,7 @@ def price_versions(prices: DataFrame, price_field: str = PUBLISHED_PRICE) -> Dat
     """Price rows reduced to the join key, their UTC validity dates and the chosen price field."""
     return prices.select(
         F.col("sku_name").alias("price_sku"),
+        "price_start_time",
         utc_date("price_start_time").alias("price_start_date"),
         utc_date("price_end_time").alias("price_end_date"),
         F.col(f"pricing.{price_field}").alias("list_price_usd"),
@@ -132,8 +133,8 @@ def attach_prices(
         & in_force_on(usage["usage_date"], p["price_start_date"], p["price_end_date"]),
         "inner",
     )
-    drop = ["price_sku"] if keep_validity else ["price_sku", "price_start_date", "price_end_date"]
-    return joined.drop(*drop)
+    validity = [] if keep_validity else ["price_start_time", "price_start_date", "price_end_date"]
+    return joined.drop("price_sku", *validity)
 
 
 def attach_discounts(rows: DataFrame, rates: DataFrame, key: str) -> DataFrame:
@@ -214,6 +215,17 @@ def priced_usage_deduplicated(
     return priced_usage(deduplicate_records(u), prices, contracts, discounts, unit, keep=keep)
 
 
+def priced_usage_of_accounts(
+    usage: DataFrame, prices: DataFrame, contracts: DataFrame, discounts: DataFrame, unit: str = DEFAULT_UNIT
+) -> DataFrame:
+    """``priced_usage`` with the account, the contract's start and the start of the matched price version."""
+    rows = in_window_usage(usage, contracts, unit, keep=("account_id", "contract_start"))
+    rows = attach_prices(rows, prices, keep_validity=True)
+    rows = attach_discounts(rows, discounts, "billing_origin_product")
+    rows = rows.withColumnsRenamed({"billing_origin_product": "product_group", "usage_quantity": "dbus"})
+    return with_costs(rows).select(*PRICED_COLUMNS, "account_id", "contract_start", "price_start_time")
+
+
 def usage_ledger(priced: DataFrame, contracts: DataFrame) -> DataFrame:
     """Priced rows with their contract's terms appended."""
     terms = valid_contracts(contracts).select(

@@ -154,16 +154,8 @@ SMOOTHED_SCHEMA = T.StructType(
 
 def _smooth_group(alpha: float):
     def run(pdf):
-        import numpy as np
-
         pdf = pdf.sort_values("usage_date")
-        x = pdf["daily_spend"].to_numpy(dtype="float64")
-        out = np.empty_like(x)
-        level = 0.0
-        for i, v in enumerate(x):
-            level = v if i == 0 else alpha * v + (1.0 - alpha) * level
-            out[i] = level
-        pdf = pdf.assign(smoothed=out)
+        pdf = pdf.assign(smoothed=pdf["daily_spend"].ewm(alpha=alpha, adjust=False).mean())
         return pdf[["contract_id", "usage_date", "daily_spend", "smoothed"]]
 
     return run

@@ -414,6 +414,35 @@ def discount_basis_comparison(group_priced: DataFrame, sku_priced: DataFrame, co
     )
 
 
+def account_spend_rollup(priced: DataFrame) -> DataFrame:
+    """Spend per account and month with each usage record counted once, next to the sum of the contract reports.
+
+    ``priced`` comes from ``pricing.priced_usage_of_accounts``. A record that several rows price counts by the contract
+    that started first, then the latest price version, the lowest price and the highest discount. Copies of a record are
+    identical, so each has one account and month, and one aggregation per record yields both figures.
+    """
+    order = F.struct(
+        "contract_start",
+        "contract_id",
+        -F.unix_micros("price_start_time"),
+        F.col("list_price_usd").isNull(),
+        "list_price_usd",
+        -F.col("discount_pct"),
+    )
+    records = priced.groupBy("account_id", month_start("usage_date").alias("month"), "record_id").agg(
+        F.min_by(F.struct("dbus", "list_cost_usd", "contract_cost_usd"), order).alias("counted"),
+        F.sum("contract_cost_usd").alias("reported"),
+    )
+    sums = records.groupBy("account_id", "month").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("counted.dbus").alias("dbus"),
+        F.sum("counted.list_cost_usd").alias("list_cost_usd"),
+        F.sum("counted.contract_cost_usd").alias("contract_cost_usd"),
+        F.sum("reported").alias("reported_usd"),
+    )
+    return sums.withColumn("difference_usd", exact_diff(F.col("reported_usd"), F.col("contract_cost_usd")))
+
+
 def promo_price_spread(priced_both: DataFrame) -> DataFrame:
     """Per contract and SKU, cost at the published price against cost at the promotion-resolved price.
 

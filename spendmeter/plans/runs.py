@@ -336,6 +336,12 @@ def discount_basis_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.discount_basis_comparison(group_priced, sku_priced, t.contracts)
 
 
+def account_spend_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per account and month with each usage record counted once, to reconcile the reports with the bill."""
+    t = _tables(spark, tables_dir)
+    return reports.account_spend_rollup(pricing.priced_usage_of_accounts(t.usage, t.prices, t.contracts, t.discounts))
+
+
 def promo_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost at published list price against cost at the promotion-resolved price, per contract and SKU."""
     t = _tables(spark, tables_dir)

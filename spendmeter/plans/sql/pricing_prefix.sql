@@ -6,7 +6,7 @@ WITH valid_contracts AS (
   WHERE contract_years >= 1 AND contract_amount_usd >= 0 AND NOT isnan(contract_amount_usd)
 ),
 price_versions AS (
-  SELECT sku_name AS price_sku,
+  SELECT sku_name AS price_sku, price_start_time,
          CAST(timezone('UTC', price_start_time) AS DATE) AS price_start_date,
          CAST(timezone('UTC', price_end_time) AS DATE) AS price_end_date,
          pricing."default" AS list_price_usd,
@@ -21,7 +21,7 @@ in_window AS (
   WHERE u.usage_unit = 'DBU'
 ),
 matched AS (
-  SELECT w.*, p.list_price_usd, p.effective_price_usd
+  SELECT w.*, p.list_price_usd, p.effective_price_usd, p.price_start_time
   FROM in_window w
   JOIN price_versions p
     ON w.sku_name = p.price_sku AND p.price_start_date <= w.usage_date
