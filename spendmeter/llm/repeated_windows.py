@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from spendmeter.llm.flat_text import find_words, flat, giving_back, hash_windows, hash_words, to_strings
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 6 << 20
 BUCKET_WINDOWS = 1_000_000
 _LAST = np.iinfo(np.int64).max
 _SENT = "_slice int, _bucket int, hashes binary, ids binary, counts binary"
