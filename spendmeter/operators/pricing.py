@@ -73,6 +73,13 @@ def deduplicate_records(usage: DataFrame) -> DataFrame:
     return usage.dropDuplicates(["record_id"])
 
 
+def within_contract_span(usage: DataFrame, valid: DataFrame) -> DataFrame:
+    """Usage between the earliest start and the latest end of the ``valid`` contracts."""
+    first_day = valid.select(F.min("contract_start")).scalar()
+    last_day = valid.select(F.max("contract_end")).scalar()
+    return usage.where(F.col("usage_date").between(first_day, last_day))
+
+
 def in_window_usage(
     usage: DataFrame,
     contracts: DataFrame,
@@ -88,11 +95,7 @@ def in_window_usage(
     a usage table partitioned by ``usage_date`` the scan skips those days' folders at run time.
     """
     valid = valid_contracts(contracts)
-    u = usage
-    if prune_to_contract_span:
-        first_day = valid.select(F.min("contract_start")).scalar()
-        last_day = valid.select(F.max("contract_end")).scalar()
-        u = u.where(F.col("usage_date").between(first_day, last_day))
+    u = within_contract_span(usage, valid) if prune_to_contract_span else usage
     if unit is not None:
         u = u.where(F.col("usage_unit") == F.lit(unit))
     c = valid.select(
@@ -162,9 +165,13 @@ def attach_discounts(rows: DataFrame, rates: DataFrame, key: str) -> DataFrame:
 def with_costs(rows: DataFrame) -> DataFrame:
     """Add exact ``list_cost_usd`` = dbus x price and ``contract_cost_usd`` = list cost x (1 - discount)."""
     list_cost = (F.col("dbus") * F.col("list_price_usd")).cast(LIST_COST_TYPE)
-    return rows.withColumn("list_cost_usd", list_cost).withColumn(
-        "contract_cost_usd", (F.col("list_cost_usd") * one_minus(F.col("discount_pct"))).cast(CONTRACT_COST_TYPE)
-    )
+    return with_contract_cost(rows.withColumn("list_cost_usd", list_cost))
+
+
+def with_contract_cost(rows: DataFrame) -> DataFrame:
+    """Add exact ``contract_cost_usd`` = list cost x (1 - discount)."""
+    cost = F.col("list_cost_usd") * one_minus(F.col("discount_pct"))
+    return rows.withColumn("contract_cost_usd", cost.cast(CONTRACT_COST_TYPE))
 
 
 def priced_usage(
@@ -209,10 +216,31 @@ def priced_usage_deduplicated(
 ) -> DataFrame:
     """``priced_usage`` over usage with each ``record_id`` kept once; other repetitions still repeat rows.
 
-    The unit filter runs before deduplication (copies share the unit), so only in-unit rows are shuffled.
+    Copies share unit, account and day, so usage that no contract covers goes before deduplication and is not shuffled.
     """
-    u = usage.where(F.col("usage_unit") == F.lit(unit))
-    return priced_usage(deduplicate_records(u), prices, contracts, discounts, unit, keep=keep)
+    valid = valid_contracts(contracts)
+    u = within_contract_span(usage, valid).where(F.col("usage_unit") == F.lit(unit))
+    windows = valid.select(F.col("account_id").alias("contract_account_id"), "contract_start", "contract_end")
+    covered = u.join(
+        windows,
+        (u["account_id"] == windows["contract_account_id"])
+        & u["usage_date"].between(windows["contract_start"], windows["contract_end"]),
+        "left_semi",
+    )
+    return priced_usage(
+        deduplicate_records(covered), prices, contracts, discounts, unit, keep=keep, prune_to_contract_span=False
+    )
+
+
+def list_cost_per_sku(
+    usage: DataFrame, prices: DataFrame, contracts: DataFrame, unit: str = DEFAULT_UNIT
+) -> DataFrame:
+    """List cost per contract, product group and SKU, to which any discount table can be applied afterwards."""
+    rows = attach_prices(in_window_usage(usage, contracts, unit), prices)
+    cost = (F.col("usage_quantity") * F.col("list_price_usd")).cast(LIST_COST_TYPE)
+    return rows.groupBy("contract_id", F.col("billing_origin_product").alias("product_group"), "sku_name").agg(
+        F.sum(cost).cast(LIST_COST_TYPE).alias("list_cost_usd")
+    )
 
 
 def priced_usage_of_accounts(

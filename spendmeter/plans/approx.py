@@ -18,6 +18,8 @@ from spendmeter.plans.reports import normalized_principal
 HLL_LG_K = 14
 # Rank error of percentile_approx is about n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# At about 100 bytes a row, so many thresholds take 50 MB.
+BROADCAST_SKUS = 500_000
 
 
 def approx_distinct_workspaces(priced: DataFrame) -> DataFrame:
@@ -56,14 +58,16 @@ def approx_row_cost_quantiles(priced: DataFrame) -> DataFrame:
 def sku_quantity_outliers(usage: DataFrame, quantile: float = 0.999) -> DataFrame:
     """Usage rows whose quantity exceeds an approximate 99.9th percentile of their SKU's quantities.
 
-    The per-SKU thresholds are one sketch per SKU (map-side partial aggregation handles a hot SKU); joining them
-    back to the usage rows is a join against one row per SKU.
+    The thresholds, one row per SKU, are computed first and counted. Up to ``BROADCAST_SKUS`` of them are broadcast, so
+    usage is not shuffled and a SKU with a large share of it stays spread out; more are left to the planner.
     """
     rows = usage.where(F.col("usage_quantity").isNotNull())
     thresholds = rows.groupBy("sku_name").agg(
         F.percentile_approx("usage_quantity", quantile, QUANTILE_ACCURACY).cast("decimal(18,6)").alias("threshold")
     )
-    t = thresholds.withColumnRenamed("sku_name", "t_sku")
+    t = thresholds.withColumnRenamed("sku_name", "t_sku").checkpoint()
+    if t.count() <= BROADCAST_SKUS:
+        t = F.broadcast(t)
     joined = rows.join(t, rows["sku_name"] == t["t_sku"], "inner")
     return joined.where(F.col("usage_quantity") > F.col("threshold")).select(
         "record_id", "sku_name", "usage_quantity", "threshold"

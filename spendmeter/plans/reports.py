@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendmeter.functions.columns import money_round, month_start, one_minus, ratio_pct, utc_hour
 from spendmeter.functions.money import exact_diff, exact_mean
 from spendmeter.operators.contracts import valid_contracts
+from spendmeter.operators.pricing import attach_discounts, with_contract_cost
 
 
 def contract_kpis(priced: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -401,15 +402,38 @@ def contract_burn_leaderboard(kpis: DataFrame, contracts: DataFrame, n: int = 50
     )
 
 
-def discount_basis_comparison(group_priced: DataFrame, sku_priced: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Per valid contract, spend with discounts keyed by product group against discounts keyed by SKU."""
-    g = group_priced.groupBy("contract_id").agg(F.sum("contract_cost_usd").alias("g_sum"))
-    s = sku_priced.groupBy("contract_id").agg(F.sum("contract_cost_usd").alias("s_sum"))
-    joined = valid_contracts(contracts).select("contract_id").join(g, "contract_id", "left").join(s, "contract_id", "left")
+def discount_basis_comparison(
+    list_costs: DataFrame, group_rates: DataFrame, sku_rates: DataFrame, contracts: DataFrame
+) -> DataFrame:
+    """Per valid contract, spend with discounts keyed by product group against discounts keyed by SKU.
+
+    ``list_costs`` comes from ``pricing.list_cost_per_sku``. Each of its rows is discounted twice, under a key of
+    either kind, so usage is priced once.
+    """
+
+    def keyed(kind: str, column: str):
+        return F.concat(F.lit(f"{kind}:"), column)
+
+    both = list_costs.select(
+        "contract_id",
+        "list_cost_usd",
+        F.inline(
+            F.array(
+                F.struct(F.lit("group").alias("basis"), keyed("group", "product_group").alias("rate_of")),
+                F.struct(F.lit("sku").alias("basis"), keyed("sku", "sku_name").alias("rate_of")),
+            )
+        ),
+    )
+    rates = group_rates.select("contract_id", keyed("group", "product_group").alias("rate_of"), "discount_pct").union(
+        sku_rates.select("contract_id", keyed("sku", "sku_name").alias("rate_of"), "discount_pct")
+    )
+    costs = with_contract_cost(attach_discounts(both, rates, "rate_of"))
+    sums = costs.groupBy("contract_id").agg(
+        *[F.sum(F.when(F.col("basis") == b, F.col("contract_cost_usd"))).alias(b) for b in ("group", "sku")]
+    )
     zero = F.lit(0).cast("decimal(38,16)")
-    gb = F.coalesce(F.col("g_sum"), zero).cast("decimal(38,16)")
-    sb = F.coalesce(F.col("s_sum"), zero).cast("decimal(38,16)")
-    return joined.select(
+    gb, sb = (F.coalesce(F.col(b), zero).cast("decimal(38,16)") for b in ("group", "sku"))
+    return valid_contracts(contracts).select("contract_id").join(sums, "contract_id", "left").select(
         "contract_id", gb.alias("group_basis_cost"), sb.alias("sku_basis_cost"), exact_diff(sb, gb).alias("difference")
     )
 

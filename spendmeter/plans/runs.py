@@ -331,9 +331,8 @@ def spend_as_known_on(spark: SparkSession, tables_dir: str, known_on=None) -> Da
 def discount_basis_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total spend with product-group discounts against SKU discounts, per contract."""
     t = _tables(spark, tables_dir, sku=True)
-    group_priced = _priced(t)
-    sku_priced = pricing.priced_usage(t.usage, t.prices, t.contracts, t.sku_discounts, discount_key="sku_name")
-    return reports.discount_basis_comparison(group_priced, sku_priced, t.contracts)
+    list_costs = pricing.list_cost_per_sku(t.usage, t.prices, t.contracts)
+    return reports.discount_basis_comparison(list_costs, t.discounts, t.sku_discounts, t.contracts)
 
 
 def account_spend_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,107 +16,19 @@ table with no row lost or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from spendmeter.sources.file_schemas import check_files
 from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.storage import join_path, write_table
 
-CHECK_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("problem", T.StringType()),
-    ]
-)
-
-
-def _check_files(declared: T.StructType):
-    """The per-partition footer check, self-contained so it ships to executors by value."""
-
-    def arrow_matches(actual, expected) -> bool:
-        import pyarrow as pa
-
-        if isinstance(expected, T.StructType):
-            if not pa.types.is_struct(actual):
-                return False
-            fields = {actual.field(i).name: actual.field(i).type for i in range(actual.num_fields)}
-            return all(f.name in fields and arrow_matches(fields[f.name], f.dataType) for f in expected.fields)
-        if isinstance(expected, T.ArrayType):
-            return (pa.types.is_list(actual) or pa.types.is_large_list(actual)) and arrow_matches(
-                actual.value_type, expected.elementType
-            )
-        if isinstance(expected, T.DecimalType):
-            return pa.types.is_decimal(actual) and (actual.precision, actual.scale) == (
-                expected.precision,
-                expected.scale,
-            )
-        checks = {
-            T.StringType: lambda t: pa.types.is_string(t) or pa.types.is_large_string(t),
-            T.LongType: pa.types.is_int64,
-            T.IntegerType: pa.types.is_int32,
-            T.DoubleType: pa.types.is_float64,
-            T.DateType: pa.types.is_date32,
-            T.TimestampType: pa.types.is_timestamp,
-        }
-        check = checks.get(type(expected))
-        return bool(check and check(actual))
-
-    def read_footer(path: str):
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        if path.startswith("file:"):
-            return pq.read_schema(path[len("file:") :])
-        if "://" in path:
-            fs, inner = pafs.FileSystem.from_uri(path)
-            return pq.read_schema(inner, filesystem=fs)
-        return pq.read_schema(path)
-
-    def problem_of(path: str) -> str | None:
-        try:
-            schema = read_footer(path)
-        except (OSError, ValueError) as exc:
-            return f"unreadable: {type(exc).__name__}"
-        names = set(schema.names)
-        missing = [f.name for f in declared.fields if f.name not in names]
-        if missing:
-            return "missing column(s): " + ", ".join(missing)
-        wrong = [f.name for f in declared.fields if not arrow_matches(schema.field(f.name).type, f.dataType)]
-        if wrong:
-            return "mistyped column(s): " + ", ".join(wrong)
-        return None
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame(
-                {"path": batch["path"], "length": batch["length"], "problem": [problem_of(p) for p in batch["path"]]}
-            )
-
-    return run
-
-
-def check_landing_files(spark: SparkSession, landing_path: str, declared: T.StructType = USAGE_RECORDS) -> DataFrame:
-    """One row per Parquet file under ``landing_path``: its path and its schema problem (NULL when it conforms)."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(landing_path)
-        .select("path", "length")
-    )
-    return files.mapInPandas(_check_files(declared), CHECK_SCHEMA)
-
 
 def land_usage_files(spark: SparkSession, landing_path: str, output_dir: str) -> DataFrame:
     """Land the usage files under ``landing_path`` into ``<output_dir>/usage``; rejected files are reported in
     ``<output_dir>/rejected_files``. Returns the landed table."""
     checks_path = join_path(output_dir, "file_checks")
-    write_table(check_landing_files(spark, landing_path), checks_path)
+    write_table(check_files(spark, landing_path, USAGE_RECORDS), checks_path)
     checks = spark.read.parquet(checks_path)
     write_table(checks.where(F.col("problem").isNotNull()), join_path(output_dir, "rejected_files"))
     accepted = [r["path"] for r in checks.where(F.col("problem").isNull()).select("path").collect()]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendmeter.sources.file_schemas import check_files, list_files
 from spendmeter.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
 
 
@@ -57,10 +58,18 @@ def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one billing table (Parquet) and check it against its declared schema."""
+    """Read one billing table (Parquet) and check each of its files against the declared schema.
+
+    Files that only Spark can open are left to Spark's own reader, which takes the schema of one file for all.
+    """
     declared = TABLE_SCHEMAS[name]
     df = spark.read.parquet(path)
     check_schema(df, declared, REQUIRED_COLUMNS[name], name)
+    if len(list_files(spark, path).take(2)) > 1:
+        problems = check_files(spark, path, declared, REQUIRED_COLUMNS[name])
+        first = problems.where("problem like 'missing%' or problem like 'mistyped%'").first()
+        if first:
+            raise SchemaMismatch(f"{name}: {first['problem']} in {first['path']}")
     return conform(df, declared)
 
 

@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from spendmeter.operators import pricing
-from spendmeter.plans import curve, reports
+from spendmeter.plans import curve, reports, runs
 from spendmeter.sources.tables import load_billing_tables
 
 
@@ -48,6 +48,26 @@ def test_curve_scans_usage_once(spark, sf001):
     assert "Expand" in plan and "Generate" in plan
 
 
+def test_discount_comparison_scans_usage_once(spark, sf001):
+    assert _plan(runs.discount_basis_comparison(spark, sf001)).count("usage_records.parquet") == 1
+
+
+def test_outliers_do_not_shuffle_usage(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(runs.sku_quantity_outliers(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_only_covered_usage_is_deduplicated(spark, sf001):
+    plan = _plan(runs.priced_usage_deduplicated(spark, sf001))
+    after_shuffle, before_shuffle = plan.split("Exchange hashpartitioning(record_id", 1)
+    assert "LeftSemi" in before_shuffle
+
+
 def test_contract_span_prunes_day_partitions(spark, sf0001, out_dir):
     t = load_billing_tables(spark, sf0001)
     path = out_dir + "/usage_by_day"

@@ -27,6 +27,18 @@ def test_mistyped_column_fails(spark, sf0001, out_dir):
         read_table(spark, path, "contracts")
 
 
+@pytest.mark.parametrize("change", [{"drop": "usage_quantity"}, {"as_text": "usage_quantity"}])
+def test_one_wrong_file_among_several_fails(spark, sf0001, out_dir, change):
+    usage = spark.read.parquet(table_path(sf0001, "usage_records"))
+    wrong = usage.drop(change["drop"]) if "drop" in change else usage.withColumn("usage_quantity", F.col("usage_quantity").cast("string"))
+    path = os.path.join(out_dir, "usage_records")
+    usage.coalesce(1).write.parquet(path)
+    assert read_table(spark, path, "usage_records").count() == usage.count()
+    wrong.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="usage_quantity"):
+        read_table(spark, path, "usage_records")
+
+
 def test_unused_extra_columns_are_ignored(spark, sf0001, out_dir):
     src = spark.read.parquet(table_path(sf0001, "contracts")).withColumn("extra", F.lit(1))
     path = os.path.join(out_dir, "contracts.parquet")
