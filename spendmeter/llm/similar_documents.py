@@ -2,12 +2,13 @@
 
 Each document is the set of its runs of five words. A path picks shared tokens: a document goes down every path whose
 random token it holds, with a chance set so that two sets of the wanted similarity are expected to meet more than once.
-Buckets that stay large are split again on further tokens, small ones are compared by brute force, and the choice is
-repeated with new random numbers until the chance to miss a similar pair is below the target.
+Large buckets are split again on further tokens unless most of their sets are alike, then every pair in a bucket is
+compared, and the choice is repeated with new random numbers until the chance to miss a similar pair is below the
+target. A bucket too large for one task is cut into blocks, and each pair of blocks is compared in a task of its own.
 
 Documents with the same set of shingles form one class and take part once, so exact copies cost nothing beyond one
-aggregation. A bucket of n sets yields at most n - 1 links, enough to connect what is similar in it; the links of all
-buckets then make up the groups.
+aggregation. A comparison ties each set to the smallest id that similar pairs connect it with, instead of returning
+every pair; these links then make up the groups.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ from spendmeter.llm.flat_text import find_words, flat, giving_back, hash_windows
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BUCKET_SETS = 400
+BLOCK_SETS = 2000
 _MEETINGS = 1.5
 _LEVELS = 2
 _ORDERS = 8
+_COLUMNS = 2048
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,72 +90,113 @@ def _paths(id_col: str, text_col: str, width: int, similarity: float, repeats: i
     return paths
 
 
-def link_bucket(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
-    """Links that connect all sets of a bucket which similar pairs connect.
-
-    One set after the other is compared with all. Once most belong together, only the sets outside the largest group
-    are left to compare: a link between two groups has an end outside the largest.
-    """
-    tokens, flat_tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    sizes = np.array([len(s) for s in sets])
-    starts = np.cumsum(sizes) - sizes
-    group, links, done = np.arange(len(sets)), [], np.zeros(len(sets), bool)
-    held = np.zeros(len(tokens), bool)
-    while True:
-        open_sets = np.flatnonzero(~done & (group != np.bincount(group).argmax()) if done.any() else ~done)
-        if not len(open_sets):
-            return links
-        i = open_sets[0]
-        done[i] = True
-        own = flat_tokens[starts[i] : starts[i] + sizes[i]]
-        held[own] = True
-        shared = np.add.reduceat(held[flat_tokens].astype(np.int64), starts)
-        held[own] = False
-        for j in np.flatnonzero(shared >= similarity * (sizes[i] + sizes - shared) - 1e-9).tolist():
-            if group[j] != group[i]:
-                links.append((int(i), j))
-                group[group == group[j]] = group[i]
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left (row) has in common with each on the right (column)."""
+    sizes = [np.array([len(s) for s in side], np.int64) for side in (left, right)]
+    values, at = np.unique(np.concatenate([*left, *right]), return_inverse=True)
+    parts = np.split(at, [sizes[0].sum()])
+    both = np.logical_and(*(np.bincount(p, minlength=len(values)) > 0 for p in parts))
+    if left is right:
+        both &= np.bincount(parts[0], minlength=len(values)) > 1
+    column = np.where(both, np.cumsum(both) - 1, -1)
+    rows, columns = [], []
+    for part, n in zip(parts, sizes):
+        held = column[part]
+        row, held = np.repeat(np.arange(len(n)), n)[held >= 0], held[held >= 0]
+        order = np.argsort(held, kind="stable")
+        rows.append(row[order])
+        columns.append(held[order])
+    total = np.zeros((len(left), len(right)), np.float32)
+    for begin in range(0, int(both.sum()), _COLUMNS):
+        dense = []
+        for row, held, side in zip(rows, columns, (left, right)):
+            a, b = np.searchsorted(held, (begin, begin + _COLUMNS))
+            dense.append(np.zeros((len(side), min(_COLUMNS, int(both.sum()) - begin)), np.float32))
+            dense[-1][row[a:b], held[a:b] - begin] = 1
+        total += dense[0] @ dense[1].T
+    return total
+
+
+def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which sets on the left (row) are similar to which on the right (column); none to itself if both are one list."""
+    shared = shared_counts(left, right)
+    sizes = [np.array([len(s) for s in side], np.float32) for side in (left, right)]
+    similar = shared * (1 + similarity) >= similarity * np.add.outer(*sizes) - 1e-3
+    if left is right:
+        np.fill_diagonal(similar, False)
+    return similar
+
+
+def least_connected(similar: np.ndarray, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` sets the first one that similar pairs connect it with; ``left`` and ``right`` number the rows
+    and columns of ``similar``."""
+    group = np.arange(n)
+    for i in np.flatnonzero(similar.any(axis=1)).tolist():
+        own, others = group[left[i]], group[right[similar[i]]]
+        if (others != own).any():
+            tied = np.zeros(n, bool)
+            tied[others] = tied[own] = True
+            group[tied[group]] = np.flatnonzero(tied)[0]
+    return group
 
 
 def _compare(similarity: float):
     @giving_back
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("key", "ascending"), ("id", "ascending")])
-        ids, keys = np.asarray(table["id"]), np.asarray(table["key"])
+        ids, keys, second = np.asarray(table["id"]), np.asarray(table["key"]), np.asarray(table["second"])
         sets = [np.frombuffer(x.as_py(), np.uint32) for x in table["tokens"]]
         bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist() + [len(keys)]
-        links = set()
+        found = [np.empty((2, 0), np.int64)]
         for start, end in zip(bounds, bounds[1:]):
-            if end - start > 1:
-                links.update((ids[start + i], ids[start + j]) for i, j in link_bucket(sets[start:end], similarity))
-        a, b = zip(*links) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            left, right = np.flatnonzero(second[start:end] <= 0), np.flatnonzero(second[start:end] > 0)
+            one = [sets[start + i] for i in left]
+            other = [sets[start + i] for i in right]
+            if second[start] == 0:
+                right, other = left, one
+            if not len(left) or not len(right) or end - start < 2:
+                continue
+            similar = similar_pairs(one, other, similarity)
+            least = least_connected(similar, left, right, end - start)
+            tied = np.flatnonzero(least != np.arange(end - start))
+            found.append(np.stack([ids[start + least[tied]], ids[start + tied]]))
+        a, b = np.concatenate(found, axis=1)
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
     return compare
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """The sets to compare with each other, as ``key`` of a bucket and ``id``: all that meet on a path, split further
-    while too many do. Buckets with the same sets, as near copies make on most paths, come out once."""
-    members, ready = classes.select("id", F.explode("keys").alias("key")), []
+    """The sets to compare with each other, as ``key`` of a bucket, ``id`` and the bucket's size ``n``: all that meet on
+    a path, split further while too many do. Buckets with the same sets, as near copies make on most paths, come out once."""
+    members, ready = classes.select("id", F.explode("keys").alias("key")).distinct(), []
     classes = classes.select("id", "deeper")
-    for level in range(_LEVELS + 1):
-        sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
+    for _ in range(_LEVELS):
+        sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         met = members.join(sizes, "key").checkpoint()
         ready.append(met.where(F.col("n") <= BUCKET_SETS).select("key", "id"))
-        large = met.where(F.col("n") > BUCKET_SETS)
-        if level < _LEVELS:
-            token = F.col("deeper")[F.pmod("key", F.lit(_ORDERS)).cast("int")]
-            members = large.select("id", "key").join(classes, "id").select("id", F.xxhash64("key", token).alias("key"))
-    # Sets that still meet are mostly near copies of one text. They are dealt at random, anew on each path, into blocks
-    # that all hold the bucket's first set, which keeps the blocks of a group connected.
-    blocks = F.ceil(F.col("n") / BUCKET_SETS).cast("long")
-    ready.append(large.select(F.xxhash64("key", F.pmod(F.xxhash64("key", "id"), blocks)).alias("key"), "id"))
-    first = large.select("key", "first", "n").distinct()
-    first = first.select("key", "first", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
-    ready.append(first.select(F.xxhash64("key", "block"), "first"))
-    lists = reduce(DataFrame.union, ready).groupBy("key").agg(F.sort_array(F.collect_set("id")).alias("ids")).select("ids").distinct()
-    return lists.select(F.xxhash64("ids").alias("key"), F.explode("ids").alias("id"))
+        # Two tokens each, so that a similar pair parted by one still meets by the other.
+        order = F.pmod("key", F.lit(_ORDERS)).cast("int")
+        tokens = F.array(*[F.col("deeper")[(order + k) % _ORDERS] for k in range(2)])
+        split = met.where(F.col("n") > BUCKET_SETS).join(classes, "id").select("id", "key", "n", F.posexplode(tokens).alias("nth", "token"))
+        split = split.select("id", "key", "n", "nth", F.xxhash64("key", "nth", "token").alias("part")).checkpoint()
+        # Where most sets stay together they are near copies of one text, which no token tells apart.
+        alike = split.groupBy("key", "n", "part").count().where("count * 2 > n").select("key").distinct()
+        ready.append(split.where("nth = 0").join(alike, "key", "left_semi").select("key", "id"))
+        members = split.join(alike, "key", "left_anti").select(F.col("part").alias("key"), "id")
+    members = reduce(DataFrame.union, ready).select("key", "id").union(members.select("key", "id")).checkpoint()
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"sum_{k}") for k in range(2)])
+    return members.join(sizes.where("n > 1").groupBy("n", "sum_0", "sum_1").agg(F.min("key").alias("key")).select("key", "n"), "key")
+
+
+def _block_pairs(buckets: DataFrame, bins: int) -> DataFrame:
+    """Deal the sets of ``buckets`` to the tasks ``bin`` that compare them. A large bucket's sets go to blocks at random,
+    and each block meets every other one, with ``second`` -1 and 1 for the two, and itself, with 0."""
+    blocks = F.ceil(F.col("n") / BLOCK_SETS).cast("long")
+    dealt = buckets.withColumn("block", F.pmod(F.xxhash64("key", "id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    pair = F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other"))
+    return dealt.withColumn("bin", F.when(blocks == 1, F.pmod("key", F.lit(bins))).otherwise(pair)).withColumn(
+        "second", F.signum(F.col("block") - F.col("other")).cast("int")).drop("n", "block", "other")
 
 
 def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: float = 0.999, width: int = SHINGLE_WORDS,
@@ -183,8 +227,8 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
 
     needed = docs.join(buckets.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi").dropDuplicates([id_col])
     bins = max(64, buckets.count() // 4000)
-    links = (buckets.join(needed.mapInArrow(tokens, "id long, tokens binary"), "id")
-             .groupBy(F.pmod("key", F.lit(bins)).alias("bin")).applyInArrow(_compare(similarity), "a long, b long").distinct().checkpoint())
+    links = (_block_pairs(buckets.join(needed.mapInArrow(tokens, "id long, tokens binary"), "id"), bins)
+             .groupBy("bin").applyInArrow(_compare(similarity), "a long, b long").distinct().checkpoint())
     groups = connected_groups(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
     grouped = members.join(groups.join(degrees, "id").withColumnRenamed("id", "class_id"), "class_id", "left")

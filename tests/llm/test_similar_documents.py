@@ -46,6 +46,24 @@ def test_large_buckets_are_split(make_docs, monkeypatch):
     assert {r.doc_id: r.group_id for r in similar_groups(make_docs(rows)).collect()} == brute_force(rows)
 
 
+def near_copies(seed, n, changes):
+    """An original in the middle of the id range and copies of it that are similar to it but not to each other."""
+    rng = random.Random(seed)
+    text = [f"w{k}" for k in range(204)]
+    rows = {n // 2: " ".join(text)}
+    for i in set(range(n)) - set(rows):
+        at = {10 + 48 * k + rng.randrange(40) for k in range(changes)}
+        rows[i] = " ".join(f"x{i}_{k}" if k in at else w for k, w in enumerate(text))
+    return rows
+
+
+def test_every_pair_of_blocks_is_compared(make_docs, monkeypatch):
+    monkeypatch.setattr(similar_documents, "BUCKET_SETS", 20)
+    monkeypatch.setattr(similar_documents, "BLOCK_SETS", 30, raising=False)
+    rows = similar_groups(make_docs(near_copies(3, 300, 4))).collect()
+    assert len(rows) == 300 and {r.group_id for r in rows} == {0}
+
+
 def test_repeated_and_null_ids(make_docs):
     text = "one two three four five six seven"
     rows = similar_groups(make_docs([(3, text), (3, text), (None, text), (2, text), (4, None)])).orderBy("doc_id").collect()
