@@ -7,8 +7,9 @@ compared, and the choice is repeated with new random numbers until the chance to
 target. A bucket too large for one task is cut into blocks, and each pair of blocks is compared in a task of its own.
 
 Documents with the same set of shingles form one class and take part once, so exact copies cost nothing beyond one
-aggregation. A comparison ties each set to the smallest id that similar pairs connect it with, instead of returning
-every pair; these links then make up the groups.
+aggregation. A comparison returns for each set how many similar ones it has and the smallest id that they connect it
+with, instead of every pair. A pair counts only in the first bucket that both share, so the sums are complete; the ties
+to the smallest ids make up the groups.
 """
 
 from __future__ import annotations
@@ -146,8 +147,9 @@ def _compare(similarity: float):
         table = table.sort_by([("key", "ascending"), ("id", "ascending")])
         ids, keys, second = np.asarray(table["id"]), np.asarray(table["key"]), np.asarray(table["second"])
         sets = [np.frombuffer(x.as_py(), np.uint32) for x in table["tokens"]]
+        met = [np.asarray(x.values) for x in table["met"]]
         bounds = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist() + [len(keys)]
-        found = [np.empty((2, 0), np.int64)]
+        found = [np.empty((3, 0), np.int64)]
         for start, end in zip(bounds, bounds[1:]):
             left, right = np.flatnonzero(second[start:end] <= 0), np.flatnonzero(second[start:end] > 0)
             one = [sets[start + i] for i in left]
@@ -157,11 +159,20 @@ def _compare(similarity: float):
             if not len(left) or not len(right) or end - start < 2:
                 continue
             similar = similar_pairs(one, other, similarity)
+            if not similar.any():
+                continue
+            earlier = [met[i][met[i] < keys[start]] for i in range(start, end)]
+            one = [earlier[i] for i in left]
+            similar &= shared_counts(one, one if right is left else [earlier[i] for i in right]) == 0
             least = least_connected(similar, left, right, end - start)
-            tied = np.flatnonzero(least != np.arange(end - start))
-            found.append(np.stack([ids[start + least[tied]], ids[start + tied]]))
-        a, b = np.concatenate(found, axis=1)
-        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+            links = np.zeros(end - start, np.int64)
+            links[left] = similar.sum(axis=1)
+            if right is not left:
+                links[right] = similar.sum(axis=0)
+            linked = np.flatnonzero(links)
+            found.append(np.stack([ids[start + least[linked]], ids[start + linked], links[linked]]))
+        least, own, links = np.concatenate(found, axis=1)
+        return pa.table({"least": pa.array(least), "id": pa.array(own), "n_links": pa.array(links)})
 
     return compare
 
@@ -204,8 +215,8 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
     """Per document: ``id_col``, ``class_id``, ``group_id`` and ``n_links``.
 
     Documents of one class have the same shingles; ``class_id`` is the smallest id among them. Classes joined by links
-    of at least ``similarity`` form a group, named by its smallest id. ``n_links`` counts the links found from the
-    document's class to others, which connect the group and need not be all its similar pairs; 0 if it has none.
+    of at least ``similarity`` form a group, named by its smallest id. ``n_links`` counts the other
+    classes that are similar to the document's own; 0 if there are none.
     ``recall`` is the least chance that a similar pair meets in some bucket. Texts without words, null ones included,
     are alone in class and group. Sets are compared by 32-bit hashes of their shingles. Ids must be integers; rows with a null id are left out, repeated ids come out once.
     """
@@ -227,10 +238,10 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
 
     needed = docs.join(buckets.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi").dropDuplicates([id_col])
     bins = max(64, buckets.count() // 4000)
-    links = (_block_pairs(buckets.join(needed.mapInArrow(tokens, "id long, tokens binary"), "id"), bins)
-             .groupBy("bin").applyInArrow(_compare(similarity), "a long, b long").distinct().checkpoint())
-    groups = connected_groups(links)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("n_links"))
+    sets = needed.mapInArrow(tokens, "id long, tokens binary").join(buckets.groupBy("id").agg(F.collect_list("key").alias("met")), "id")
+    links = _block_pairs(buckets.join(sets, "id"), bins).groupBy("bin").applyInArrow(_compare(similarity), "least long, id long, n_links long").checkpoint()
+    groups = connected_groups(links.select(F.col("least").alias("a"), F.col("id").alias("b")))
+    degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     grouped = members.join(groups.join(degrees, "id").withColumnRenamed("id", "class_id"), "class_id", "left")
     found = grouped.groupBy("id").agg(*[F.min(c).alias(c) for c in ("class_id", "group", "n_links")])
     return docs.select(F.col(id_col).alias("id")).distinct().join(found, "id", "left").select(

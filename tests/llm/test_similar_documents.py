@@ -64,6 +64,13 @@ def test_every_pair_of_blocks_is_compared(make_docs, monkeypatch):
     assert len(rows) == 300 and {r.group_id for r in rows} == {0}
 
 
+def test_links_count_every_similar_text(make_docs, monkeypatch):
+    rows = near_copies(4, 500, 1)
+    assert {r.n_links for r in similar_groups(make_docs(rows)).collect()} == {499}
+    monkeypatch.setattr(similar_documents, "BLOCK_SETS", 60)
+    assert {r.n_links for r in similar_groups(make_docs(rows)).collect()} == {499}
+
+
 def test_repeated_and_null_ids(make_docs):
     text = "one two three four five six seven"
     rows = similar_groups(make_docs([(3, text), (3, text), (None, text), (2, text), (4, None)])).orderBy("doc_id").collect()
