@@ -2,8 +2,8 @@
 
 Patterns with their checks (digit counts, the Luhn sum, parts up to 255) find what is written in a standard form. A
 skip-chain conditional random field then judges the number groups and ``@`` words that no pattern accepts, such as a
-phone number without its country code: each is a node, linked to the one before it and to the last similar one of the
-document, however far away. Loopy belief propagation passes evidence along both kinds of links, so that mentions of
+phone number without its country code: each is a node, linked to the one before it and to a similar one of the
+document, however far away: one that a pattern accepts, if there is any, so that repeats don't outvote it. Loopy belief propagation passes evidence along both kinds of links, so that mentions of
 one number get one label. What the patterns found is fixed evidence there and always stays.
 
 The field is learned from the corpus itself: how often each shape of number, each pair of neighbours and each pair of
@@ -78,7 +78,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 class _Mentions:
     """The nodes and links of the field over many texts: ``doc``, ``start``, ``end``, ``label`` (``_OTHER`` if no
-    pattern accepts it), ``shape``, and for each node the one ``before`` it and the last ``similar`` one, or -1."""
+    pattern accepts it), ``shape``, and for each node the one ``before`` it and a ``similar`` one, or -1. The one before
+    is left out if it is similar, as it says nothing new then."""
 
     def __init__(self, texts: pa.ChunkedArray):
         data, offsets = flat(texts)
@@ -96,12 +97,19 @@ class _Mentions:
                     k += 1
                 if k == len(taken) or taken[k][0] >= end:
                     own.append((start, end, _OTHER))
-            last: dict[str, int] = {}
-            for i, (start, end, label) in enumerate(sorted(own)):
-                shape, key = self._shape(text[start:end])
-                before.append(len(nodes) - 1 if i else -1)
-                similar.append(last.get(key, -1) if key else -1)
-                last[key] = len(nodes)
+            own.sort()
+            shapes = [self._shape(text[start:end]) for start, end, _ in own]
+            accepted: dict[str, int] = {}
+            for i in reversed(range(len(own))):
+                if own[i][2] < _OTHER:
+                    accepted[shapes[i][1]] = len(nodes) + i
+            last: dict[tuple[str, bool], int] = {}
+            for i, ((start, end, label), (shape, key)) in enumerate(zip(own, shapes)):
+                before.append(len(nodes) - 1 if i and not (key and key == shapes[i - 1][1]) else -1)
+                known = label < _OTHER
+                other = last.get((key, known), -1)
+                similar.append(-1 if not key else other if known else accepted.get(key, other))
+                last[key, known] = len(nodes)
                 nodes.append((doc, start, end, label, shape))
         self.doc, self.start, self.end, self.label, self.shape = np.array(nodes, np.int64).reshape(-1, 5).T
         self.before, self.similar = np.array(before, np.int64), np.array(similar, np.int64)
@@ -121,7 +129,8 @@ def learn_field(docs: DataFrame, text_col: str = "text") -> dict[str, np.ndarray
     """Log potentials of the field: by shape, for neighbours and for similar mentions.
 
     Patterns miss mentions, so a shape that they never accept still keeps a small chance of each kind. Similar mentions
-    are taken to agree a thousand times as often as not before any are seen.
+    are taken to agree a thousand times as often as not before any are seen; this assumption grows with the counts, so
+    that a large corpus doesn't shift the balance between the labels.
     """
 
     @giving_back
@@ -141,6 +150,7 @@ def learn_field(docs: DataFrame, text_col: str = "text") -> dict[str, np.ndarray
     rows = docs.select(text_col).mapInArrow(count, "what string, a int, b int, n long").groupBy("what", "a", "b").agg(F.sum("n").alias("n")).collect()
     tables = {"shape": np.full((8 + 21 * 16, _OTHER + 1), 0.1), "before": np.ones((_OTHER + 1,) * 2), "similar": 1 + 999 * np.eye(_OTHER + 1)}
     tables["shape"][:, _OTHER] = 1  # a shape never seen is no personal data
+    tables["similar"] *= 1 + sum(r["n"] for r in rows if r["what"] == "similar") / 1000
     for r in rows:
         tables[r["what"]][r["a"], r["b"]] += r["n"]
     field = {"shape": np.log(0.9 * tables["shape"] / tables["shape"].sum(axis=1, keepdims=True) + 0.02)}

@@ -50,6 +50,21 @@ def test_a_similar_mention_far_away_gets_the_same_label(make_docs):
     assert all(not r.spans and r.masked == r.text for i, r in rows.items() if i >= 2000)
 
 
+def test_repeats_are_found_however_many_and_in_any_corpus(make_docs):
+    texts = {i: f"call +1 (988) 555-{i:04d} now" for i in range(1000, 1200)}
+    texts |= {i: f"order {i}{i}7 and 12{i} 88{i}" for i in range(2000, 2200)}
+    texts |= {i: f"ring (977) 444-{i:04d} now" for i in range(3000, 4000)}
+    texts[1] = "call +1 (988) 555-2485" + " or (988) 555-2485 again" * 10
+    texts[2] = "(988) 555-2486 or " * 10 + "+1 (988) 555-2486"
+    for pairs in (0, 20_000):
+        more = {5000: "+1 (955) 333-1234 or " * pairs} if pairs else {}
+        field = learn_field(make_docs(texts | more))
+        rows = {r.doc_id: r for r in find_personal_data(make_docs(texts), field).collect()}
+        assert rows[1].masked == "call <phone>" + " or <phone> again" * 10
+        assert rows[2].masked == "<phone> or " * 10 + "<phone>"
+        assert all(not r.spans for i, r in rows.items() if i >= 2000)
+
+
 def test_null_and_empty_texts(make_docs):
     docs = make_docs({1: None, 2: "", 3: "é"})
     rows = find_personal_data(docs, learn_field(docs)).orderBy("doc_id").collect()
