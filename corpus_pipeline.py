@@ -20,8 +20,14 @@ from spendmeter.llm.similar_documents import similar_groups
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no recognisable language and label those without a label."""
-    predicted = predict_language(docs, language_samples(docs.where(~held_out()))).where("lang_pred <> 'und'")
+    """Drop documents in no recognisable language and label those without a label.
+
+    Without labels to learn from, only texts that are null or have no letter go.
+    """
+    samples = language_samples(docs.where(~held_out()))
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = predict_language(docs, samples).where("lang_pred <> 'und'")
     return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -34,6 +34,11 @@ def test_each_stage_takes_effect(spark, texts):
     assert left[72] == "schreib an <email> bitte"
 
 
+def test_a_table_without_labels_keeps_its_texts(spark, texts):
+    kept = corpus_pipeline.keep_known_languages(spark, texts.withColumn("lang", F.lit(None).cast("string")), "")
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in texts.collect()} - {70, 71}
+
+
 def test_runs_over_the_documents_table(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
