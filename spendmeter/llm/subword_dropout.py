@@ -1,8 +1,9 @@
 """Encode texts as SentencePiece BPE ids with merge dropout, and decode them again without loss.
 
 A word starts as its characters. An agenda holds the neighbours that make up a piece of the vocabulary, best score
-first; each is merged unless a hash keyed by the seed, the word and the place says to skip it. So one seed always gives
-the same ids, another seed gives others, and a model trained on several learns from varied splits of the same words.
+first; each is merged unless a draw says to skip it. Draws are hashes keyed by the seed, the document's id and the
+word's place in the text, so a word is split in varied ways over a corpus, while one seed always gives the same ids.
+Splits are kept by word and skipped merges, since most occurrences skip none or one.
 With a dropout of 0 the ids are those of the SentencePiece library.
 """
 
@@ -10,8 +11,7 @@ from __future__ import annotations
 
 import heapq
 import os
-import zlib
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.llm.flat_text import flat, in_parts, to_strings
+from spendmeter.llm.flat_text import flat, in_parts, mix, to_strings
 
 _CACHED_WORDS = 1_000_000
+_LONG_WORD = 48
 _NORMAL, _BYTE = 1, 6
 
 
@@ -33,7 +34,7 @@ class PieceCodec:
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         model = sentencepiece_model_pb2.ModelProto.FromString(SentencePieceProcessor(model_file=model_file).serialized_model_proto())
-        self.limit = dropout * 2**32
+        self.dropout = dropout
         self.ids = {p.piece.replace("▁", " "): i for i, p in enumerate(model.pieces) if p.type == _NORMAL}
         self.cost = {p.piece.replace("▁", " "): -p.score for p in model.pieces if p.type == _NORMAL}
         self.byte_ids = {int(p.piece[3:5], 16): i for i, p in enumerate(model.pieces) if p.type == _BYTE}
@@ -42,13 +43,14 @@ class PieceCodec:
         self.lengths = np.array([len(s) for s in spelled])
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
-        self.known: dict[tuple[int, str], np.ndarray] = {}
+        self.known: dict[tuple[str, tuple[int, ...]], tuple[bytes, int]] = {}
 
-    def split(self, word: str, seed: int) -> list[int]:
-        """The ids of one word with the spaces before it."""
+    def split(self, word: str, skipped: Container[int]) -> tuple[bytes, int]:
+        """The 32-bit ids of one word with the spaces before it, and how many merges came up; those whose number is in
+        ``skipped`` are not made."""
         parts: list[str | None] = list(word)
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        cost, key = self.cost, zlib.crc32(word.encode(), seed) if self.limit else 0
+        cost, nth = self.cost, -1
         agenda = [(cost[p], i, p) for i, p in enumerate(map("".join, zip(word, word[1:]))) if p in cost]
         heapq.heapify(agenda)
         while agenda:
@@ -56,7 +58,8 @@ class PieceCodec:
             right = after[left]
             if parts[left] is None or right == len(parts) or len(parts[left]) + len(parts[right]) != len(piece) or parts[left] + parts[right] != piece:
                 continue  # one of the two has been merged since
-            if self.limit and zlib.crc32(b"%d %d" % (left, self.ids[piece]), key) < self.limit:
+            nth += 1
+            if nth in skipped:
                 continue
             parts[left], parts[right] = piece, None
             following = after[left] = after[right]
@@ -70,10 +73,52 @@ class PieceCodec:
         for part in parts:
             if part is not None:
                 out += [self.ids[part]] if part in self.ids else [self.byte_ids[b] for b in part.encode()]
-        return out
-
-    def encode(self, texts: pa.ChunkedArray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the n + 1 offsets of the texts in them."""
+        return np.array(out, np.int32).tobytes(), nth + 1
+
+    def _known(self, word: str, skipped: tuple[int, ...]) -> tuple[bytes, int]:
+        found = self.known.get((word, skipped))
+        if found is None:
+            found = self.known[word, skipped] = self.split(word, skipped)
+        return found
+
+    def _steps(self, keys: np.ndarray, nth: np.ndarray | int) -> np.ndarray:
+        """How many merges on the ``nth`` next skipped one lies, if each is skipped with the chance of the dropout."""
+        if self.dropout >= 1:
+            return np.ones(np.broadcast(keys, nth).shape, np.int64)
+        drawn = mix(keys + np.asarray(nth, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        chance = ((drawn >> np.uint64(11)).astype(np.float64) + 0.5) / 2.0**53
+        return 1 + np.minimum(np.log(chance) / np.log1p(-self.dropout), 2.0**40).astype(np.int64)
+
+    def _varied(self, words: list[str], which: np.ndarray, keys: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """The different splits of ``words``, and which of them each occurrence gets."""
+        states = [(w, ()) for w in words]
+        splits = [self._known(*s) for s in states]
+        if not self.dropout:
+            return [ids for ids, _ in splits], which
+        which, at = which.astype(np.int64), np.full(len(which), -1)
+        long = np.array([len(w) > _LONG_WORD for w in words], bool)[which]
+        for i in np.flatnonzero(long).tolist():  # hardly two of these are split alike
+            word = words[which[i]]
+            which[i] = len(splits)
+            splits.append(self.split(word, set((np.cumsum(self._steps(keys[i], np.arange(3 * len(word)))) - 1).tolist())))
+            states.append((word, ()))
+        active, nth = np.flatnonzero(~long), 0
+        while True:
+            at[active] += self._steps(keys[active], nth)
+            merges = np.array([n for _, n in splits], np.int64)
+            active = active[at[active] < merges[which[active]]]
+            if not len(active):
+                return [ids for ids, _ in splits], which
+            new, inverse = np.unique(which[active] << 16 | at[active], return_inverse=True)
+            which[active] = len(splits) + inverse
+            for state, skip in zip((new >> 16).tolist(), (new & 0xFFFF).tolist()):
+                word, skipped = states[state]
+                states.append((word, (*skipped, skip)))
+                splits.append(self._known(*states[-1]))
+            nth += 1
+
+    def encode(self, texts: pa.ChunkedArray, keys: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the n + 1 offsets of the texts in them; ``keys`` are hashes of their ids."""
         data, offsets = flat(texts)
         filled = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][filled], 32)  # a text starts like any other word, with a space
@@ -85,12 +130,13 @@ class PieceCodec:
         words = to_strings(data, np.append(starts, len(data))).dictionary_encode()
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
-        distinct = [(seed, w) for w in words.dictionary.to_pylist()]
-        self.known.update((w, np.array(self.split(w[1], seed), np.int32)) for w in distinct if w not in self.known)
-        parts = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        ids, ends = _gather(np.concatenate(parts) if parts else np.empty(0, np.int32), np.cumsum(sizes) - sizes, sizes, np.asarray(words.indices))
-        return ids, ends[np.searchsorted(starts, offsets)]
+        first = np.searchsorted(starts, offsets)
+        place = np.arange(len(starts)) - np.repeat(first[:-1], np.diff(first))
+        own = mix(keys.astype(np.uint64) + mix(np.array([seed % 2**64], np.uint64)))
+        parts, which = self._varied(words.dictionary.to_pylist(), np.asarray(words.indices), mix(np.repeat(own, np.diff(first)) + place.astype(np.uint64)))
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        ids, ends = _gather(np.frombuffer(b"".join(parts), np.int32), np.cumsum(sizes) - sizes, sizes, which)
+        return ids, ends[first]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts whose ids lie between ``offsets``."""
@@ -112,7 +158,8 @@ def _codec(model_file: str, dropout: float) -> PieceCodec:
     return PieceCodec(model_file, dropout)
 
 
-def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, text_col: str = "text",
+                  id_col: str = "doc_id") -> DataFrame:
     """Add ``piece_ids`` to ``docs``, replacing a column of that name. Null and empty texts get no ids.
 
     Unlike with the library, a text's own ``▁`` does not turn into a space: it is spelled in bytes, as are characters
@@ -122,11 +169,11 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col)):
-            ids, offsets = _codec(model_file, dropout).encode(part[text_col], seed)
+            ids, offsets = _codec(model_file, dropout).encode(part[text_col], np.asarray(part["piece_ids"]), seed)
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_pydict({n: part[n] for n in names} | {"piece_ids": column})
 
-    return docs.select(*names).mapInArrow(encode, T.StructType([docs.schema[n] for n in names]).add("piece_ids", T.ArrayType(T.IntegerType())))
+    return docs.select(*names, F.xxhash64(id_col).alias("piece_ids")).mapInArrow(encode, T.StructType([docs.schema[n] for n in names]).add("piece_ids", T.ArrayType(T.IntegerType())))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:

@@ -30,6 +30,17 @@ def test_every_seed_decodes_to_the_text(make_docs):
     assert len(seen) == 3
 
 
+def test_a_word_is_split_in_varied_ways(make_docs):
+    word = "internationalisation"
+    rows = encode_pieces(make_docs({i: word for i in range(2000)} | {5000: f"{word} " * 2000}), FILE).collect()
+    assert len({tuple(r.piece_ids) for r in rows if r.doc_id < 5000}) > 20
+    ids = {r.doc_id: r.piece_ids for r in rows}[5000]
+    assert len(set(zip(ids, ids[1:], ids[2:]))) > 50
+    whole = encode_pieces(make_docs({1: "the"}), FILE, dropout=0).first().piece_ids
+    the = [r.piece_ids == whole for r in encode_pieces(make_docs({i: "the" for i in range(4000)}), FILE).collect()]
+    assert 0.6 < sum(the) / len(the) < 0.95
+
+
 def test_dropping_every_merge_leaves_characters(make_docs):
     assert len(encode_pieces(make_docs({1: "abc"}), FILE, dropout=1.0).first().piece_ids) == 4
 
