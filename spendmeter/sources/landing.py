@@ -3,7 +3,8 @@
 1. List the landing files (``binaryFile`` without reading content) and check each file's Parquet footer against
    the declared usage schema in a Spark task (``mapInPandas``), so thousands of files are checked in parallel and
    nothing but file names reaches the Spark driver. A file that lacks a declared column, or stores one with another
-   type, is rejected whole and reported; it is never read with NULLs in its place.
+   type, is rejected whole and reported; it is never read with NULLs in its place. Files in a store that only Spark
+   can open are checked through Spark's own reader.
 2. Read the accepted files with the declared schema, keep one row per ``record_id`` (copies of a record are
    identical; the two-phase deduplication collapses copies map-side, however many there are) and write the table
    partitioned by ``usage_date``. Before writing, the rows are rebalanced on ``usage_date``: adaptive execution
@@ -16,12 +17,41 @@ table with no row lost or doubled.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmeter.sources.file_schemas import check_files
 from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.storage import join_path, write_table
+from spendmeter.sources.tables import SchemaMismatch, check_schema
+
+
+def _recheck_unreadable(spark: SparkSession, checks: DataFrame) -> DataFrame:
+    """Check files whose footer could not be opened again with Spark's reader, which knows more kinds of storage."""
+
+    def problem_of(path: str) -> str | None:
+        in_folders = {part.split("=")[0] for part in path.split("/") if "=" in part}
+        required = tuple(f.name for f in USAGE_RECORDS.fields if f.name not in in_folders)
+        try:
+            check_schema(spark.read.parquet(path), USAGE_RECORDS, required, "usage")
+        except SchemaMismatch as exc:
+            return str(exc)
+        except (PySparkException, Py4JJavaError) as exc:
+            return f"unreadable: {type(exc).__name__}"
+        return None
+
+    unreadable = F.coalesce(F.col("problem").startswith("unreadable"), F.lit(False))
+    paths = [r["path"] for r in checks.where(unreadable).select("path").collect()]
+    if not paths:
+        return checks
+    with ThreadPoolExecutor(16) as pool:
+        again = spark.createDataFrame(list(zip(paths, pool.map(problem_of, paths))), "path string, again string")
+    problem = F.when(unreadable, F.col("again")).otherwise(F.col("problem"))
+    return checks.join(again, "path", "left").select("path", "length", problem.alias("problem"))
 
 
 def land_usage_files(spark: SparkSession, landing_path: str, output_dir: str) -> DataFrame:
@@ -29,7 +59,7 @@ def land_usage_files(spark: SparkSession, landing_path: str, output_dir: str) ->
     ``<output_dir>/rejected_files``. Returns the landed table."""
     checks_path = join_path(output_dir, "file_checks")
     write_table(check_files(spark, landing_path, USAGE_RECORDS), checks_path)
-    checks = spark.read.parquet(checks_path)
+    checks = _recheck_unreadable(spark, spark.read.parquet(checks_path))
     write_table(checks.where(F.col("problem").isNotNull()), join_path(output_dir, "rejected_files"))
     accepted = [r["path"] for r in checks.where(F.col("problem").isNull()).select("path").collect()]
     usage_path = join_path(output_dir, "usage")
