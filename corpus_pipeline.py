@@ -32,7 +32,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
+    """Of each group of near-duplicates, keep the document with the smallest id; of rows with one id, the least."""
+    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    if not repeated.isEmpty():
+        rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+        least = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row"))
+        least = least.select(*[F.col(c) if c == "doc_id" else F.col("row")[c].alias(c) for c in docs.columns])
+        docs = docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(least).checkpoint()
     others = similar_groups(docs).where("doc_id <> group_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 

@@ -39,6 +39,12 @@ def test_a_table_without_labels_keeps_its_texts(spark, texts):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in texts.collect()} - {70, 71}
 
 
+def test_rows_with_one_id_are_kept_once(spark, texts):
+    kept = corpus_pipeline.keep_one_of_similar(spark, texts.union(texts.where("doc_id < 5")), "")
+    assert kept.schema.simpleString() == texts.schema.simpleString()
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({r.doc_id for r in texts.collect()} - {50, 51})
+
+
 def test_runs_over_the_documents_table(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
