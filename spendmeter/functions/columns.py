@@ -56,14 +56,23 @@ def money_round(value: str | Column, scale: int, precision: int = 38) -> Column:
     return F.round(_col(value), scale).cast(f"decimal({precision},{scale})")
 
 
-def ratio_pct(numerator: str | Column, denominator: str | Column, scale: int = 2) -> Column:
-    """``round(100 x numerator / denominator, scale)`` as a double; NULL when the denominator is 0 or NULL.
+def ratio_pct(numerator: str | Column, denominator: str | Column) -> Column:
+    """``100 x numerator / denominator`` as a double with 2 places, rounded half away from zero; NULL when the denominator is
+    0 or NULL.
 
-    The numerator is multiplied by 100 while still a decimal, then the division runs in double precision.
+    Both sides are decimals (a double counts as the decimal it is written as). The remainder of their division is exact and
+    tells whether to round up, so a ratio that lies exactly on a half is never moved off it first. Beyond 10^16 the
+    ratio is rounded as a double.
     """
-    num = (F.lit(100).cast("decimal(3,0)") * _col(numerator)).cast("double")
-    den = _col(denominator).cast("double")
-    return F.round(F.try_divide(num, F.when(den != 0, den)), scale)
+    n, d = _col(numerator), _col(denominator)
+    times = F.abs(n).try_cast("decimal(32,16)") * F.lit(10_000).cast("decimal(5,0)")
+    by = F.abs(d).try_cast("decimal(37,16)")
+    by = F.when(by != 0, by)
+    rest = (times % by).cast("decimal(37,16)")
+    whole = F.round((times.cast("double") - rest.cast("double")) / by.cast("double"))
+    exact = F.signum(n.cast("double")) * F.signum(d.cast("double")) * (whole + (rest >= by - rest).cast("int")) / F.lit(100.0)
+    rough = F.round(F.try_divide(F.lit(100.0) * n.cast("double"), d.cast("double")), 2)
+    return F.coalesce(exact, rough) + F.lit(0.0)  # no negative zero
 
 
 def one_minus(fraction: str | Column) -> Column:

@@ -8,7 +8,7 @@ contract over these already-aggregated day rows, so a window partition holds one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -303,18 +303,30 @@ def monthly_kpi_snapshots(priced: DataFrame, contracts: DataFrame, as_of=None) -
     )
 
 
+def _trend(n: Column, x: Column, y: Column, xy: Column, xx: Column) -> tuple[Column, Column]:
+    """Slope and intercept of the least-squares line through ``n`` points, from their sums; flat through one point."""
+    spread = n * xx - x * x
+    slope = F.when(spread != 0, (n * xy - x * y) / spread).otherwise(F.lit(0.0))
+    return slope, (y - slope * x) / n
+
+
+def _on_trend(slope: Column, intercept: Column, day_index: Column) -> Column:
+    """The line's value on a day; a forecast is never negative."""
+    return F.greatest(intercept + slope * day_index.cast("double"), F.lit(0.0))
+
+
 def spend_forecast(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
     """Forecast each started contract's daily spend from the day after ``as_of`` to its end.
 
     The trend is an ordinary least-squares line of daily spend (idle days as 0) against the day index over the
     elapsed calendar, fitted from five sums per contract (two-phase aggregation, no data brought together). Each
-    remaining day gets the line's value, floored at 0; ``projected_cumulative`` adds them to the spend so far and
+    remaining day gets the line's value, floored at 0; ``projected_cumulative_usd`` adds them to the spend so far and
     ``projected_over_budget`` marks the days it exceeds the commitment.
     """
     days = filled_days(priced, contracts, as_of)
     x = F.col("day_index").cast("double")
     y = F.col("daily_spend").cast("double")
-    fit = days.groupBy("contract_id").agg(
+    sums = days.groupBy("contract_id").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
@@ -322,9 +334,8 @@ def spend_forecast(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataF
         F.sum(x * x).alias("sxx"),
         F.sum("daily_spend").alias("spent"),
     )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
+    slope, intercept = _trend(*map(F.col, ("n", "sx", "sy", "sxy", "sxx")))
+    fit = sums.select("contract_id", "spent", slope.alias("slope"), intercept.alias("intercept"))
     e = elapsed_window(contracts, as_of).where(F.col("last_day") < F.col("contract_end"))
     ahead = e.select(
         "contract_id",
@@ -338,16 +349,72 @@ def spend_forecast(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataF
     )
     joined = ahead.join(fit, "contract_id", "inner")
     day_index = F.datediff("usage_date", "contract_start")
-    forecast = F.greatest(F.col("intercept") + F.col("slope") * day_index.cast("double"), F.lit(0.0))
     w = Window.partitionBy("contract_id").orderBy("usage_date").rowsBetween(Window.unboundedPreceding, 0)
-    projected = joined.withColumn("forecast_daily_spend", forecast).withColumn(
-        "projected_cumulative", F.col("spent").cast("double") + F.sum("forecast_daily_spend").over(w)
-    )
+    projected = joined.withColumn(
+        "forecast_spend_usd", _on_trend(F.col("slope"), F.col("intercept"), day_index)
+    ).withColumn("projected_cumulative_usd", F.col("spent").cast("double") + F.sum("forecast_spend_usd").over(w))
     return projected.select(
         "contract_id",
         "usage_date",
         day_index.cast("int").alias("day_index"),
-        "forecast_daily_spend",
-        "projected_cumulative",
-        (F.col("projected_cumulative") > F.col("contract_amount_usd")).alias("projected_over_budget"),
+        "forecast_spend_usd",
+        "projected_cumulative_usd",
+        (F.col("projected_cumulative_usd") > F.col("contract_amount_usd")).alias("projected_over_budget"),
+    )
+
+
+def contract_forecast_top_up(priced: DataFrame, contracts: DataFrame, as_of=None) -> DataFrame:
+    """Per started contract, when its commitment runs out and what must be added for it to last to the end.
+
+    Spend so far and the trend forecast make one curve from the first to the last day. ``top_up_usd`` is how far it ever
+    rises above the commitment, which can be before the end if credits follow.
+    """
+    past = burn_pace(priced, contracts, as_of).select("contract_id", "usage_date", F.col("cumulative_spend").cast("double").alias("usd"))
+    ahead = spend_forecast(priced, contracts, as_of).select("contract_id", "usage_date", F.col("projected_cumulative_usd").alias("usd"))
+    terms = valid_contracts(contracts).select("contract_id", "contract_amount_usd")
+    amount = F.col("contract_amount_usd")
+    found = past.unionByName(ahead).join(terms, "contract_id").groupBy("contract_id", "contract_amount_usd").agg(
+        F.min(F.when(F.col("usd") > amount, F.col("usage_date"))).alias("exhaustion_date"),
+        F.max_by("usd", "usage_date").alias("projected_total_usd"),
+        F.max("usd").alias("highest"),
+    )
+    top_up = F.greatest(F.round(F.col("highest") - amount, 2), F.lit(0.0))
+    return found.select("contract_id", "exhaustion_date", "projected_total_usd", top_up.alias("top_up_usd"))
+
+
+def forecast_backtest(priced: DataFrame, contracts: DataFrame, as_of=None, horizon: int = 30) -> DataFrame:
+    """The forecasts that each past month end would have given for the next ``horizon`` days, and what was then spent.
+
+    ``trend_usd`` is what ``spend_forecast`` and ``run_rate_usd`` what ``exhaustion_forecast_run_rate`` make of the days
+    up to the cutoff. All sums that they need run along each contract's calendar once, so every cutoff is a row of one
+    window and no forecast is run again.
+    """
+    if horizon < 1:
+        raise ValueError("the horizon must be at least one day")
+    x, y = F.col("day_index").cast("double"), F.col("daily_spend").cast("double")
+    order = Window.partitionBy("contract_id").orderBy("usage_date")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    sums = filled_days(priced, contracts, as_of).select(
+        "contract_id",
+        "usage_date",
+        "day_index",
+        F.sum("daily_spend").over(order.rowsBetween(1, horizon)).cast(CONTRACT_COST_TYPE).alias("actual_usd"),
+        F.lead("usage_date", horizon).over(order).alias("last_forecast_day"),
+        *[F.sum(v).over(so_far).alias(name) for name, v in (("n", F.lit(1.0)), ("sx", x), ("sy", y), ("sxy", x * y), ("sxx", x * x))],
+        F.sum("daily_spend").over(so_far).alias("spent"),
+    )
+    cutoffs = sums.where((F.col("usage_date") == F.last_day("usage_date")) & F.col("last_forecast_day").isNotNull())
+    slope, intercept = _trend(*map(F.col, ("n", "sx", "sy", "sxy", "sxx")))
+    fitted = cutoffs.withColumn("slope", slope).withColumn("intercept", intercept)
+    trend = F.aggregate(
+        F.sequence(F.lit(1), F.lit(horizon)),
+        F.lit(0.0),
+        lambda total, i: total + _on_trend(F.col("slope"), F.col("intercept"), F.col("day_index") + i),
+    )
+    return fitted.select(
+        "contract_id",
+        F.col("usage_date").alias("cutoff_date"),
+        "actual_usd",
+        trend.alias("trend_usd"),
+        (F.lit(float(horizon)) * (F.col("spent").cast("double") / F.col("n"))).alias("run_rate_usd"),
     )

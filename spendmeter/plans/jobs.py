@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmeter.operators import audits, contracts as contract_ops, pricing
+from spendmeter.operators import audits, contracts as contract_ops, price_history, pricing
 from spendmeter.plans import curve, reports
 from spendmeter.sources import landing
 from spendmeter.sources.storage import join_path, job_dir, write_table
@@ -138,3 +138,17 @@ def usage_landing_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     """Land raw usage files into a clean usage table (see ``spendmeter.sources.landing``)."""
     out = _out(spark, "usage_landing_ingest", tables_dir, output_dir)
     return landing.land_usage_files(spark, table_path(tables_dir, "usage_records"), out)
+
+
+def price_history_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a price list with at most one price per SKU and day as the ``price_history`` table, and the price rows that
+    are not needed for it as ``unused_prices``; returns the new price list."""
+    out = _out(spark, "price_history_repair", tables_dir, output_dir)
+    prices = read_table(spark, table_path(tables_dir, "list_prices"), "list_prices")
+    deciding_path = join_path(out, "deciding_versions")
+    write_table(price_history.deciding_versions(prices), deciding_path)
+    deciding = spark.read.parquet(deciding_path)
+    write_table(price_history.unused_prices(prices, deciding), join_path(out, "unused_prices"))
+    history_path = join_path(out, "price_history")
+    write_table(price_history.price_history(deciding), history_path)
+    return spark.read.parquet(history_path)

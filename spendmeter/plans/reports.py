@@ -10,11 +10,11 @@ Sums stay exact decimals and are rounded (half away from zero) only after summin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendmeter.functions.columns import money_round, month_start, one_minus, ratio_pct, utc_hour
-from spendmeter.functions.money import exact_diff, exact_mean
+from spendmeter.functions.columns import CONTRACT_COST_TYPE, money_round, month_start, one_minus, ratio_pct, utc_hour
+from spendmeter.functions.money import NARROW_COST, exact_diff, exact_mean
 from spendmeter.operators.contracts import valid_contracts
 from spendmeter.operators.pricing import attach_discounts, with_contract_cost
 
@@ -337,14 +337,13 @@ def effective_discount_rate(priced: DataFrame) -> DataFrame:
         F.sum("contract_cost_usd").alias("contract_cost_usd"),
         exact_mean("discount_pct").alias("mean_discount"),
     )
-    lst = F.col("list_cost_usd").cast("double")
-    ratio = F.try_divide(F.col("contract_cost_usd").cast("double"), F.when(lst != 0, lst))
+    obtained = exact_diff(F.col("list_cost_usd"), F.col("contract_cost_usd"))
     return g.select(
         "contract_id",
         "product_group",
         "list_cost_usd",
         "contract_cost_usd",
-        F.round(F.lit(100.0) * (F.lit(1.0) - ratio), 2).alias("effective_discount_pct"),
+        ratio_pct(obtained, F.col("list_cost_usd")).alias("effective_discount_pct"),
         F.round(F.col("mean_discount") * F.lit(100), 2).cast("double").alias("row_avg_discount_pct"),
     )
 
@@ -438,12 +437,12 @@ def discount_basis_comparison(
     )
 
 
-def account_spend_rollup(priced: DataFrame) -> DataFrame:
-    """Spend per account and month with each usage record counted once, next to the sum of the contract reports.
+def records_counted_once(priced: DataFrame, period: Column) -> DataFrame:
+    """Per account, ``period`` and record: the one priced row it ``counted`` by, and what all of them ``reported``.
 
     ``priced`` comes from ``pricing.priced_usage_of_accounts``. A record that several rows price counts by the contract
     that started first, then the latest price version, the lowest price and the highest discount. Copies of a record are
-    identical, so each has one account and month, and one aggregation per record yields both figures.
+    identical, so each has one account and day, and one aggregation per record yields both figures.
     """
     order = F.struct(
         "contract_start",
@@ -453,10 +452,15 @@ def account_spend_rollup(priced: DataFrame) -> DataFrame:
         "list_price_usd",
         -F.col("discount_pct"),
     )
-    records = priced.groupBy("account_id", month_start("usage_date").alias("month"), "record_id").agg(
+    return priced.groupBy("account_id", period, "record_id").agg(
         F.min_by(F.struct("dbus", "list_cost_usd", "contract_cost_usd"), order).alias("counted"),
         F.sum("contract_cost_usd").alias("reported"),
     )
+
+
+def account_spend_rollup(priced: DataFrame) -> DataFrame:
+    """Spend per account and month with each usage record counted once, next to the sum of the contract reports."""
+    records = records_counted_once(priced, month_start("usage_date").alias("month"))
     sums = records.groupBy("account_id", "month").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("counted.dbus").alias("dbus"),
@@ -467,6 +471,46 @@ def account_spend_rollup(priced: DataFrame) -> DataFrame:
     return sums.withColumn("difference_usd", exact_diff(F.col("reported_usd"), F.col("contract_cost_usd")))
 
 
+def spend_change_drivers(priced: DataFrame) -> DataFrame:
+    """Each contract's change in spend from month to month, split by cause.
+
+    For a SKU used in the month before, what the change in quantity would have cost at that month's average price counts
+    as ``volume_usd`` and the rest of its change as ``price_usd``; the change of any other SKU is ``new_usd``. A SKU no
+    longer used is thus less volume. Months without usage between the first and the last are included.
+
+    Every SKU's month is counted twice, as itself and as the month before the next, so one aggregation brings both
+    months together without joining the usage to itself.
+    """
+    rows = priced.where(F.col("contract_cost_usd").isNotNull())
+    monthly = rows.groupBy("contract_id", "sku_name", month_start("usage_date").alias("month")).agg(
+        F.sum("dbus").alias("q"), F.sum("contract_cost_usd").alias("c")
+    )
+    both = monthly.withColumn("later", F.explode(F.array(F.lit(False), F.lit(True))))
+    month = F.when(F.col("later"), F.add_months("month", 1)).otherwise(F.col("month"))
+    sums = [F.coalesce(F.sum(F.when(F.col("later") == before, F.col(v))), F.lit(0)).cast(t).alias(v + "0" * before)
+            for v, t in (("q", "decimal(28,6)"), ("c", NARROW_COST)) for before in (False, True)]
+    skus = both.groupBy("contract_id", "sku_name", month.alias("month")).agg(*sums)
+    at_old_price = F.when(F.col("q") == F.col("q0"), F.col("c0")).otherwise(
+        F.try_divide(F.col("c0").cast("double") * F.col("q").cast("double"), F.col("q0").cast("double")).cast(NARROW_COST))
+    known = F.col("q0") > 0
+    parts = skus.select(
+        "contract_id",
+        "month",
+        exact_diff(F.col("c"), F.col("c0")).alias("change_usd"),
+        F.when(known, exact_diff(at_old_price, F.col("c0"))).alias("volume_usd"),
+        F.when(known, exact_diff(F.col("c"), at_old_price)).alias("price_usd"),
+        F.when(~known, exact_diff(F.col("c"), F.col("c0"))).alias("new_usd"),
+    )
+    columns = ("change_usd", "volume_usd", "price_usd", "new_usd")
+    totals = parts.groupBy("contract_id", "month").agg(*[F.sum(c).alias(c) for c in columns])
+    span = monthly.groupBy("contract_id").agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first < last")
+    offsets = F.sequence(F.lit(1), F.months_between("last", "first").cast("int"))
+    months = span.select("contract_id", F.explode(F.transform(offsets, lambda i: F.add_months("first", i))).alias("month"))
+    return months.join(totals, ["contract_id", "month"], "left").select(
+        "contract_id", "month", *[money_round(F.coalesce(c, F.lit(0).cast(CONTRACT_COST_TYPE)), 2).alias(c) for c in columns]
+    )
+
+
 def promo_price_spread(priced_both: DataFrame) -> DataFrame:
     """Per contract and SKU, cost at the published price against cost at the promotion-resolved price.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmeter.operators import audits, contracts as contract_ops, pricing
-from spendmeter.plans import approx, curve, reports
+from spendmeter.plans import approx, curve, drawdown, reports
 from spendmeter.sources.tables import BillingTables, load_billing_tables, read_table, table_path
 
 
@@ -221,6 +221,25 @@ def spend_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     return curve.spend_forecast(_priced(t), t.contracts, _date(as_of, t.usage))
 
 
+def contract_forecast_top_up(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """When each contract's commitment runs out by the trend, and the top-up that makes it last."""
+    t = _tables(spark, tables_dir)
+    return curve.contract_forecast_top_up(_priced(t), t.contracts, _date(as_of, t.usage))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, as_of=None, horizon: int = 30) -> DataFrame:
+    """Trend and run-rate forecasts of every past month end against what was then spent."""
+    t = _tables(spark, tables_dir)
+    return curve.forecast_backtest(_priced(t), t.contracts, _date(as_of, t.usage), horizon)
+
+
+def commitment_drawdown(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """What each contract has left when an account's spend is drawn from its contracts in turn."""
+    t = _tables(spark, tables_dir)
+    priced = pricing.priced_usage_of_accounts(t.usage, t.prices, t.contracts, t.discounts)
+    return drawdown.commitment_drawdown(priced, t.contracts, _date(as_of, t.usage))
+
+
 def daily_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contract and list spend and quantity per contract and usage day."""
     return reports.daily_spend(_priced(_tables(spark, tables_dir)))
@@ -285,6 +304,11 @@ def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.month_over_month_growth(_priced(_tables(spark, tables_dir)))
 
 
+def spend_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each contract's monthly change in spend, split into quantity, price and newly used SKUs."""
+    return reports.spend_change_drivers(_priced(_tables(spark, tables_dir)))
+
+
 def contract_year_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per 365-day contract year against the expected annual burn."""
     t = _tables(spark, tables_dir)

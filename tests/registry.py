@@ -11,6 +11,7 @@ WRITING = {
     "usage_ledger": jobs.usage_ledger,
     "dashboard_datasets": jobs.dashboard_datasets,
     "contract_validation": jobs.contract_validation,
+    "price_history_repair": jobs.price_history_repair,
     "usage_validation_quarantine": jobs.usage_validation_quarantine,
     "usage_landing_ingest": jobs.usage_landing_ingest,
     "usage_upsert_merge": incremental.usage_upsert_merge,

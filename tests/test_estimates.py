@@ -120,11 +120,11 @@ def test_forecast_recovers_a_linear_trend(spark, sf001):
     priced = pricing.priced_usage(usage, prices, contracts, spark.createDataFrame([], DISCOUNT_RATES))
     fc = curve.spend_forecast(priced, contracts, start + dt.timedelta(days=9)).orderBy("usage_date").collect()
     assert len(fc) == 365 + 1 - 10
-    assert fc[0].day_index == 10 and abs(fc[0].forecast_daily_spend - 11.0) < 1e-9
-    assert abs(fc[1].projected_cumulative - (55 + 11 + 12)) < 1e-6
+    assert fc[0].day_index == 10 and abs(fc[0].forecast_spend_usd - 11.0) < 1e-9
+    assert abs(fc[1].projected_cumulative_usd - (55 + 11 + 12)) < 1e-6
     first_over = next(r for r in fc if r.projected_over_budget)
-    assert first_over.projected_cumulative > 1000 and all(
-        r.projected_cumulative <= 1000 for r in fc if r.usage_date < first_over.usage_date
+    assert first_over.projected_cumulative_usd > 1000 and all(
+        r.projected_cumulative_usd <= 1000 for r in fc if r.usage_date < first_over.usage_date
     )
 
 
@@ -134,8 +134,8 @@ def test_registered_forecast_runs(spark, sf0001):
         "contract_id",
         "usage_date",
         "day_index",
-        "forecast_daily_spend",
-        "projected_cumulative",
+        "forecast_spend_usd",
+        "projected_cumulative_usd",
         "projected_over_budget",
     ]
-    assert df.where(F.col("forecast_daily_spend") < 0).count() == 0
+    assert df.where(F.col("forecast_spend_usd") < 0).count() == 0
