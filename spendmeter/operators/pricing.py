@@ -75,9 +75,8 @@ def deduplicate_records(usage: DataFrame) -> DataFrame:
 
 def within_contract_span(usage: DataFrame, valid: DataFrame) -> DataFrame:
     """Usage between the earliest start and the latest end of the ``valid`` contracts."""
-    first_day = valid.select(F.min("contract_start")).scalar()
-    last_day = valid.select(F.max("contract_end")).scalar()
-    return usage.where(F.col("usage_date").between(first_day, last_day))
+    span = valid.select(F.struct(F.min("contract_start").alias("first"), F.max("contract_end").alias("last"))).scalar()
+    return usage.where(F.col("usage_date").between(span["first"], span["last"]))
 
 
 def in_window_usage(

@@ -1,8 +1,8 @@
 """Incremental maintenance of the usage table, the deduplicated priced ledger and daily spend.
 
 Usage lands in daily batches (one ``ingestion_date`` each). These jobs remember, in a committed progress marker,
-the last batch they applied and on the next run process only later batches, yet always end where a full recompute
-would. Each step writes its output under a new name and commits the marker only afterwards, so a job stopped at
+the last batch they applied and on the next run process only later batches, and what a changed contract, price or
+discount touches, yet always end where a full recompute would. Each step writes its output under a new name and commits the marker only afterwards, so a job stopped at
 any point redoes at most its last step, and redoing a step overwrites what the interrupted attempt wrote.
 
 Several pending batches are applied in one step: replacing rows batch by batch in landing order is the same as
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmeter.operators import pricing
+from spendmeter.operators.contracts import valid_contracts
 from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.storage import join_path, job_dir, read_if_present, read_marker, write_marker, write_table
 from spendmeter.sources.tables import load_billing_tables, read_table, table_path
@@ -117,42 +118,99 @@ def first_copies(usage: DataFrame) -> DataFrame:
 
 
 class LedgerState:
-    """The refreshed ledger under ``ledger_dir``: committed refresh folders listed in a progress marker."""
+    """The refreshed ledger under ``ledger_dir``: numbered refreshes, committed by a progress marker.
+
+    Each refresh has its priced rows, the price, contract and discount terms it used, and the accounts and SKUs whose
+    terms had changed by then. Rows that earlier refreshes hold for those no longer count: the refresh has all usage of
+    these accounts and SKUs again.
+    """
 
     def __init__(self, spark: SparkSession, ledger_dir: str):
         self.spark = spark
-        self.rows_dir = join_path(ledger_dir, "rows")
-        self.progress = join_path(ledger_dir, "_progress")
+        self.rows_dir = join_path(ledger_dir, "priced")
+        self.terms_dir = join_path(ledger_dir, "terms")
+        self.changed_dir = join_path(ledger_dir, "changed")
+        self.progress = join_path(ledger_dir, "_refreshes")
         self.marker = read_marker(spark, self.progress)
 
     @property
     def through(self) -> dt.date | None:
         return _as_date(self.marker["through"]) if self.marker else None
 
-    @property
-    def refreshes(self) -> list[str]:
-        return list(self.marker["refreshes"]) if self.marker else []
-
     @property
     def next_sequence(self) -> int:
         return (self.marker["sequence"] + 1) if self.marker else 0
 
-    def committed(self, also: str | None = None) -> DataFrame | None:
-        """All committed ledger rows (with ``ingestion_date`` and ``refresh``), plus refresh ``also`` if given, or
-        None before the first refresh."""
-        refreshes = self.refreshes + ([also] if also else [])
-        if not refreshes:
+    def terms(self, name: str) -> DataFrame:
+        """One kind of terms as of the last refresh."""
+        return self.spark.read.parquet(join_path(self.terms_dir, f"refresh={self.next_sequence - 1}", name))
+
+    def committed(self, also: int = 0) -> DataFrame | None:
+        """All ledger rows that count (with ``ingestion_date``, ``account_id`` and ``refresh``) after the committed
+        refreshes and ``also`` so many written after them, or None without any.
+
+        Changed accounts and SKUs are few beside the ledger, so Spark broadcasts them and the ledger is not shuffled.
+        """
+        end = self.next_sequence + also
+        rows = read_if_present(self.spark, self.rows_dir) if end else None
+        if rows is None:
             return None
-        rows = read_if_present(self.spark, self.rows_dir)
-        return rows.where(F.col("refresh").cast("string").isin(refreshes))
+        rows = rows.where(F.col("refresh") < end)
+        changed = self.spark.read.parquet(self.changed_dir).where(F.col("refresh") < end)
+        for key in ("account_id", "sku_name"):
+            latest = changed.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("changed")).agg(F.max("refresh").alias("again"))
+            rows = rows.join(latest, (F.col(key) == F.col("changed")) & (F.col("refresh") < F.col("again")), "left_anti")
+        return rows
+
+    def replaced(self) -> DataFrame | None:
+        """Committed rows that the refresh after them, written but not committed yet, does away with."""
+        before = self.committed()
+        if before is None:
+            return None
+        changed = self.spark.read.parquet(join_path(self.changed_dir, f"refresh={self.next_sequence}"))
+        return _of_changed(before, changed)
 
-    def commit(self, refresh: str, through: dt.date) -> None:
+    def commit(self, through: dt.date) -> None:
         seq = self.next_sequence
-        state = {"through": through.isoformat(), "refreshes": sorted(set(self.refreshes) | {refresh})}
+        state = {"through": through.isoformat()}
         write_marker(self.spark, self.progress, state, seq)
         self.marker = dict(state, sequence=seq)
 
 
+def _pricing_terms(prices: DataFrame, contracts: DataFrame, discounts: DataFrame) -> dict[str, DataFrame]:
+    """What pricing uses of the small tables, each with the account or SKU that a row concerns."""
+    valid = valid_contracts(contracts).select("account_id", "contract_id", "contract_start", "contract_end")
+    rates = discounts.select("contract_id", "product_group", "discount_pct")
+    return {
+        "prices": pricing.price_versions(prices).withColumnRenamed("price_sku", "sku_name"),
+        "contracts": valid,
+        "discounts": rates.join(valid.select("contract_id", "account_id"), "contract_id"),
+    }
+
+
+def _changes(terms: dict[str, DataFrame], state: LedgerState) -> DataFrame:
+    """``account_id`` or ``sku_name`` of every term added, removed or altered since the last refresh."""
+    found = None
+    for name, now in terms.items():
+        before = state.terms(name).select(now.columns)
+        differing = now.exceptAll(before).unionByName(before.exceptAll(now))
+        keys = differing.select(
+            *[(F.col(k) if k in now.columns else F.lit(None).cast(t)).alias(k) for k, t in (("account_id", "bigint"), ("sku_name", "string"))]
+        )
+        found = keys if found is None else found.unionByName(keys)
+    return found.distinct()
+
+
+def _of_changed(rows: DataFrame, changed: DataFrame) -> DataFrame:
+    """The rows whose account or SKU has changed terms, each once."""
+    flagged = rows
+    for key in ("account_id", "sku_name"):
+        keys = changed.where(F.col(key).isNotNull()).select(F.col(key).alias(f"changed_{key}")).distinct()
+        flagged = flagged.join(keys, F.col(key) == F.col(f"changed_{key}"), "left")
+    hit = F.col("changed_account_id").isNotNull() | F.col("changed_sku_name").isNotNull()
+    return flagged.where(hit).select(rows.columns)
+
+
 def refresh_ledger(
     spark: SparkSession,
     usage: DataFrame,
@@ -160,36 +218,53 @@ def refresh_ledger(
     contracts: DataFrame,
     discounts: DataFrame,
     ledger_dir: str,
-    known_on: dt.date,
+    known_on: dt.date | None,
     unit: str = "DBU",
     before_commit=None,
 ) -> tuple[LedgerState, DataFrame | None]:
-    """Price only the usage ingested after the last refresh, up to ``known_on``, and add it to the ledger.
-
-    Records already priced are skipped (an anti-join on ``record_id`` and ``usage_date``, which copies share), so a
-    record whose copies land on different days is priced once. Ledger files are sorted by ``usage_date`` and the
-    anti-join filters the ledger to the days the new usage falls on, so Parquet skips the row groups of other days.
-    ``before_commit(state, refresh, added)`` runs after
-    the new rows are written and before the marker commits them, so work derived from them commits together with
-    them. Returns the state and the rows this refresh added.
+    """Bring the ledger up to usage ingested by ``known_on`` and to the current prices, contracts and discounts.
+
+    Only usage ingested after the last refresh is priced, and older usage of those accounts and SKUs whose terms have
+    changed since. Records already priced are skipped (an anti-join on ``record_id`` and ``usage_date``, which copies
+    share), so a record whose copies land on different days is priced once. Ledger files are sorted by ``usage_date`` and
+    the anti-join filters the ledger to the days the new usage falls on, so Parquet skips the row groups of other days.
+    ``before_commit(state, added)`` runs after the new rows are written and before the marker commits them, so work
+    derived from them commits together with them. Returns the state and the rows this refresh added, or None when
+    neither usage nor terms are new.
     """
     state = LedgerState(spark, ledger_dir)
     last = state.through
-    if last is not None and known_on <= last:
+    if known_on is None:
+        return state, None
+    terms = _pricing_terms(prices, contracts, discounts)
+    refresh = state.next_sequence
+    changed_path = join_path(state.changed_dir, f"refresh={refresh}")
+    nothing = spark.createDataFrame([], "account_id bigint, sku_name string")
+    write_table(nothing if last is None else _changes(terms, state), changed_path)
+    changed = spark.read.parquet(changed_path)
+    terms_changed = not changed.isEmpty()
+    if last is not None and known_on <= last and not terms_changed:
         return state, None
-    batch = _pending(usage.where(F.col("usage_unit") == F.lit(unit)), last, known_on)
-    fresh = first_copies(batch)
+
+    through = known_on if last is None else max(last, known_on)
+    billed = usage.where(F.col("usage_unit") == F.lit(unit))
+    fresh = first_copies(_pending(billed, last, through))
     done = state.committed()
     if done is not None:
         seen = on_days(done, touched_days(fresh)).select("record_id", "usage_date").distinct()
         fresh = fresh.join(seen, ["record_id", "usage_date"], "left_anti")
-    priced = pricing.priced_usage(fresh, prices, contracts, discounts, unit, keep=("ingestion_date",))
-    refresh = known_on.isoformat()
-    write_table(priced, join_path(state.rows_dir, f"refresh={refresh}"), sort_by=("usage_date",))
-    added = spark.read.parquet(state.rows_dir).where(F.col("refresh").cast("string") == refresh)
+    if terms_changed:
+        again = first_copies(_of_changed(_pending(billed, None, through), changed))
+        fresh = fresh.join(again.select("record_id"), "record_id", "left_anti").unionByName(again)
+    priced = pricing.priced_usage(fresh, prices, contracts, discounts, unit, keep=("ingestion_date", "account_id"))
+    rows_path = join_path(state.rows_dir, f"refresh={refresh}")
+    write_table(priced, rows_path, sort_by=("usage_date",))
+    for name, table in terms.items():
+        write_table(table, join_path(state.terms_dir, f"refresh={refresh}", name))
+    added = spark.read.parquet(rows_path)
     if before_commit is not None:
-        before_commit(state, refresh, added)
-    state.commit(refresh, known_on)
+        before_commit(state, added)
+    state.commit(through)
     return state, added
 
 
@@ -204,17 +279,15 @@ def ledger_as_known_on(state: LedgerState, known_on: dt.date) -> DataFrame:
 def incremental_ledger_refresh(
     spark: SparkSession, tables_dir: str, known_on=None, output_dir: str | None = None
 ) -> DataFrame:
-    """Refresh the deduplicated priced ledger with newly landed usage and return it as known on ``known_on``.
-
-    ``known_on`` defaults to the latest landing date in the data.
-    """
+    """Refresh the deduplicated priced ledger with newly landed usage and changed terms, and return it as known on
+    ``known_on``, which defaults to the latest landing date in the data. Without any usage the ledger is empty."""
     out = output_dir or job_dir(spark, "incremental_ledger_refresh", tables_dir)
     t = load_billing_tables(spark, tables_dir)
-    known_on = _as_date(known_on) or t.usage.agg(F.max("ingestion_date")).first()[0]
+    known_on = _as_date(known_on) or _latest_ingestion(t.usage)
     state, _ = refresh_ledger(spark, t.usage, t.prices, t.contracts, t.discounts, out, known_on)
     if state.committed() is None:
         return pricing.priced_usage(t.usage.limit(0), t.prices, t.contracts, t.discounts)
-    return ledger_as_known_on(state, known_on)
+    return ledger_as_known_on(state, known_on or state.through)
 
 
 # Daily spend --------------------------------------------------------------------------------------------------------
@@ -232,10 +305,9 @@ def daily_sums(rows: DataFrame) -> DataFrame:
 
 def current_daily(log: DataFrame) -> DataFrame:
     """The latest value of every (contract, day) in a change log of recomputed rows tagged with ``step``."""
-    latest = log.groupBy(*DAILY_KEYS).agg(
-        F.max_by(F.struct("daily_spend", "daily_list_cost", "dbus"), F.col("step")).alias("v")
-    )
-    return latest.select(*DAILY_KEYS, "v.daily_spend", "v.daily_list_cost", "v.dbus")
+    values = [c for c in log.columns if c not in (*DAILY_KEYS, "step")]
+    latest = log.groupBy(*DAILY_KEYS).agg(F.max_by(F.struct(*values), F.col("step")).alias("v"))
+    return latest.select(*DAILY_KEYS, "v.*")
 
 
 def merge_daily_spend(
@@ -245,18 +317,24 @@ def merge_daily_spend(
     contracts: DataFrame,
     discounts: DataFrame,
     out: str,
-    through: dt.date,
+    through: dt.date | None,
 ) -> DataFrame:
-    """Apply the batches up to ``through``: refresh the ledger, recompute the (contract, day) keys the new rows
-    touch over everything ingested so far, and append those rows to the change log. Returns the current table."""
-    log_dir = join_path(out, "daily_log")
+    """Apply the batches up to ``through``: refresh the ledger, recompute the (contract, day) keys that new or changed
+    rows touch over everything ingested so far, and append those to the change log. Returns the current table.
+
+    A key whose last row is gone, because its contract or price was withdrawn, is logged as no longer ``present``.
+    """
+    log_dir = join_path(out, "daily_changes")
 
-    def recompute_touched(state: LedgerState, refresh: str, added: DataFrame) -> None:
+    def recompute_touched(state: LedgerState, added: DataFrame) -> None:
         step = state.next_sequence
-        touched = added.select(*DAILY_KEYS).distinct()
-        ledger = on_days(state.committed(also=refresh), touched_days(added))
-        recomputed = daily_sums(ledger.join(touched, list(DAILY_KEYS), "left_semi")).withColumn("step", F.lit(step))
+        replaced = state.replaced()
+        keys = added.select(*DAILY_KEYS)
+        touched = (keys if replaced is None else keys.unionByName(replaced.select(*DAILY_KEYS))).distinct().persist()
+        sums = daily_sums(on_days(state.committed(also=1), touched_days(touched))).withColumn("present", F.lit(True))
+        recomputed = touched.join(sums, list(DAILY_KEYS), "left").withColumn("step", F.lit(step))
         write_table(recomputed, join_path(log_dir, f"step={step}"), sort_by=("usage_date",))
+        touched.unpersist()
 
     state, _ = refresh_ledger(
         spark, usage, prices, contracts, discounts, join_path(out, "ledger"), through, before_commit=recompute_touched
@@ -264,8 +342,7 @@ def merge_daily_spend(
     log = read_if_present(spark, log_dir)
     if log is None:
         return daily_sums(pricing.priced_usage(usage.limit(0), prices, contracts, discounts))
-    committed_steps = state.marker["sequence"] if state.marker else -1
-    return current_daily(log.where(F.col("step") <= committed_steps))
+    return current_daily(log.where(F.col("step") < state.next_sequence)).where("present").drop("present")
 
 
 def daily_spend_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None, through=None) -> DataFrame:

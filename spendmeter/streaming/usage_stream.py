@@ -176,8 +176,6 @@ class UsageStream:
     # one micro-batch -----------------------------------------------------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # No contract-span bound on micro-batches: it would prune nothing on a batch, and on this Spark version a
-        # micro-batch plan holding its scalar subqueries lost rows.
         priced = pricing.priced_usage(
             self._new_records(batch, batch_id),
             self.prices,
@@ -185,7 +183,6 @@ class UsageStream:
             self.discounts,
             self.unit,
             keep=("ingestion_date",),
-            prune_to_contract_span=False,
         )
         batch_path = join_path(self.ledger_dir, f"batch_id={batch_id}")
         write_table(priced, batch_path, sort_by=("usage_date",))

@@ -78,6 +78,39 @@ def test_daily_spend_merge_in_steps(spark, sf0001, out_dir):
         assert rows_of(got) == rows_of(expected, got.columns)
 
 
+def test_changed_terms_reprice_old_usage(spark, sf0001, out_dir):
+    """Contracts, prices and discounts that come, change or go after a refresh count as if they had always been so."""
+    t = load_billing_tables(spark, sf0001)
+    half = t.contracts.where("contract_id % 2 = 0")
+    skus = [r.sku_name for r in t.prices.select("sku_name").distinct().orderBy("sku_name").limit(3).collect()]
+    dearer = t.prices.withColumn("pricing", F.when(F.col("sku_name") == skus[0], F.col("pricing").withField("default", F.lit("9.5").cast("decimal(12,6)"))).otherwise(F.col("pricing")))
+    free = t.discounts.withColumn("discount_pct", F.when(F.col("contract_id") % 3 == 0, F.lit("0.9").cast("decimal(5,4)")).otherwise(F.col("discount_pct")))
+    refreshes = [
+        (STEPS[1], t.prices.where(F.col("sku_name") != skus[1]), half, t.discounts),
+        (STEPS[1], t.prices, half, t.discounts),  # only a price is new, no usage
+        (STEPS[2], dearer, t.contracts, t.discounts),
+        (STEPS[2], dearer, t.contracts, free),
+        (STEPS[2], t.prices, t.contracts.where("contract_id % 4 <> 0"), free),  # contracts are withdrawn
+    ]
+    for known_on, prices, contracts, discounts in refreshes:
+        usage = t.usage.where(F.col("ingestion_date") <= F.lit(known_on))
+        expected = pricing.priced_usage_deduplicated(usage, prices, contracts, discounts)
+        daily = incremental.merge_daily_spend(spark, t.usage, prices, contracts, discounts, out_dir, known_on)
+        ledger = incremental.ledger_as_known_on(incremental.LedgerState(spark, f"{out_dir}/ledger"), known_on)
+        assert rows_of(ledger) == rows_of(expected)
+        assert rows_of(daily) == rows_of(incremental.daily_sums(expected), daily.columns)
+
+
+def test_no_usage_gives_empty_tables(spark, sf0001, out_dir):
+    t = load_billing_tables(spark, sf0001)
+    tables = os.path.join(out_dir, "tables")
+    t.usage.limit(0).write.parquet(f"{tables}/usage_records.parquet")
+    for name, table in (("list_prices", t.prices), ("contracts", t.contracts), ("discount_rates", t.discounts)):
+        table.write.parquet(f"{tables}/{name}.parquet")
+    assert incremental.incremental_ledger_refresh(spark, tables, output_dir=f"{out_dir}/a").count() == 0
+    assert incremental.daily_spend_merge(spark, tables, output_dir=f"{out_dir}/b").count() == 0
+
+
 def test_usage_upsert_merge_in_steps(spark, sf0001, out_dir):
     t = load_billing_tables(spark, sf0001)
     for through in STEPS:
