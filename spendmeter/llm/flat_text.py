@@ -98,6 +98,26 @@ def hash_windows(symbols: np.ndarray, width: int) -> np.ndarray:
         size *= 2
 
 
+_kept: dict = {}
+
+
+def kept(make: Callable, *settings):
+    """What ``make(*settings)`` gives, kept in this Python worker for further tasks of the same kind.
+
+    ``giving_back`` lets it go when a task of another kind begins, so models of finished stages take no memory.
+    """
+    if _kept.get("model", (None,))[0] != (make, settings):
+        _kept["model"] = None, None  # before another one is made
+        _kept["model"] = (make, settings), make(*settings)
+    return _kept["model"][1]
+
+
+def _begin(task: Callable) -> None:
+    if _kept.get("task") != task.__qualname__:
+        _kept.clear()
+        _kept["task"] = task.__qualname__
+
+
 def _give_back_memory() -> None:
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
@@ -113,10 +133,12 @@ def giving_back(task: Callable) -> Callable:
     """
     if inspect.isgeneratorfunction(task):
         def run(batches):
+            _begin(task)
             yield from task(batches)
             _give_back_memory()
     else:
         def run(*groups):
+            _begin(task)
             result = task(*groups)
             _give_back_memory()
             return result

@@ -9,7 +9,6 @@ the sample finds each phrase by following one transition per letter.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.llm.flat_text import flat, giving_back, in_parts
+from spendmeter.llm.flat_text import flat, giving_back, in_parts, kept
 
 BLOCK = 1024
+#: A worker holds the tables of so many languages at once, about 10 MB each.
+TOGETHER = 8
 _GAP, _UNKNOWN, _FIRST = 0, 1, 2
 
 
@@ -114,17 +115,12 @@ class CrossParser:
         return total * self.bits / np.maximum(lengths, 1)[:, None]
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(samples)
-
-
-def language_samples(docs: DataFrame, passages: int = 48, letters: int = 1000, languages: int = 200, id_col: str = "doc_id",
+def language_samples(docs: DataFrame, passages: int = 48, letters: int = 1000, id_col: str = "doc_id",
                      text_col: str = "text", lang_col: str = "lang") -> tuple[tuple[str, str], ...]:
     """A bounded sample of labelled text per language: about ``passages`` passages of at most ``letters`` characters,
-    from rows spread evenly over the table, for the ``languages`` most frequent labels."""
+    from rows spread evenly over the table. Every label is a language."""
     labelled = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    counts = {r[lang_col]: r["count"] for r in labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(languages).collect()}
+    counts = {r[lang_col]: r["count"] for r in labelled.groupBy(lang_col).count().collect()}
     if not counts:
         return ()
     by_lang = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])
@@ -147,25 +143,39 @@ def predict_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], text
     there are no samples; with a single language every other text gets 1. Texts are parsed whole.
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    schema = T.StructType([docs.schema[n] for n in names]).add("lang_pred", "string").add("score", T.ArrayType(T.DoubleType()))
+    found = docs.select(*names, F.lit(None).cast("string").alias("lang_pred"), F.array(F.lit(float("inf")), F.lit(float("inf"))).alias("score"))
+    for first in range(0, max(1, len(samples)), TOGETHER):
+        if first:  # each group of languages is a stage of its own, so that no worker holds them all
+            found = found.checkpoint()
+        found = found.mapInArrow(_best_of(samples[first : first + TOGETHER], text_col), schema)
+    least, second = F.col("score")[0], F.col("score")[1]
+    score = F.when(F.col("lang_pred").isNull(), 0.0).otherwise(1 - least / second)
+    return found.select(*names, F.coalesce("lang_pred", F.lit("und")).alias("lang_pred"), score.alias("score"))
+
+
+def _best_of(samples: tuple[tuple[str, str], ...], text_col: str):
+    """Update the best language and the two lowest entropies of each text, in ``lang_pred`` and ``score``."""
 
     @giving_back
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col)):
-            text = part[text_col].fill_null("")
-            lang, score = np.full(len(part), "und", object), np.zeros(len(part))
             if samples:
+                text = part[text_col].fill_null("")
                 known = np.asarray(pc.match_substring_regex(text, r"\p{L}").cast(pa.int8())).astype(bool)
-                parser = _parser(samples)
-                entropy = parser.entropy(text)
-                best = entropy.argmin(axis=1)
-                two = np.sort(np.column_stack([entropy, np.full(len(part), np.inf)]), axis=1)
-                lang[known] = np.array(parser.languages, object)[best[known]]
-                score[known] = (1 - two[:, 0] / two[:, 1])[known]
-            columns = {n: part[n] for n in names}
-            yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(lang, pa.string()), "score": pa.array(score)})
-
-    schema = T.StructType([docs.schema[n] for n in names]).add("lang_pred", "string").add("score", "double")
-    return docs.select(*names).mapInArrow(predict, schema)
+                parser = kept(CrossParser, samples)
+                own = parser.entropy(text)
+                before = np.asarray(part["score"].flatten()).reshape(-1, 2)
+                best = np.array(parser.languages, object)[own.argmin(axis=1)]
+                lang = np.where(own.min(axis=1) < before[:, 0], best, np.array(part["lang_pred"].to_pylist(), object))
+                lang[~known] = None
+                two = np.sort(np.column_stack([before, own]), axis=1)[:, :2]
+                score = pa.ListArray.from_arrays(pa.array(np.arange(len(two) + 1) * 2, pa.int32()), pa.array(two.ravel()))
+                columns = {n: part[n] for n in part.schema.names}
+                part = pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(lang, pa.string()), "score": score})
+            yield part
+
+    return compare
 
 
 def held_out(id_col: str = "doc_id"):

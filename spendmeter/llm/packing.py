@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.llm.flat_text import SPACE, find_words, flat, giving_back, in_parts, to_strings
+from spendmeter.llm.flat_text import SPACE, find_words, flat, giving_back, in_parts, kept, to_strings
 
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 8000
-_CACHED_UNITS = 500_000
+#: Known words and their ids may take about so many bytes; each takes some 200 beside its letters.
+_CACHED_BYTES = 60 << 20
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _PUNCTUATION = ~_LETTER & ~SPACE & (np.arange(256) < 128) & ~np.isin(np.arange(256), np.arange(48, 58))
@@ -48,6 +48,7 @@ class WordTokenizer:
         self.verbatim = np.isin(np.arange(256), added)
         #: The ids of each known unit, as bytes: a small array for each would take twice the memory.
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def _learn(self, units: list[str]) -> None:
         words = [u for u in units if u.isalpha()]
@@ -80,9 +81,12 @@ class WordTokenizer:
         before = np.cumsum(solid, dtype=np.int32)
         units = to_strings(lower[solid], np.append(before[starts] - 1, before[-1])).dictionary_encode()
         distinct = units.dictionary.to_pylist()
-        if len(self.known) > _CACHED_UNITS:
+        new = [u for u in distinct if u not in self.known]
+        self.size += 200 * len(new) + 2 * sum(map(len, new))
+        if self.size > _CACHED_BYTES:
             self.known.clear()
-        self._learn([u for u in distinct if u not in self.known])
+            new, self.size = distinct, 200 * len(distinct) + 2 * sum(map(len, distinct))
+        self._learn(new)
         parts = [self.known[u] for u in distinct]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         flat_ids = np.frombuffer(b"".join(parts), np.uint32)
@@ -92,11 +96,6 @@ class WordTokenizer:
         return flat_ids[at], np.append(0, ends)[np.searchsorted(starts, offsets)]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
-
 def token_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKENS, end_id: int = 1,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of each text and ``end_id`` after them, cut into pieces of at most ``most`` tokens.
@@ -109,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, most: int = SEQUENCE_TOKE
     @giving_back
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in in_parts(b, text_col)):
-            ids, offsets = _tokenizer(tokenizer_file).encode(part[text_col])
+            ids, offsets = kept(WordTokenizer, tokenizer_file).encode(part[text_col])
             ids = np.insert(ids, offsets[1:], end_id)
             offsets = offsets + np.arange(len(offsets))
             lengths = np.diff(offsets)

@@ -34,8 +34,9 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBERS = re.compile(r"(?<![\w.+-])\(?[0-9][0-9().-]*+(?:\x20\(?[0-9][0-9().-]*+)*+(?!\w)")
-_AT_WORD = re.compile(r"\S*@\S*")
+_NUMBERS = re.compile(r"(?<![\w.+-])\(?[0-9][0-9().-]*+(?:\x20\(?[0-9][0-9().-]*+)*+")
+_AT_WORD = re.compile(r"(?<!\S)[^\s@]*+@\S*+")
+_IN_WORD = re.compile(r"\w")
 _HAS = np.zeros(256, bool)
 _HAS[[*range(48, 58), 64]] = True
 
@@ -76,6 +77,13 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of numbers that don't end within a word, and words with an ``@``. A run that does is passed over whole, as every
+    part of it ends there too; so the time taken grows with the text, not with its square."""
+    yield from (m.span() for m in _NUMBERS.finditer(text) if not _IN_WORD.match(text, m.end()))
+    yield from (m.span() for m in _AT_WORD.finditer(text))
+
+
 class _Mentions:
     """The nodes and links of the field over many texts: ``doc``, ``start``, ``end``, ``label`` (``_OTHER`` if no
     pattern accepts it), ``shape``, and for each node the one ``before`` it and a ``similar`` one, or -1. The one before
@@ -92,7 +100,7 @@ class _Mentions:
             taken = sorted((start, end) for _, start, end in spans)
             own = [(start, end, kind) for kind, start, end in spans]
             k = 0
-            for start, end in sorted(m.span() for p in (_NUMBERS, _AT_WORD) for m in p.finditer(text)):
+            for start, end in sorted(_candidates(text)):
                 while k < len(taken) and taken[k][1] <= start:
                     k += 1
                 if k == len(taken) or taken[k][0] >= end:

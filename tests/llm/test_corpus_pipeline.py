@@ -50,3 +50,18 @@ def test_runs_over_the_documents_table(spark, sf001):
     documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert 0.5 * documents < packed.select("doc_id").distinct().count() <= documents
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
+
+
+def test_other_columns_come_through_unchanged(spark, texts):
+    extra = {c: F.concat(F.lit(f"{c} of "), F.col("doc_id")) for c in ("score", "kept", "spans", "masked", "n_words", "n_removed", "lang_pred", "own_1")}
+    docs = texts.withColumns(extra)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, None).checkpoint()
+        assert docs.columns == [*texts.columns, *extra]
+    rows = docs.collect()
+    assert rows and all(r[c] == f"{c} of {r.doc_id}" for r in rows for c in extra)
+
+
+def test_empty_documents_table(spark, texts, out_dir):
+    texts.limit(0).write.parquet(f"{out_dir}/documents.parquet")
+    assert corpus_pipeline.run(spark, out_dir).count() == 0

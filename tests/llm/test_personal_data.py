@@ -38,6 +38,11 @@ def test_long_runs_take_linear_time():
         pattern_spans(text)
 
 
+def test_a_megabyte_of_numbers_or_letters_takes_seconds(make_docs):
+    docs = make_docs({1: "123 " * 250_000 + "7a", 2: "x" * 1_000_000 + "1", 3: "x" * 1_000_000 + "@y 5"})
+    assert find_personal_data(docs, learn_field(docs)).where("size(spans) = 0").count() == 3
+
+
 def test_a_similar_mention_far_away_gets_the_same_label(make_docs):
     filler = " some plain words" * 200
     texts = {i: f"call +1 (988) 555-{i:04d} now" for i in range(1000, 1200)}

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from spendmeter.llm.subword_dropout import decode_pieces, encode_pieces, piece_report
+from spendmeter.llm.subword_dropout import PieceCodec, decode_pieces, encode_pieces, piece_report
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = {1: "Hello  world", 2: " a   b ", 3: "é 日本語 😀\n\tx", 4: "", 5: None, 6: "<0x0A></s><unk>", 7: "internationalisation " * 30, 8: "aaaa" * 500, 9: "   ", 10: "́e\x00z"}
@@ -48,3 +48,25 @@ def test_dropping_every_merge_leaves_characters(make_docs):
 def test_the_table_decodes_to_itself(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", F.sha2("text", 256).alias("own"))
     assert piece_report(spark, sf001).join(docs, "doc_id").where("own = decoded_sha256").count() == docs.count()
+
+
+def test_arrays_split_like_one_agenda_per_word():
+    """Every word occurrence against its own agenda, with the merges that its draws skip."""
+    import numpy as np
+    import pyarrow as pa
+
+    codec = PieceCodec(FILE, 0.3)
+    words = pa.array([" internationalisation", " the", " ▁é\n日", " wonderful", " x" + "yz" * 40])
+    which = np.arange(2000) % len(words)
+    keys = np.random.default_rng(1).integers(0, 2**63, 2000).astype(np.uint64)
+    ids, starts, sizes, number = codec._split_all(words, which, keys)
+    for i, word in enumerate(words.take(pa.array(which)).to_pylist()):
+        skipped = set((np.cumsum(codec._steps(keys[i], np.arange(3 * len(word)))) - 1).tolist())
+        at = number[i]
+        assert ids[starts[at] : starts[at] + sizes[at]].tobytes() == codec.split(word, skipped)[0]
+
+
+def test_empty_table_and_very_long_word(make_docs):
+    assert encode_pieces(make_docs({1: "a"}).limit(0), FILE).count() == 0
+    word = "abcdefghij" * 30_000
+    assert decode_pieces(encode_pieces(make_docs({1: word}), FILE), FILE).first().decoded == word
