@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmeter.llm.language import held_out, language_samples, predict_language
@@ -19,6 +19,18 @@ from spendmeter.llm.repeated_windows import remove_repeated_windows
 from spendmeter.llm.similar_documents import similar_groups
 
 
+def _aside(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Give all columns but id and text names that no operator adds; returns the table and the new name of each column."""
+    names = {c: c if c in ("doc_id", "text") else f"own_{i}" for i, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), names
+
+
+def _with_text(found: DataFrame, names: dict[str, str], text: Column) -> DataFrame:
+    """The original columns again, with another text and its length."""
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*[new.get(c, F.col(own)).alias(c) for c, own in names.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no recognisable language and label those without a label.
 
@@ -27,8 +39,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     samples = language_samples(docs.where(~held_out()))
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = predict_language(docs, samples).where("lang_pred <> 'und'")
-    return predicted.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    own, names = _aside(docs)
+    found = predict_language(own, samples).where("lang_pred <> 'und'")
+    return found.select(*[(F.coalesce(c, "lang_pred") if name == "lang" else F.col(c)).alias(name) for name, c in names.items()])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,15 +58,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; a document left without words goes, the others keep their layout."""
-    cut = remove_repeated_windows(docs).where("n_removed = 0 or kept <> ''")
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    own, names = _aside(docs)
+    cut = remove_repeated_windows(own).where("n_removed = 0 or kept <> ''")
+    return _with_text(cut, names, F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace addresses, card and phone numbers by their kind."""
-    found = find_personal_data(docs, learn_field(docs)).withColumn("text", F.col("masked"))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    own, names = _aside(docs)
+    return _with_text(find_personal_data(own, learn_field(docs)), names, F.col("masked"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
