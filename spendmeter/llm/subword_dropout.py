@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 from spendmeter.llm.flat_text import flat, giving_back, in_parts, kept, mix, to_strings
 
 _LONG_WORD = 48
-_BLOCK_PARTS = 500_000
+_BLOCK_PARTS = 250_000
+#: How much a task works on at once: bytes of text to encode, ids to decode.
+_PART_BYTES, _PART_IDS = 1 << 20, 1 << 18
 _NEVER = 2**31 - 1
 _NORMAL, _BYTE = 1, 6
 
@@ -251,7 +253,7 @@ def encode_pieces(docs: DataFrame, model_file: str, dropout: float = 0.1, seed:
 
     @giving_back
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in in_parts(b, text_col)):
+        for part in (p for b in batches for p in in_parts(b, text_col, _PART_BYTES)):
             ids, offsets = kept(PieceCodec, model_file, dropout).encode(part[text_col], np.asarray(part["piece_ids"]), seed)
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_pydict({n: part[n] for n in names} | {"piece_ids": column})
@@ -268,8 +270,14 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             ids = batch["piece_ids"].fill_null([])
             offsets = np.asarray(ids.offsets).astype(np.int64)
-            texts = kept(PieceCodec, model_file, 0).decode(np.asarray(ids.flatten()), offsets - offsets[0])
-            yield pa.RecordBatch.from_pydict({n: batch[n] for n in names} | {"decoded": texts})
+            offsets, ids = offsets - offsets[0], np.asarray(ids.flatten())
+            row = 0
+            while row < len(batch):
+                end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _PART_IDS, "right")) - 1)
+                own = offsets[row : end + 1]
+                texts = kept(PieceCodec, model_file, 0).decode(ids[own[0] : own[-1]], own - own[0])
+                yield pa.RecordBatch.from_pydict({n: batch[n].slice(row, end - row) for n in names} | {"decoded": texts})
+                row = end
 
     return encoded.select(*names).mapInArrow(decode, T.StructType([encoded.schema[n] for n in names]).add("decoded", "string"))
 
