@@ -1,73 +1,64 @@
 """Landing raw usage files into the clean usage table.
 
-1. List the landing files (``binaryFile`` without reading content) and check each file's Parquet footer against
-   the declared usage schema in a Spark task (``mapInPandas``), so thousands of files are checked in parallel and
-   nothing but file names reaches the Spark driver. A file that lacks a declared column, or stores one with another
-   type, is rejected whole and reported; it is never read with NULLs in its place. Files in a store that only Spark
-   can open are checked through Spark's own reader.
-2. Read the accepted files with the declared schema, keep one row per ``record_id`` (copies of a record are
-   identical; the two-phase deduplication collapses copies map-side, however many there are) and write the table
-   partitioned by ``usage_date``. Before writing, the rows are rebalanced on ``usage_date``: adaptive execution
-   then splits a day holding a large share of the rows over several tasks and merges small days, so each task
-   writes a few whole day folders instead of a file in every day folder.
+Each run lands the files that no earlier run has seen:
 
-The write replaces the table in one commit, so a run that is stopped and restarted, or run twice, gives the same
-table with no row lost or doubled.
+1. List the landing files and leave out those already logged with the same size and time. Check each new file against the
+   declared usage schema. A file that lacks a declared column, or stores one with another type, is rejected whole and
+   reported; it is never read with NULLs in its place.
+2. Read the accepted files with the declared schema and keep one row per ``record_id`` that the table doesn't have yet
+   (copies of a record are identical and share their usage day, so only the table's folders of those days are read). The
+   rows are added in a folder of their own, partitioned by ``usage_date``; files of earlier runs stay as they are.
+   Before writing, the rows are rebalanced on ``usage_date``: adaptive execution then splits a day holding a large share
+   of the rows over several tasks and merges small days.
+
+A progress marker commits a run after all its files are written. A run that is stopped and started again overwrites what it
+wrote before, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendmeter.sources.file_schemas import check_files
+from spendmeter.sources.file_schemas import check_files, list_files
 from spendmeter.sources.schemas import USAGE_RECORDS
-from spendmeter.sources.storage import join_path, write_table
-from spendmeter.sources.tables import SchemaMismatch, check_schema
-
+from spendmeter.sources.storage import join_path, read_marker, write_marker, write_table
 
-def _recheck_unreadable(spark: SparkSession, checks: DataFrame) -> DataFrame:
-    """Check files whose footer could not be opened again with Spark's reader, which knows more kinds of storage."""
 
-    def problem_of(path: str) -> str | None:
-        in_folders = {part.split("=")[0] for part in path.split("/") if "=" in part}
-        required = tuple(f.name for f in USAGE_RECORDS.fields if f.name not in in_folders)
-        try:
-            check_schema(spark.read.parquet(path), USAGE_RECORDS, required, "usage")
-        except SchemaMismatch as exc:
-            return str(exc)
-        except (PySparkException, Py4JJavaError) as exc:
-            return f"unreadable: {type(exc).__name__}"
-        return None
-
-    unreadable = F.coalesce(F.col("problem").startswith("unreadable"), F.lit(False))
-    paths = [r["path"] for r in checks.where(unreadable).select("path").collect()]
-    if not paths:
-        return checks
-    with ThreadPoolExecutor(16) as pool:
-        again = spark.createDataFrame(list(zip(paths, pool.map(problem_of, paths))), "path string, again string")
-    problem = F.when(unreadable, F.col("again")).otherwise(F.col("problem"))
-    return checks.join(again, "path", "left").select("path", "length", problem.alias("problem"))
+def _landed(spark: SparkSession, usage_dir: str, runs: int) -> DataFrame:
+    """The usage table as the first ``runs`` committed runs left it."""
+    if not runs:
+        return spark.createDataFrame([], USAGE_RECORDS)
+    rows = spark.read.parquet(usage_dir).where(F.col("landing") < runs)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in USAGE_RECORDS.fields])
 
 
 def land_usage_files(spark: SparkSession, landing_path: str, output_dir: str) -> DataFrame:
-    """Land the usage files under ``landing_path`` into ``<output_dir>/usage``; rejected files are reported in
-    ``<output_dir>/rejected_files``. Returns the landed table."""
-    checks_path = join_path(output_dir, "file_checks")
-    write_table(check_files(spark, landing_path, USAGE_RECORDS), checks_path)
-    checks = _recheck_unreadable(spark, spark.read.parquet(checks_path))
-    write_table(checks.where(F.col("problem").isNotNull()), join_path(output_dir, "rejected_files"))
-    accepted = [r["path"] for r in checks.where(F.col("problem").isNull()).select("path").collect()]
-    usage_path = join_path(output_dir, "usage")
+    """Land the new usage files under ``landing_path`` into ``<output_dir>/usage``; rejected files are reported in
+    ``<output_dir>/rejected_files``, all files in ``<output_dir>/landed_files``. Returns the landed table."""
+    progress, usage_dir = join_path(output_dir, "_progress"), join_path(output_dir, "usage")
+    log_dir, rejected_dir = join_path(output_dir, "landed_files"), join_path(output_dir, "rejected_files")
+    marker = read_marker(spark, progress)
+    run = marker["sequence"] + 1 if marker else 0
+    files = list_files(spark, landing_path)
+    if run:
+        known = spark.read.parquet(log_dir).where(F.col("landing") < run)
+        files = files.join(known, ["path", "length", "modified"], "left_anti")
+        if files.isEmpty():
+            return _landed(spark, usage_dir, run)
+
+    log_path = join_path(log_dir, f"landing={run}")
+    write_table(check_files(spark, files, USAGE_RECORDS), log_path)
+    log = spark.read.parquet(log_path)
+    write_table(log.where("problem is not null"), join_path(rejected_dir, f"landing={run}"))
+    accepted = [r["path"] for r in log.where("problem is null").select("path").collect()]
+    rows = spark.createDataFrame([], USAGE_RECORDS)
     if accepted:
-        raw = spark.read.schema(USAGE_RECORDS).parquet(*accepted)
-        rows = raw.dropDuplicates(["record_id"]).hint("rebalance", "usage_date")
-    else:
-        rows = spark.createDataFrame([], USAGE_RECORDS)
-    write_table(rows, usage_path, partition_by=("usage_date",))
-    landed = spark.read.parquet(usage_path)
-    return landed.select(*[F.col(f.name).cast(f.dataType) for f in USAGE_RECORDS.fields])
+        rows = spark.read.schema(USAGE_RECORDS).parquet(*accepted).dropDuplicates(["record_id"])
+    if accepted and run:
+        days = [r[0] for r in rows.select("usage_date").distinct().collect()]
+        before = _landed(spark, usage_dir, run).where(F.col("usage_date").isin(days)).select("record_id")
+        rows = rows.join(before, "record_id", "left_anti").select(*USAGE_RECORDS.names)
+    write_table(rows.hint("rebalance", "usage_date"), join_path(usage_dir, f"landing={run}"), partition_by=("usage_date",))
+    write_marker(spark, progress, {"files": len(accepted)}, run)
+    return _landed(spark, usage_dir, run + 1)

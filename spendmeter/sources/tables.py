@@ -9,44 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendmeter.sources.file_schemas import check_files, list_files
+from spendmeter.sources.file_schemas import SchemaMismatch, check_files, check_schema, list_files
 from spendmeter.sources.schemas import REQUIRED_COLUMNS, TABLE_SCHEMAS
 
 
-class SchemaMismatch(ValueError):
-    """A table lacks a declared column or stores it with another type."""
-
-
-def _same_type(actual: T.DataType, declared: T.DataType) -> bool:
-    """Type equality that ignores nullability, recursing into structs and arrays."""
-    if isinstance(declared, T.StructType):
-        if not isinstance(actual, T.StructType):
-            return False
-        fields = {f.name: f.dataType for f in actual.fields}
-        return all(f.name in fields and _same_type(fields[f.name], f.dataType) for f in declared.fields)
-    if isinstance(declared, T.ArrayType):
-        return isinstance(actual, T.ArrayType) and _same_type(actual.elementType, declared.elementType)
-    if isinstance(declared, T.TimestampType):
-        # An instant stored without zone is read as TIMESTAMP_NTZ; both are accepted and normalised below.
-        return isinstance(actual, (T.TimestampType, T.TimestampNTZType))
-    return actual == declared
-
-
-def check_schema(df: DataFrame, declared: T.StructType, required: tuple[str, ...], name: str) -> None:
-    """Raise ``SchemaMismatch`` when a required column is absent, or any present declared column has another type."""
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    missing = [c for c in required if c not in actual]
-    if missing:
-        raise SchemaMismatch(f"{name}: missing column(s) {missing}")
-    wrong = [
-        f"{f.name}: {actual[f.name].simpleString()} instead of {f.dataType.simpleString()}"
-        for f in declared.fields
-        if f.name in actual and not _same_type(actual[f.name], f.dataType)
-    ]
-    if wrong:
-        raise SchemaMismatch(f"{name}: mistyped column(s) {wrong}")
-
-
 def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Project ``df`` onto the declared columns it carries, in declared order and types.
 
@@ -57,20 +23,30 @@ def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields if f.name in present])
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one billing table (Parquet) and check each of its files against the declared schema.
+_conforming: set[tuple] = set()
+
 
-    Files that only Spark can open are left to Spark's own reader, which takes the schema of one file for all.
+def _check_each_file(spark: SparkSession, path: str, name: str) -> None:
+    """Raise ``SchemaMismatch`` if any file lacks a column or stores it with another type.
+
+    Tables found right are remembered by their files' names, sizes and times, so their footers are read once a session.
     """
-    declared = TABLE_SCHEMAS[name]
+    files = list_files(spark, path)
+    state = (name, *files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modified").cast("decimal(38,0)"))).first())
+    if state[1] < 2 or state in _conforming:
+        return
+    first = check_files(spark, files, TABLE_SCHEMAS[name], REQUIRED_COLUMNS[name]).where("problem is not null").first()
+    if first:
+        raise SchemaMismatch(f"{name}: {first['problem']} in {first['path']}")
+    _conforming.add(state)
+
+
+def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one billing table (Parquet) and check each of its files against the declared schema."""
     df = spark.read.parquet(path)
-    check_schema(df, declared, REQUIRED_COLUMNS[name], name)
-    if len(list_files(spark, path).take(2)) > 1:
-        problems = check_files(spark, path, declared, REQUIRED_COLUMNS[name])
-        first = problems.where("problem like 'missing%' or problem like 'mistyped%'").first()
-        if first:
-            raise SchemaMismatch(f"{name}: {first['problem']} in {first['path']}")
-    return conform(df, declared)
+    check_schema(df, TABLE_SCHEMAS[name], REQUIRED_COLUMNS[name], name)
+    _check_each_file(spark, path, name)
+    return conform(df, TABLE_SCHEMAS[name])
 
 
 @dataclass(frozen=True)

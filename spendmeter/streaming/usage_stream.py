@@ -10,8 +10,8 @@ Each micro-batch is handled in ``foreachBatch``, tagged with its batch id:
 * the priced rows are written to ``ledger/batch_id=N``;
 * every (contract, day) the batch touches gets its new totals (the previous totals plus the batch's sums) appended
   to ``daily_log/step=N``, sorted by day, so reading the touched days skips the other row groups; the current daily table keeps, per key, the row of the latest step;
-* contracts that first go over budget within the batch get one alert row in ``alerts/batch_id=N``, with the
-  earliest landing day that shows it.
+* a landing day is judged once a later one has begun to land, however many batches it came in: contracts that first go
+  over budget on it get one alert row in ``alerts/batch_id=N``. Costs of days not judged yet wait in ``open_costs/batch_id=N``.
 
 Every output of batch N is written under N and only reads outputs of batches before N, so when a batch is replayed
 after a failure it overwrites exactly what its first attempt wrote: no row is lost or doubled, and an alert is
@@ -29,7 +29,7 @@ import re
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,6 +140,8 @@ class UsageStream:
         self.ledger_dir = join_path(output_dir, "ledger")
         self.daily_dir = join_path(output_dir, "daily_log")
         self.alerts_dir = join_path(output_dir, "alerts")
+        self.open_dir = join_path(output_dir, "open_costs")
+        self.landing_dir = join_path(output_dir, "landing_day")
         self.daily_snapshots = join_path(output_dir, "daily_snapshot")
         self.alert_snapshots = join_path(output_dir, "alerts_snapshot")
         self.checkpoint = join_path(output_dir, "_checkpoint")
@@ -192,7 +194,7 @@ class UsageStream:
             join_path(self.daily_dir, f"step={batch_id}"),
             sort_by=("usage_date",),
         )
-        write_table(self._new_alerts(added, batch_id), join_path(self.alerts_dir, f"batch_id={batch_id}"))
+        self._judge_landed(batch, added, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             daily = self._daily(end=batch_id + 1, snapshot_below=batch_id)
             write_table(daily, join_path(self.daily_snapshots, f"step={batch_id}"), sort_by=("usage_date",))
@@ -278,33 +280,47 @@ class UsageStream:
             plus("dbus", 28, 6),
         )
 
-    def _new_alerts(self, added: DataFrame, batch_id: int) -> DataFrame:
-        """Contracts of this batch that first exceed their amount, with the earliest landing day showing it.
-
-        Per contract, the daily totals before this batch are replayed with the batch's rows added landing day by
-        landing day (``applyInPandas``; a group holds one contract's days, not its usage rows).
-        """
-        c = valid_contracts(self.contracts).select("contract_id", "contract_amount_usd")
-        events = added.groupBy("contract_id", F.col("ingestion_date").alias("landed"), "usage_date").agg(
+    def _judge_landed(self, batch: DataFrame, added: DataFrame, batch_id: int) -> None:
+        """Write the alerts of the landing days that are complete with this batch, and the costs of the day still open."""
+        waiting = self._steps(self.open_dir, "batch_id", max(0, batch_id - 1), batch_id)
+        before = self._steps(self.landing_dir, "batch_id", max(0, batch_id - 1), batch_id)
+        days = batch.select("ingestion_date")
+        days = days if before is None else days.unionByName(before.select("ingestion_date"))
+        latest = days.agg(F.max("ingestion_date").alias("ingestion_date"))
+        landing_path = join_path(self.landing_dir, f"batch_id={batch_id}")
+        write_table(latest.coalesce(1), landing_path)
+        open_day = F.lit(self.spark.read.parquet(landing_path).first()[0])
+
+        costs = added.groupBy("contract_id", F.col("ingestion_date").alias("landed"), "usage_date").agg(
             F.sum("contract_cost_usd").cast(CONTRACT_COST_TYPE).alias("cost")
         )
-        earlier_alerts = self._alerts(end=batch_id, snapshot_below=batch_id)
-        events = events.join(earlier_alerts.select("contract_id"), "contract_id", "left_anti")
-        candidates = events.select("contract_id").distinct()
-        earlier_daily = self._daily(end=batch_id, snapshot_below=batch_id)
-        if earlier_daily is not None:
-            prior = (
-                earlier_daily.join(candidates, "contract_id", "left_semi")
-                .select(
-                    "contract_id",
-                    F.lit(None).cast("date").alias("landed"),
-                    "usage_date",
-                    F.col("daily_spend").cast(CONTRACT_COST_TYPE).alias("cost"),
-                )
-            )
-            events = events.unionByName(prior)
-        with_amount = events.join(c, "contract_id", "inner")
-        return with_amount.groupBy("contract_id").applyInPandas(first_alert_finder(), ALERT_SCHEMA)
+        if waiting is not None:
+            costs = costs.unionByName(waiting.select(costs.columns))
+        write_table(costs.where(F.col("landed") >= open_day), join_path(self.open_dir, f"batch_id={batch_id}"))
+        alerts = self._alerts_of(costs.where(F.col("landed") < open_day), waiting, batch_id)
+        write_table(alerts, join_path(self.alerts_dir, f"batch_id={batch_id}"))
+
+    def _alerts_of(self, costs: DataFrame, waiting: DataFrame | None, end: int) -> DataFrame:
+        """Contracts not alerted by the batches before ``end`` that ``costs`` first take over their amount, with the earliest
+        landing day showing it.
+
+        Per contract, the daily totals of those batches, less the costs still ``waiting`` among them, are replayed with
+        ``costs`` added landing day by landing day (``applyInPandas``; a group holds one contract's days, not its usage rows).
+        """
+        c = valid_contracts(self.contracts).select("contract_id", "contract_amount_usd")
+        costs = costs.join(self._alerts(end=end, snapshot_below=end).select("contract_id"), "contract_id", "left_anti")
+        candidates = costs.select("contract_id").distinct()
+
+        def judged(rows: DataFrame, cost: Column) -> DataFrame:
+            rows = rows.join(candidates, "contract_id", "left_semi")
+            return rows.select("contract_id", F.lit(None).cast("date").alias("landed"), "usage_date", cost.cast(CONTRACT_COST_TYPE).alias("cost"))
+
+        earlier = self._daily(end=end, snapshot_below=end)
+        if earlier is not None:
+            costs = costs.unionByName(judged(earlier, F.col("daily_spend")))
+        if waiting is not None:
+            costs = costs.unionByName(judged(waiting, -F.col("cost")))
+        return costs.join(c, "contract_id", "inner").groupBy("contract_id").applyInPandas(first_alert_finder(), ALERT_SCHEMA)
 
     # outputs -------------------------------------------------------------------------------------------------------
 
@@ -333,7 +349,10 @@ class UsageStream:
         over = running.where(F.col("cum").cast("double") > F.col("contract_amount_usd"))
         first_day = over.groupBy("contract_id").agg(F.min("usage_date").alias("over_budget_date"))
         last = self.last_batch()
-        alerts = self.spark.createDataFrame([], ALERT_SCHEMA) if last is None else self._alerts(last + 1, last + 1)
+        alerts = self.spark.createDataFrame([], ALERT_SCHEMA)
+        if last is not None:  # nothing more has landed so far, so the open day counts as it stands
+            still_open = self._steps(self.open_dir, "batch_id", last, last + 1).drop("batch_id")
+            alerts = self._alerts(last + 1, last + 1).unionByName(self._alerts_of(still_open, still_open, last + 1))
         first_alert = alerts.groupBy("contract_id").agg(F.min("alerted_on").alias("alerted_on"))
         return first_day.join(first_alert, "contract_id", "left").select("contract_id", "over_budget_date", "alerted_on")
 
