@@ -471,6 +471,30 @@ def account_spend_rollup(priced: DataFrame) -> DataFrame:
     return sums.withColumn("difference_usd", exact_diff(F.col("reported_usd"), F.col("contract_cost_usd")))
 
 
+def monthly_close(priced: DataFrame, close_days: int = 5) -> DataFrame:
+    """Spend per accounting month, with months closing ``close_days`` days after their end.
+
+    Usage that lands in time is booked in its own month, later usage as an adjustment in the first month still open when it
+    lands. So a closed month keeps its figures. ``priced`` carries ``ingestion_date`` and has each record once.
+    """
+    if close_days < 0:
+        raise ValueError("a month closes on its last day at the earliest")
+    own = month_start("usage_date")
+    booked = F.greatest(own, month_start(F.date_sub("ingestion_date", close_days)))
+    cost, none = F.col("contract_cost_usd"), F.lit(0).cast(NARROW_COST)
+    sums = priced.withColumn("on_time", own == booked).groupBy("contract_id", booked.alias("booked_month")).agg(
+        *[F.coalesce(F.sum(F.when(F.col("on_time") == on_time, cost)).cast(NARROW_COST), none).alias(name)
+          for name, on_time in (("on_time_usd", True), ("adjustment_usd", False))]
+    )
+    total = (F.col("on_time_usd") + F.col("adjustment_usd")).cast(CONTRACT_COST_TYPE)
+    return sums.select(
+        "contract_id",
+        "booked_month",
+        *[F.col(c).cast(CONTRACT_COST_TYPE).alias(c) for c in ("on_time_usd", "adjustment_usd")],
+        total.alias("booked_usd"),
+    )
+
+
 def spend_change_drivers(priced: DataFrame) -> DataFrame:
     """Each contract's change in spend from month to month, split by cause.
 

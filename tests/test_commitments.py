@@ -121,3 +121,11 @@ def test_backtest_equals_forecasts_of_that_day(spark, sf0001):
             assert abs(r.trend_usd - trend[r.contract_id]) < 1e-6 * (1 + abs(r.trend_usd))
             assert abs(r.run_rate_usd - 30 * rate[r.contract_id]) < 1e-6 * (1 + abs(r.run_rate_usd))
     priced.unpersist()
+
+
+def test_late_usage_is_booked_in_the_first_open_month(spark):
+    rows = [(D(2025, 1, 31), D(2025, 2, 5), "1"), (D(2025, 1, 31), D(2025, 2, 6), "2"), (D(2025, 1, 1), D(2025, 4, 5), "4"), (D(2025, 3, 1), D(2025, 3, 1), None)]
+    priced = spark.createDataFrame([(1, used, landed, c and Decimal(c)) for used, landed, c in rows],
+                                   "contract_id long, usage_date date, ingestion_date date, contract_cost_usd decimal(38,16)")
+    got = {r.booked_month.month: tuple(map(int, r[2:])) for r in reports.monthly_close(priced).collect()}
+    assert got == {1: (1, 0, 1), 2: (0, 2, 2), 3: (0, 4, 4)}
