@@ -22,7 +22,7 @@ from spendmeter.llm.flat_text import SPACE, find_words, flat, giving_back, in_pa
 SEQUENCE_TOKENS = 4096
 GROUP_PIECES = 8000
 #: Known words and their ids may take about so many bytes; each takes some 200 beside its letters.
-_CACHED_BYTES = 60 << 20
+_CACHED_BYTES = 110 << 20
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _PUNCTUATION = ~_LETTER & ~SPACE & (np.arange(256) < 128) & ~np.isin(np.arange(256), np.arange(48, 58))
@@ -49,6 +49,8 @@ class WordTokenizer:
         #: The ids of each known unit, as bytes: a small array for each would take twice the memory.
         self.known: dict[str, bytes] = {}
         self.size = 0
+        #: Units not seen since the last time ``known`` was full; those that don't come up again are forgotten next.
+        self.older: dict[str, bytes] = {}
 
     def _learn(self, units: list[str]) -> None:
         words = [u for u in units if u.isalpha()]
@@ -81,12 +83,12 @@ class WordTokenizer:
         before = np.cumsum(solid, dtype=np.int32)
         units = to_strings(lower[solid], np.append(before[starts] - 1, before[-1])).dictionary_encode()
         distinct = units.dictionary.to_pylist()
-        new = [u for u in distinct if u not in self.known]
-        self.size += 200 * len(new) + 2 * sum(map(len, new))
-        if self.size > _CACHED_BYTES:
-            self.known.clear()
-            new, self.size = distinct, 200 * len(distinct) + 2 * sum(map(len, distinct))
-        self._learn(new)
+        if self.size > _CACHED_BYTES // 2:
+            self.older, self.known, self.size = self.known, {}, 0
+        missing = [u for u in distinct if u not in self.known]
+        self.known.update((u, self.older.pop(u)) for u in missing if u in self.older)
+        self._learn([u for u in missing if u not in self.known])
+        self.size += 200 * len(missing) + 2 * sum(map(len, missing))
         parts = [self.known[u] for u in distinct]
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         flat_ids = np.frombuffer(b"".join(parts), np.uint32)
