@@ -86,7 +86,8 @@ def write_marker(spark: SparkSession, path: str, state: dict, sequence: int) ->
 def write_table(
     df: DataFrame, path: str, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()
 ) -> None:
-    """Write (replace) a Parquet table; the whole write commits at once or not at all.
+    """Write (replace) a Parquet table. Spark removes the old table first, so a write that was stopped has to be repeated;
+    jobs that keep state write to a new folder and commit it with a marker.
 
     ``sort_by`` sorts rows within each file (no shuffle), so Parquet row-group statistics let later reads that
     filter on those columns skip the row groups they do not need.
