@@ -9,14 +9,16 @@ tables, and a job stopped half-way is simply run again. Each job returns a DataF
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmeter.operators import audits, contracts as contract_ops, price_history, pricing
 from spendmeter.plans import curve, reports
-from spendmeter.sources import landing
-from spendmeter.sources.storage import join_path, job_dir, write_table
+from spendmeter.sources import deliveries, landing
+from spendmeter.sources.file_schemas import list_files
+from spendmeter.sources.storage import job_dir, join_path, read_if_present, write_table
 from spendmeter.sources.tables import load_billing_tables, read_table, table_path
 
 DASHBOARD_DATASETS = ("kpis", "cum", "monthly", "by_sku", "detail")
@@ -140,6 +142,17 @@ def usage_landing_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     return landing.land_usage_files(spark, table_path(tables_dir, "usage_records"), out)
 
 
+def usage_delivery_intake(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the tables ``usage_delivery_<number>`` on top of the usage table, in the order of their numbers, and return the
+    log of deliveries (see ``spendmeter.sources.deliveries``)."""
+    out = _out(spark, "usage_delivery_intake", tables_dir, output_dir)
+    files = read_if_present(spark, join_path(tables_dir, "usage_delivery_*"), lambda path: list_files(spark, path))
+    found = {re.search(r"usage_delivery_(\d+)", r["path"]) for r in files.select("path").collect()} if files else set()
+    names = sorted({m[0] for m in found if m}, key=lambda name: int(name.rsplit("_", 1)[1]))
+    paths = {name: table_path(tables_dir, name) for name in names}
+    return deliveries.land_deliveries(spark, table_path(tables_dir, "usage_records"), paths, out)
+
+
 def price_history_repair(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a price list with at most one price per SKU and day as the ``price_history`` table, and the price rows that
     are not needed for it as ``unused_prices``; returns the new price list."""

@@ -202,6 +202,33 @@ def tag_coverage(priced: DataFrame, contracts: DataFrame, tag_key: str = "cost_c
     )
 
 
+def chargeback_statement(priced: DataFrame, tag_key: str = "cost_center") -> DataFrame:
+    """Each contract's whole monthly spend, charged to the cost centres named by the tag ``tag_key``.
+
+    A row belongs to the first value, not empty, that it has for the key. What a workspace spends without such a tag is shared
+    among the cost centres with spend above 0 there in that month, in proportion to it. Where there is none, it is charged to
+    ``cost_center`` NULL. So the statement adds up to what the contract burned. Rows without a cost are left out.
+    """
+    wanted = tag_key.strip().lower()
+    named = F.filter("custom_tags", lambda t: (tag_key_of(t) == F.lit(wanted)) & (tag_value_of(t) != ""))
+    cost, untagged = F.col("cost"), F.col("cost_center").isNull()
+    sums = priced.where("contract_cost_usd is not null").groupBy(
+        "contract_id", month_start("usage_date").alias("month"), "workspace_id",
+        tag_value_of(F.get(named, F.lit(0))).alias("cost_center"),
+    ).agg(F.sum("contract_cost_usd").alias("cost"))
+    place = Window.partitionBy("contract_id", "month", "workspace_id")
+    bears = F.when(~untagged & (cost > 0), cost)
+    to_share = F.coalesce(F.sum(F.when(untagged, cost)).over(place).cast("double"), F.lit(0.0))
+    shares = sums.withColumns({"borne": F.sum(bears).over(place), "to_share": to_share}).where(~untagged | F.col("borne").isNull())
+    part = F.coalesce(bears.cast("double") / F.col("borne").cast("double"), F.lit(0.0))
+    direct = F.coalesce(F.sum(F.when(~untagged, cost)), F.lit(0).cast(CONTRACT_COST_TYPE)).cast(CONTRACT_COST_TYPE)
+    charged = shares.groupBy("contract_id", "month", "cost_center").agg(
+        direct.alias("direct_usd"),
+        F.sum(F.col("to_share") * F.when(untagged, 1.0).otherwise(part)).alias("shared_usd"),
+    )
+    return charged.withColumn("total_usd", F.col("direct_usd").cast("double") + F.col("shared_usd"))
+
+
 def spend_by_job(priced: DataFrame) -> DataFrame:
     """Spend, quantity and number of distinct runs per contract and scheduled job."""
     rows = priced.where(F.col("usage_metadata.job_id").isNotNull())

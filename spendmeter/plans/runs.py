@@ -270,6 +270,11 @@ def tag_coverage(spark: SparkSession, tables_dir: str, tag_key: str = "cost_cent
     return reports.tag_coverage(_priced(t, keep=("custom_tags",)), t.contracts, tag_key)
 
 
+def chargeback_statement(spark: SparkSession, tables_dir: str, tag_key: str = "cost_center") -> DataFrame:
+    """Each contract's monthly spend charged to cost centres, with untagged spend shared out among them."""
+    return reports.chargeback_statement(_priced(_tables(spark, tables_dir), keep=("workspace_id", "custom_tags")), tag_key)
+
+
 def spend_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend, quantity and run count per scheduled job."""
     return reports.spend_by_job(_priced(_tables(spark, tables_dir), keep=("usage_metadata",)))

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("usage_records", "list_prices", "contracts", "discount_rates", "sku_discount_rates")
+TABLES = ("usage_records", "list_prices", "contracts", "discount_rates", "sku_discount_rates",
+          "usage_delivery_1", "usage_delivery_2", "usage_delivery_3", "usage_delivery_4")
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -14,6 +14,7 @@ WRITING = {
     "price_history_repair": jobs.price_history_repair,
     "usage_validation_quarantine": jobs.usage_validation_quarantine,
     "usage_landing_ingest": jobs.usage_landing_ingest,
+    "usage_delivery_intake": jobs.usage_delivery_intake,
     "usage_upsert_merge": incremental.usage_upsert_merge,
     "incremental_ledger_refresh": incremental.incremental_ledger_refresh,
     "daily_spend_merge": incremental.daily_spend_merge,
