@@ -2,12 +2,13 @@
 
 Each document is the set of its runs of five words. A path picks shared tokens: a document goes down every path whose
 random token it holds, with a chance set so that two sets of the wanted similarity are expected to meet more than once.
-Large buckets are split again on further tokens unless most of their sets are alike, then every pair in a bucket is
+Large buckets are split on further tokens until they are small or most of their sets are alike, then every pair in a bucket is
 compared, and the choice is repeated with new random numbers until the chance to miss a similar pair is below the
 target. A bucket too large for one task is cut into blocks, and each pair of blocks is compared in a task of its own.
 
 Documents with the same set of shingles form one class and take part once, so exact copies cost nothing beyond one
-aggregation. A comparison returns for each set how many similar ones it has and the smallest id that they connect it
+aggregation. The copies of one text are dealt to several parts that learn their class and group on their own, so no task
+gets all of them. A comparison returns for each set how many similar ones it has and the smallest id that they connect it
 with, instead of every pair. A pair counts only in the first bucket that both share, so the sums are complete; the ties
 to the smallest ids make up the groups.
 """
@@ -20,7 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +33,8 @@ SIMILARITY = 0.8
 BUCKET_SETS = 400
 BLOCK_SETS = 2000
 _MEETINGS = 1.5
-_LEVELS = 2
 _ORDERS = 8
+_COPY_PARTS = 256
 _COLUMNS = 2048
 
 
@@ -182,20 +183,23 @@ def _buckets(classes: DataFrame) -> DataFrame:
     a path, split further while too many do. Buckets with the same sets, as near copies make on most paths, come out once."""
     members, ready = classes.select("id", F.explode("keys").alias("key")).distinct(), []
     classes = classes.select("id", "deeper")
-    for _ in range(_LEVELS):
+    while True:
         sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         met = members.join(sizes, "key").checkpoint()
         ready.append(met.where(F.col("n") <= BUCKET_SETS).select("key", "id"))
+        if met.where(F.col("n") > BUCKET_SETS).isEmpty():
+            break
         # Two tokens each, so that a similar pair parted by one still meets by the other.
         order = F.pmod("key", F.lit(_ORDERS)).cast("int")
         tokens = F.array(*[F.col("deeper")[(order + k) % _ORDERS] for k in range(2)])
         split = met.where(F.col("n") > BUCKET_SETS).join(classes, "id").select("id", "key", "n", F.posexplode(tokens).alias("nth", "token"))
         split = split.select("id", "key", "n", "nth", F.xxhash64("key", "nth", "token").alias("part")).checkpoint()
-        # Where most sets stay together they are near copies of one text, which no token tells apart.
+        # Where most sets stay together they are near copies of one text, which no token tells apart. Other buckets come out
+        # at half their size or less, so this ends.
         alike = split.groupBy("key", "n", "part").count().where("count * 2 > n").select("key").distinct()
         ready.append(split.where("nth = 0").join(alike, "key", "left_semi").select("key", "id"))
         members = split.join(alike, "key", "left_anti").select(F.col("part").alias("key"), "id")
-    members = reduce(DataFrame.union, ready).select("key", "id").union(members.select("key", "id")).checkpoint()
+    members = reduce(DataFrame.union, ready).checkpoint()
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"sum_{k}") for k in range(2)])
     return members.join(sizes.where("n > 1").groupBy("n", "sum_0", "sum_1").agg(F.min("key").alias("key")).select("key", "n"), "key")
 
@@ -223,8 +227,9 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
     repeats = math.ceil(math.log(1 - recall) / -_MEETINGS)
     docs = docs.select(id_col, text_col).where(F.col(id_col).isNotNull())
     sets = docs.mapInArrow(_paths(id_col, text_col, width, similarity, repeats), "id long, set_a long, set_b long, keys array<long>, deeper array<long>").checkpoint()
-    classes = sets.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id"))
-    members = sets.select("id", "set_a", "set_b").join(classes, ["set_a", "set_b"]).select("id", "class_id")
+    members = sets.select("id", "set_a", "set_b", F.pmod(F.xxhash64("id"), F.lit(_COPY_PARTS)).alias("part"))
+    parts = members.groupBy("set_a", "set_b", "part").agg(F.min("id").alias("least"))
+    classes = parts.select("set_a", "set_b", "part", F.min("least").over(Window.partitionBy("set_a", "set_b")).alias("class_id"))
     first = sets.join(classes.select(F.col("class_id").alias("id")).distinct(), "id", "left_semi").dropDuplicates(["id"])
     buckets = _buckets(first).checkpoint()
 
@@ -242,8 +247,8 @@ def similar_groups(docs: DataFrame, similarity: float = SIMILARITY, recall: floa
     links = _block_pairs(buckets.join(sets, "id"), bins).groupBy("bin").applyInArrow(_compare(similarity), "least long, id long, n_links long").checkpoint()
     groups = connected_groups(links.select(F.col("least").alias("a"), F.col("id").alias("b")))
     degrees = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    grouped = members.join(groups.join(degrees, "id").withColumnRenamed("id", "class_id"), "class_id", "left")
-    found = grouped.groupBy("id").agg(*[F.min(c).alias(c) for c in ("class_id", "group", "n_links")])
+    grouped = classes.join(groups.join(degrees, "id").withColumnRenamed("id", "class_id"), "class_id", "left")
+    found = members.join(grouped, ["set_a", "set_b", "part"]).groupBy("id").agg(*[F.min(c).alias(c) for c in ("class_id", "group", "n_links")])
     return docs.select(F.col(id_col).alias("id")).distinct().join(found, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("group", "class_id", "id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))

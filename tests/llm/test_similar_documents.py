@@ -46,6 +46,22 @@ def test_large_buckets_are_split(make_docs, monkeypatch):
     assert {r.doc_id: r.group_id for r in similar_groups(make_docs(rows)).collect()} == brute_force(rows)
 
 
+def test_buckets_are_split_until_they_are_small(make_docs, monkeypatch):
+    monkeypatch.setattr(similar_documents, "BUCKET_SETS", 3)
+    common = "these five words come first"
+    texts = [f"{common} " + " ".join(f"w{i}_{k}" for k in range(6)) for i in range(150)]
+    rows = [(i, text + " end" * (i % 2)) for i, text in enumerate(t for text in texts for t in (text, text))]
+    assert {r.doc_id: r.group_id for r in similar_groups(make_docs(rows)).collect()} == brute_force(rows)
+
+
+def test_many_copies_of_one_text_are_one_class(make_docs):
+    text = "the same words stand in every one of these texts"
+    rows = [(i * 31 + 5, f"{text} once" if i == 700 else text) for i in range(1500)]
+    found = similar_groups(make_docs(rows)).collect()
+    assert len(found) == 1500 and {r.group_id for r in found} == {5}
+    assert {(r.class_id, r.n_links) for r in found} == {(5, 1), (700 * 31 + 5, 1)}
+
+
 def near_copies(seed, n, changes):
     """An original in the middle of the id range and copies of it that are similar to it but not to each other."""
     rng = random.Random(seed)
