@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendmeter.operators import pricing
@@ -53,44 +53,78 @@ def _pending(usage: DataFrame, after: dt.date | None, through: dt.date) -> DataF
 # Usage table ------------------------------------------------------------------------------------------------------
 
 
+def _same_record(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join on ``record_id``, which counts a missing id as one id, as an aggregation does."""
+    ids = right.select(F.col("record_id").alias("other_id"))
+    return left.join(ids, F.col("record_id").eqNullSafe(F.col("other_id")), how)
+
+
+def _month_of(usage_date: str) -> Column:
+    return F.coalesce(F.date_format(usage_date, "yyyy-MM"), F.lit("none")).alias("month")
+
+
+class MergedUsage:
+    """The usage table under ``table_dir``, kept in one part per month of usage.
+
+    A merge writes only the months that it changes, as ``parts/merge=N/month=M``. The progress marker says which merge has
+    the current part of each month, so a table is read by the paths of its parts and older ones are never listed.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str):
+        self.spark = spark
+        self.parts_dir = join_path(table_dir, "parts")
+        self.incoming_dir = join_path(table_dir, "incoming")
+        self.progress = join_path(table_dir, "_merges")
+        self.marker = read_marker(spark, self.progress) or {"through": None, "months": {}, "sequence": -1}
+        self.through = _as_date(self.marker["through"])
+        self.months: dict[str, int] = self.marker["months"]
+
+    def rows(self, months: set[str] | None = None) -> DataFrame:
+        """The table, or its rows of some ``months`` of usage."""
+        paths = [join_path(self.parts_dir, f"merge={n}", f"month={m}") for m, n in self.months.items() if months is None or m in months]
+        return self.spark.read.schema(USAGE_RECORDS).parquet(*paths) if paths else self.spark.createDataFrame([], USAGE_RECORDS)
+
+    def merge(self, batch: DataFrame, through: dt.date) -> None:
+        """Put the rows of ``batch``, one per ``record_id``, in place of those that the table has with these ids."""
+        merge = self.marker["sequence"] + 1
+        incoming_path = join_path(self.incoming_dir, f"merge={merge}")
+        write_table(batch.select(*USAGE_RECORDS.names), incoming_path)
+        incoming = self.spark.read.schema(USAGE_RECORDS).parquet(incoming_path)
+        own = _months(incoming)
+        # A correction may move a record to another month; of the months that get no rows only the ids are read.
+        touched = own | _months(_same_record(self.rows(self.months.keys() - own), incoming, "left_semi"))
+        merged = _same_record(self.rows(touched), incoming, "left_anti").unionByName(incoming)
+        part = join_path(self.parts_dir, f"merge={merge}")
+        write_table(merged.withColumn("month", _month_of("usage_date")).hint("rebalance", "month"), part, partition_by=("month",))
+        # A month whose last record has moved away has no part any more.
+        written = _months(self.spark.read.schema(USAGE_RECORDS).parquet(part)) if own else set()
+        months = {m: n for m, n in self.months.items() if m not in touched} | dict.fromkeys(sorted(written), merge)
+        state = {"through": through.isoformat(), "months": months}
+        write_marker(self.spark, self.progress, state, merge)
+        self.marker, self.through, self.months = dict(state, sequence=merge), through, months
+
+
+def _months(rows: DataFrame) -> set[str]:
+    """The months of usage among ``rows``: a few per year, so safe to bring to the Spark driver."""
+    return {r[0] for r in rows.select(_month_of("usage_date")).distinct().collect()}
+
+
 def merge_usage_batches(
     spark: SparkSession, usage: DataFrame, table_dir: str, through: dt.date | str | None = None
 ) -> DataFrame:
     """Upsert the ingestion-day batches after the last merged one, up to ``through``, into the usage table.
 
     Within the pending batches the row of the latest batch wins for each ``record_id`` (a two-phase ``max_by``
-    aggregation); rows already in the table with those ids are replaced, the others kept. Returns the table.
+    aggregation); rows already in the table with those ids are replaced, the others kept. Months of usage that no pending
+    row belongs to, before or after, stay as they are. Returns the table.
     """
-    progress = join_path(table_dir, "_progress")
-    marker = read_marker(spark, progress)
-    last = _as_date(marker["through"]) if marker else None
+    table = MergedUsage(spark, table_dir)
     through = _as_date(through) or _latest_ingestion(usage)
-    current = spark.read.parquet(marker["version"]) if marker else None
-    if through is None or (last is not None and through <= last):
-        return _usage_view(current, usage)
-    batch = _pending(usage, last, through)
-    cols = usage.columns
-    latest = (
-        batch.groupBy("record_id")
-        .agg(F.max_by(F.struct(*cols), F.col("ingestion_date")).alias("r"))
-        .select("r.*")
-    )
-    if current is None:
-        merged = latest
-    else:
-        merged = current.join(latest.select("record_id"), "record_id", "left_anti").unionByName(latest)
-    version = join_path(table_dir, "versions", f"through={through.isoformat()}")
-    write_table(merged, version)
-    write_marker(
-        spark, progress, {"through": through.isoformat(), "version": version}, (marker["sequence"] + 1) if marker else 0
-    )
-    return _usage_view(spark.read.parquet(version), usage)
-
-
-def _usage_view(table: DataFrame | None, usage: DataFrame) -> DataFrame:
-    if table is None:
-        return usage.limit(0)
-    return table.select(*[F.col(f.name).cast(f.dataType) for f in USAGE_RECORDS.fields])
+    if through is not None and (table.through is None or through > table.through):
+        batch = _pending(usage, table.through, through).select(*USAGE_RECORDS.names)
+        latest = batch.groupBy("record_id").agg(F.max_by(F.struct(*batch.columns), F.col("ingestion_date")).alias("r"))
+        table.merge(latest.select("r.*"), through)
+    return table.rows()
 
 
 def usage_upsert_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None, through=None) -> DataFrame:

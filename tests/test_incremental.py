@@ -7,11 +7,13 @@ import os
 import shutil
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from spendmeter.operators import pricing
 from spendmeter.plans import incremental
 from spendmeter.sources import storage
+from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.tables import load_billing_tables, table_path
 from spendmeter.streaming.usage_stream import UsageStream
 
@@ -124,6 +126,54 @@ def test_usage_upsert_merge_in_steps(spark, sf0001, out_dir):
     assert again.count() == got.count()
 
 
+def usage_rows(spark, rows):
+    """Usage with the given ``record_id``, ``usage_date``, quantity and ``ingestion_date``; all else is missing."""
+    given = spark.createDataFrame(rows, "record_id string, usage_date date, usage_quantity int, ingestion_date date")
+    return given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in USAGE_RECORDS.fields])
+
+
+def test_merge_replaces_corrected_records_and_rewrites_only_their_months(spark, out_dir):
+    jan, feb, mar = (dt.date(2025, month, 5) for month in (1, 2, 3))
+    landed = [dt.date(2025, 4, day) for day in (1, 2, 3, 4)]
+    usage = usage_rows(spark, [
+        ("stays", jan, 1, landed[0]), ("moves", feb, 2, landed[0]), ("grows", mar, 3, landed[0]), (None, mar, 4, landed[0]), ("undated", None, 5, landed[0]),
+        ("moves", mar, 20, landed[1]), ("new", mar, 6, landed[1]), ("new", mar, 60, landed[2]),
+        ("grows", mar, 30, landed[3]), (None, mar, 40, landed[3]), ("undated", mar, 50, landed[3]),
+    ])
+    expected = [
+        {("stays", jan, 1), ("moves", feb, 2), ("grows", mar, 3), (None, mar, 4), ("undated", None, 5)},
+        {("stays", jan, 1), ("moves", mar, 20), ("grows", mar, 3), (None, mar, 4), ("undated", None, 5), ("new", mar, 60)},
+        {("stays", jan, 1), ("moves", mar, 20), ("grows", mar, 30), (None, mar, 40), ("undated", mar, 50), ("new", mar, 60)},
+    ]
+    months = [{"2025-01": 0, "2025-02": 0, "2025-03": 0, "none": 0}, {"2025-01": 0, "2025-03": 1, "none": 0}, {"2025-01": 0, "2025-03": 2}]
+    for through, rows, parts in zip((landed[0], landed[2], landed[3]), expected, months):
+        for _ in range(2):  # merging again changes nothing
+            table = incremental.merge_usage_batches(spark, usage, out_dir, through)
+            assert sorted(map(str, table.select("record_id", "usage_date", F.col("usage_quantity").cast("int")).collect())) == sorted(
+                str(Row(record_id=i, usage_date=day, usage_quantity=n)) for i, day, n in rows)
+            assert incremental.MergedUsage(spark, out_dir).months == parts
+
+
+def test_a_merge_that_was_stopped_is_redone(spark, out_dir, monkeypatch):
+    day = dt.date(2025, 1, 5)
+    usage = usage_rows(spark, [("a", day, 1, day), ("a", day, 2, day + dt.timedelta(1))])
+    incremental.merge_usage_batches(spark, usage, out_dir, day)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(incremental, "write_marker", stop)
+        incremental.merge_usage_batches(spark, usage, out_dir)
+    assert [int(r.usage_quantity) for r in incremental.MergedUsage(spark, out_dir).rows().collect()] == [1]
+    assert [int(r.usage_quantity) for r in incremental.merge_usage_batches(spark, usage, out_dir).collect()] == [2]
+
+
+def test_merge_without_usage_gives_an_empty_table(spark, out_dir):
+    table = incremental.merge_usage_batches(spark, usage_rows(spark, []), out_dir)
+    assert table.columns == USAGE_RECORDS.names and table.count() == 0
+
+
 def brute_force_alerts(t):
     """Earliest landing day whose rows alone put each contract over budget, replaying landing days in order."""
     priced = pricing.priced_usage_deduplicated(t.usage, t.prices, t.contracts, t.discounts, keep=("ingestion_date",))
