@@ -87,17 +87,19 @@ class MergedUsage:
     def merge(self, batch: DataFrame, through: dt.date) -> None:
         """Put the rows of ``batch``, one per ``record_id``, in place of those that the table has with these ids."""
         merge = self.marker["sequence"] + 1
-        incoming_path = join_path(self.incoming_dir, f"merge={merge}")
-        write_table(batch.select(*USAGE_RECORDS.names), incoming_path)
-        incoming = self.spark.read.schema(USAGE_RECORDS).parquet(incoming_path)
-        own = _months(incoming)
-        # A correction may move a record to another month; of the months that get no rows only the ids are read.
-        touched = own | _months(_same_record(self.rows(self.months.keys() - own), incoming, "left_semi"))
-        merged = _same_record(self.rows(touched), incoming, "left_anti").unionByName(incoming)
+        merged, touched = batch.select(*USAGE_RECORDS.names), set()
+        if self.months:
+            incoming_path = join_path(self.incoming_dir, f"merge={merge}")
+            write_table(merged, incoming_path)
+            incoming = self.spark.read.schema(USAGE_RECORDS).parquet(incoming_path)
+            own = _months(incoming)
+            # A correction may move a record to another month; of the months that get no rows only the ids are read.
+            touched = own | _months(_same_record(self.rows(self.months.keys() - own), incoming, "left_semi"))
+            merged = _same_record(self.rows(touched), incoming, "left_anti").unionByName(incoming)
         part = join_path(self.parts_dir, f"merge={merge}")
         write_table(merged.withColumn("month", _month_of("usage_date")).hint("rebalance", "month"), part, partition_by=("month",))
         # A month whose last record has moved away has no part any more.
-        written = _months(self.spark.read.schema(USAGE_RECORDS).parquet(part)) if own else set()
+        written = _months(self.spark.read.schema(USAGE_RECORDS).parquet(part))
         months = {m: n for m, n in self.months.items() if m not in touched} | dict.fromkeys(sorted(written), merge)
         state = {"through": through.isoformat(), "months": months}
         write_marker(self.spark, self.progress, state, merge)

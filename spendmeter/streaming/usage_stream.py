@@ -2,8 +2,10 @@
 
 The usage files are read as a file stream (new files in landing order) against static price, contract and discount
 tables. A record counts once however often and however late it is delivered: each batch keeps one copy of a record and
-leaves out those that earlier batches have priced. The ledger itself says which these are; its files are sorted by usage
-date, which copies share, so only the days that a batch touches are read.
+leaves out those that earlier batches have priced. The ledger itself says which these are. The ids of every
+``compact_every`` batches are merged into one run, as many of these runs into a longer one, and so on: a batch looks up a
+few runs however long the stream has been going, and an id is copied once per length. Runs are sorted by usage date,
+which copies share, so only the days that a batch touches are read.
 
 Each micro-batch is handled in ``foreachBatch``, tagged with its batch id:
 
@@ -47,6 +49,23 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
+ID_SCHEMA = T.StructType([USAGE_RECORDS["record_id"], USAGE_RECORDS["usage_date"]])
+
+
+def id_runs(end: int, width: int) -> list[tuple[int, int]]:
+    """The fewest runs, as first batch and length, that make up the batches before ``end``; lengths are
+    powers of ``width``, which is at least 2."""
+    runs, first, length = [], 0, 1
+    while length * width <= end:
+        length *= width
+    while first < end:
+        while first + length > end:
+            length //= width
+        runs.append((first, length))
+        first += length
+    return runs
+
+
 def stream_source_path(path: str) -> str:
     """A file stream reads a folder or a glob; a single file becomes a glob matching just that file."""
     if "://" not in path and os.path.isfile(path):
@@ -131,6 +150,7 @@ class UsageStream:
     ):
         self.spark = spark
         self.compact_every = compact_every
+        self.ids_merged = max(2, compact_every)
         self.usage_path = usage_path
         self.prices = prices
         self.contracts = contracts
@@ -138,6 +158,7 @@ class UsageStream:
         self.unit = unit
         self.max_files_per_trigger = max_files_per_trigger
         self.ledger_dir = join_path(output_dir, "ledger")
+        self.ids_dir = join_path(output_dir, "priced_ids")
         self.daily_dir = join_path(output_dir, "daily_log")
         self.alerts_dir = join_path(output_dir, "alerts")
         self.open_dir = join_path(output_dir, "open_costs")
@@ -158,12 +179,29 @@ class UsageStream:
     def _new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each record of the batch that no earlier batch has priced."""
         fresh = first_copies(batch)
-        ledger = self._steps(self.ledger_dir, "batch_id", 0, batch_id)
-        if ledger is None:
+        if not batch_id:
             return fresh
-        seen = on_days(ledger, touched_days(batch)).select("record_id", "usage_date").distinct()
+        seen = on_days(self._priced_ids(id_runs(batch_id, self.ids_merged)), touched_days(batch)).distinct()
         return fresh.join(seen, ["record_id", "usage_date"], "left_anti")
 
+    def _priced_ids(self, runs: list[tuple[int, int]]) -> DataFrame:
+        """``record_id`` and ``usage_date`` of the rows that the batches of ``runs`` have priced."""
+        paths = [
+            join_path(self.ids_dir, f"batches={n}", f"from={first}") if n > 1 else join_path(self.ledger_dir, f"batch_id={first}")
+            for first, n in runs
+        ]
+        return self.spark.read.schema(ID_SCHEMA).parquet(*paths)
+
+    def _merge_ids(self, end: int) -> None:
+        """Write the runs of ids that are complete with the batches before ``end``, each from the shorter ones in it."""
+        shorter = 1
+        while end % (shorter * self.ids_merged) == 0:
+            n = shorter * self.ids_merged
+            ids = self._priced_ids([(first, shorter) for first in range(end - n, end, shorter)])
+            run = ids.repartitionByRange("usage_date", "record_id")
+            write_table(run, join_path(self.ids_dir, f"batches={n}", f"from={end - n}"), sort_by=("usage_date",))
+            shorter = n
+
     def run(self) -> None:
         """Consume every file available now, then stop (restartable: the checkpoint resumes where it stopped)."""
         query = (
@@ -196,6 +234,7 @@ class UsageStream:
         )
         self._judge_landed(batch, added, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
+            self._merge_ids(batch_id + 1)
             daily = self._daily(end=batch_id + 1, snapshot_below=batch_id)
             write_table(daily, join_path(self.daily_snapshots, f"step={batch_id}"), sort_by=("usage_date",))
             alerts = self._alerts(end=batch_id + 1, snapshot_below=batch_id)

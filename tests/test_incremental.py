@@ -15,7 +15,7 @@ from spendmeter.plans import incremental
 from spendmeter.sources import storage
 from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.tables import load_billing_tables, table_path
-from spendmeter.streaming.usage_stream import UsageStream
+from spendmeter.streaming.usage_stream import UsageStream, id_runs
 
 
 def rows_of(df, cols=None):
@@ -244,6 +244,30 @@ def test_stream_restarted_halfway_matches_batch(spark, sf001, out_dir):
     assert again.ledger().count() == expected.count()
 
 
+@pytest.mark.parametrize("width", [2, 3, 16])
+def test_few_runs_make_up_all_batches(width):
+    complete = {(0, 1)}
+    for end in range(1, 300):
+        runs = id_runs(end, width)
+        assert [i for first, n in runs for i in range(first, first + n)] == list(range(end))
+        assert len(runs) <= (width - 1) * len(f"{end:b}")
+        # Each run was complete when its last batch ended.
+        complete |= {(end - width**k, width**k) for k in range(9) if end % width**k == 0}
+        assert complete.issuperset(runs)
+
+
+@pytest.mark.parametrize("compact_every", [1, 2])
+def test_stream_counts_a_file_delivered_many_times_once(spark, sf0001, out_dir, compact_every):
+    t = load_billing_tables(spark, sf0001)
+    landing = os.path.join(out_dir, "landing")
+    for _ in range(6):
+        t.usage.coalesce(1).write.mode("append").parquet(landing)
+    stream = UsageStream(spark, landing, t.prices, t.contracts, t.discounts, os.path.join(out_dir, "stream"), max_files_per_trigger=1, compact_every=compact_every)
+    stream.run()
+    assert stream.last_batch() == 5
+    assert rows_of(stream.ledger()) == rows_of(full_ledger(t))
+
+
 def test_markers_keep_the_latest_commit(spark, out_dir):
     path = os.path.join(out_dir, "progress")
     assert storage.read_marker(spark, path) is None
