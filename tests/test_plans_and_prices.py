@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendmeter.operators import audits, contracts as contract_ops, pricing
-from spendmeter.plans import curve, reports
+from spendmeter.plans import approx, curve, reports
 from spendmeter.sources.schemas import CONTRACTS, LIST_PRICES, SKU_DISCOUNT_RATES
 from test_golden import contracts_df, discounts_df, price_row, ts, usage_df
 
@@ -96,6 +96,26 @@ def test_contracts_that_share_a_day_overlap(spark):
     assert found(contract_ops.contract_renewal_overlaps(contracts), "account_id", "first_contract_id", "second_contract_id", "overlap_days") == {(10, 2, 1, 1)}
 
 
+def test_a_credit_lowers_the_total_but_not_the_top_up(spark):
+    # The contract is over, so nothing is projected: 800 of 730 were spent before 100 came back.
+    forecast = curve.contract_forecast_top_up(spend(spark, [(1, 5, 800), (1, 10, -100)]), contracts_df(spark), dt.date(2026, 1, 1))
+    assert found(forecast, "exhaustion_date", "projected_total_usd", "top_up_usd") == {(jan(5), 700, 70)}
+
+
+def test_jobs_with_a_large_share(spark):
+    costs = [(1, 40), (1, 50), (2, 7), (3, 3), (None, 900)]  # 100 belong to jobs
+    rows = spark.createDataFrame([(1, (job,), cost) for job, cost in costs], "contract_id long, usage_metadata struct<job_id: long>, cost int")
+    top = approx.top_jobs(rows.withColumn("contract_cost_usd", F.col("cost").cast("decimal(38,16)"))).collect()
+    assert {r.job_id: r.contract_cost_usd for r in top} == {1: pytest.approx(90, rel=0.01), 2: pytest.approx(7, rel=0.01)}
+
+
+def test_usage_counts_on_the_first_and_last_day_under_every_contract(spark):
+    days = [dt.date(2024, 12, 31), jan(1), dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    usage = usage_df(spark, [(day, "JOBS", "A", "DBU", "1") for day in days] + [(jan(2), "JOBS", "A", "dbu", "1")])
+    contracts = contracts_of(spark, (1, 10, jan(1), 1.0), (2, 10, dt.date(2026, 1, 1), 1.0), (3, 11, jan(1), 1.0))
+    assert found(pricing.in_window_usage(usage, contracts), "contract_id", "record_id") == {(1, "r1"), (1, "r2"), (2, "r2"), (2, "r3")}
+
+
 # Price and discount lists -----------------------------------------------------------------------------------------
 
 
@@ -119,6 +139,20 @@ def test_days_with_two_prices(spark, prices):
         ("A", jan(1), jan(9), 1), ("C", jan(5), jan(7), None), ("C", jan(5), jan(7), None), ("C", jan(7), jan(7), None)]
 
 
+def test_a_price_changed_during_a_day_applies_to_all_of_it(spark, prices):
+    usage = usage_df(spark, [(jan(day), "JOBS", sku, "GB", "1") for day, sku in ((8, "A"), (9, "A"), (10, "A"), (4, "C"))])
+    assert found(pricing.effective_price_match(usage, prices), "record_id", "list_price_usd", "effective_price_usd") == {
+        ("r0", 2, Decimal("1.5")), ("r1", 2, Decimal("1.5")), ("r1", 3, 3), ("r2", 3, 3)}
+
+
+def test_faulty_price_rows(spark):
+    back, empty, free, right = ("2025-01-04 00:00:00", "1"), ("2025-01-05 23:00:00", "1"), (None, None), (None, "1")
+    rows = [price_row(sku, "2025-01-05 12:00:00", end, price, None) for sku, (end, price) in zip("ABCCD", (back, empty, free, free, right))]
+    faults = audits.price_table_validation(spark.createDataFrame(rows, LIST_PRICES))
+    assert found(faults, "sku_name", "problem", "occurrences") == {
+        ("A", "ends_before_start", 1), ("B", "empty_range", 1), ("C", "null_price", 2), ("C", "repeated_row", 2)}
+
+
 def test_identical_price_rows_are_one_change(prices):
     log = audits.price_change_log(prices)
     assert sorted(map(tuple, log.select("sku_name", F.to_date("changed_at"), "old_price", "new_price", "change_pct").collect())) == [
