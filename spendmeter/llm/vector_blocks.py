@@ -27,11 +27,15 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
 
 
 def pair_blocks(queries: DataFrame, rows: DataFrame, compare, schema: str, row_block: int = ROW_BLOCK) -> DataFrame:
-    """Apply ``compare(queries, rows)``, which takes and returns Arrow tables, to every pair of blocks."""
+    """Apply ``compare(queries, rows)``, which takes and returns Arrow tables, to every pair of blocks.
+
+    The two block numbers need one type: Spark deals groups to tasks by a hash that differs between int and long, and
+    the halves of a pair must meet in one task.
+    """
     query_blocks, row_blocks = (max(1, -(-df.count() // size)) for df, size in ((queries, QUERY_BLOCK), (rows, row_block)))
 
     def block(n: int):
-        return F.pmod(F.xxhash64("id"), F.lit(n)).alias("_own")
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias("_own")
 
     def every(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_other")

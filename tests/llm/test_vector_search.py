@@ -15,6 +15,15 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(vector_blocks, "QUERY_BLOCK", 7)
 
 
+@pytest.fixture()
+def many_tasks(spark):
+    """Keep small shuffles spread over all their tasks, as those of a large table are."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 def products(ids, vectors, queries, k):
     """(query, rank, id, score) by scoring everything."""
     out = []
@@ -35,6 +44,14 @@ def test_highest_products_match_brute_force(spark, small_blocks, scale):
     assert sorted(map(tuple, got)) == products(ids, vectors.tolist(), range(20), 8)
 
 
+def test_highest_products_over_many_blocks_and_tasks(spark, many_tasks):
+    rng = np.random.default_rng(1)
+    vectors, ids = rng.integers(-50, 50, (4000, 3)), list(range(4000))
+    rows = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in zip(ids, vectors)], "id long, vector array<double>")
+    got = highest_products(rows.where("id < 5"), rows, 8).collect()
+    assert sorted(map(tuple, got)) == products(ids, vectors.tolist(), range(5), 8)
+
+
 def test_fewer_rows_than_asked_for(spark):
     rows = spark.createDataFrame([(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 5.0])], "id long, vector array<double>")
     assert sorted(map(tuple, highest_products(rows.where("id = 1"), rows).collect())) == [(1, 1, 2, 2), (1, 2, 3, 2)]
