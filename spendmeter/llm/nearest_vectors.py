@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from spendmeter.llm.vector_blocks import matrix, pair_blocks, usable_vectors
 
 TREES = 16
-CANDIDATES = 0.06
+CANDIDATES = 0.08
 FOREST_ROWS = 4096
 _BITS = 64
 

@@ -93,6 +93,15 @@ def test_recall_of_the_table(spark, sf001):
     assert hits >= 0.9 * 10 * len(got)
 
 
+def test_recall_without_clusters_over_many_tasks(spark, many_tasks):
+    vectors = 100 + np.random.default_rng(1).standard_normal((5000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, vector array<double>")
+    queries = range(0, 5000, 50)
+    got = {(r.query_id, r.vec_id) for r in nearest(rows.where("id % 50 = 0"), rows).collect()}
+    true = {(q, int(i)) for q in queries for i in np.argsort(((vectors - vectors[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(got) == len(true) and len(got & true) >= 0.95 * len(true)
+
+
 def test_equal_vectors_are_ranked_by_id(spark):
     rows = [(i, [1.0, 1.0]) for i in range(50)] + [(i, [float(i), 0.0]) for i in range(50, 80)]
     table = spark.createDataFrame(rows, "id long, vector array<double>")
