@@ -44,6 +44,18 @@ PRICED_COLUMNS = (
     "contract_cost_usd",
 )
 
+# What pricing reads of a usage row, and when the row landed.
+USAGE_COLUMNS = (
+    "record_id",
+    "account_id",
+    "usage_date",
+    "sku_name",
+    "billing_origin_product",
+    "usage_unit",
+    "usage_quantity",
+    "ingestion_date",
+)
+
 DEFAULT_UNIT = "DBU"
 PUBLISHED_PRICE = "default"
 EFFECTIVE_PRICE = "effective_list.default"
@@ -205,27 +217,32 @@ def priced_usage(
     return rows.select(*PRICED_COLUMNS, *[k for k in keep if k not in PRICED_COLUMNS])
 
 
-def priced_usage_deduplicated(
-    usage: DataFrame,
-    prices: DataFrame,
-    contracts: DataFrame,
-    discounts: DataFrame,
-    unit: str = DEFAULT_UNIT,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """``priced_usage`` over usage with each ``record_id`` kept once; other repetitions still repeat rows.
+def covered_usage(usage: DataFrame, contracts: DataFrame, unit: str = DEFAULT_UNIT) -> DataFrame:
+    """Usage rows in ``unit`` that a valid contract of their account covers, each once however many contracts do.
 
-    Copies share unit, account and day, so usage that no contract covers goes before deduplication and is not shuffled.
+    Copies of a record share unit, account and day, so other usage can go before deduplication and is not shuffled.
     """
     valid = valid_contracts(contracts)
     u = within_contract_span(usage, valid).where(F.col("usage_unit") == F.lit(unit))
     windows = valid.select(F.col("account_id").alias("contract_account_id"), "contract_start", "contract_end")
-    covered = u.join(
+    return u.join(
         windows,
         (u["account_id"] == windows["contract_account_id"])
         & u["usage_date"].between(windows["contract_start"], windows["contract_end"]),
         "left_semi",
     )
+
+
+def priced_usage_deduplicated(
+    usage: DataFrame,
+    prices: DataFrame,
+    contracts: DataFrame,
+    discounts: DataFrame,
+    unit: str = DEFAULT_UNIT,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """``priced_usage`` over usage with each ``record_id`` kept once; other repetitions still repeat rows."""
+    covered = covered_usage(usage, contracts, unit)
     return priced_usage(
         deduplicate_records(covered), prices, contracts, discounts, unit, keep=keep, prune_to_contract_span=False
     )

@@ -153,6 +153,12 @@ def first_copies(usage: DataFrame) -> DataFrame:
     )
 
 
+def first_billed_copies(usage: DataFrame, contracts: DataFrame, unit: str = pricing.DEFAULT_UNIT) -> DataFrame:
+    """``first_copies`` of the usage that contracts cover, with no more columns than pricing reads: tags and metadata
+    are most of a usage row and would be sorted and shuffled with it."""
+    return first_copies(pricing.covered_usage(usage, contracts, unit).select(*pricing.USAGE_COLUMNS))
+
+
 class LedgerState:
     """The refreshed ledger under ``ledger_dir``: numbered refreshes, committed by a progress marker.
 
@@ -284,13 +290,13 @@ def refresh_ledger(
 
     through = known_on if last is None else max(last, known_on)
     billed = usage.where(F.col("usage_unit") == F.lit(unit))
-    fresh = first_copies(_pending(billed, last, through))
+    fresh = first_billed_copies(_pending(billed, last, through), contracts, unit)
     done = state.committed()
     if done is not None:
         seen = on_days(done, touched_days(fresh)).select("record_id", "usage_date").distinct()
         fresh = fresh.join(seen, ["record_id", "usage_date"], "left_anti")
     if terms_changed:
-        again = first_copies(_of_changed(_pending(billed, None, through), changed))
+        again = first_billed_copies(_of_changed(_pending(billed, None, through), changed), contracts, unit)
         fresh = fresh.join(again.select("record_id"), "record_id", "left_anti").unionByName(again)
     priced = pricing.priced_usage(fresh, prices, contracts, discounts, unit, keep=("ingestion_date", "account_id"))
     rows_path = join_path(state.rows_dir, f"refresh={refresh}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spendmeter.operators import audits, contracts as contract_ops, pricing
 from spendmeter.plans import approx, curve, drawdown, reports
-from spendmeter.plans.incremental import first_copies
+from spendmeter.plans.incremental import first_billed_copies
 from spendmeter.sources.tables import BillingTables, load_billing_tables, read_table, table_path
 
 
@@ -313,7 +313,7 @@ def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_close(spark: SparkSession, tables_dir: str, known_on=None, close_days: int = 5) -> DataFrame:
     """Spend per accounting month as landed by a date, with late usage carried into a later month."""
     t = _tables(spark, tables_dir)
-    landed = first_copies(t.usage.where(F.col("ingestion_date") <= F.lit(_date(known_on, t.usage))))
+    landed = first_billed_copies(t.usage.where(F.col("ingestion_date") <= F.lit(_date(known_on, t.usage))), t.contracts)
     return reports.monthly_close(
         pricing.priced_usage(landed, t.prices, t.contracts, t.discounts, keep=("ingestion_date",)), close_days
     )

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from spendmeter.functions.columns import CONTRACT_COST_TYPE
 from spendmeter.operators import pricing
 from spendmeter.operators.contracts import valid_contracts
-from spendmeter.plans.incremental import current_daily, daily_sums, first_copies, on_days, touched_days
+from spendmeter.plans.incremental import current_daily, daily_sums, first_billed_copies, on_days, touched_days
 from spendmeter.sources.schemas import USAGE_RECORDS
 from spendmeter.sources.storage import join_path, read_if_present, write_table
 
@@ -177,8 +177,8 @@ class UsageStream:
         return usage.where(F.col("usage_unit") == F.lit(self.unit))
 
     def _new_records(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each record of the batch that no earlier batch has priced."""
-        fresh = first_copies(batch)
+        """One copy of each record of the batch that a contract covers and no earlier batch has priced."""
+        fresh = first_billed_copies(batch, self.contracts, self.unit)
         if not batch_id:
             return fresh
         seen = on_days(self._priced_ids(id_runs(batch_id, self.ids_merged)), touched_days(batch)).distinct()

@@ -268,6 +268,16 @@ def test_stream_counts_a_file_delivered_many_times_once(spark, sf0001, out_dir,
     assert rows_of(stream.ledger()) == rows_of(full_ledger(t))
 
 
+def test_stream_deduplicates_no_more_than_it_prices(spark, sf0001, out_dir):
+    """Tags and metadata, and usage that no contract covers, are neither sorted nor shuffled."""
+    t = load_billing_tables(spark, sf0001)
+    stream = UsageStream(spark, sf0001, t.prices, t.contracts, t.discounts, out_dir)
+    fresh = stream._new_records(t.usage.where("usage_unit = 'DBU'"), 0)
+    assert not {"custom_tags", "usage_metadata", "identity_metadata"} & set(fresh.columns)
+    covered = pricing.in_window_usage(t.usage, t.contracts).select("record_id").distinct()
+    assert rows_of(fresh.select("record_id")) == rows_of(covered)
+
+
 def test_markers_keep_the_latest_commit(spark, out_dir):
     path = os.path.join(out_dir, "progress")
     assert storage.read_marker(spark, path) is None
