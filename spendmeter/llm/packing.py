@@ -77,12 +77,13 @@ class WordTokenizer:
         for word in np.unique(np.searchsorted(starts, np.flatnonzero(self.verbatim[data]), "right")) - 1:
             uncut[starts[word] : ends[word]] = True
         lower = np.where(uncut, data, lower)
-        cut = np.flatnonzero(_LETTER[lower[:-1]] & _PUNCTUATION[lower[1:]] & ~uncut[1:]) + 1
-        starts = np.union1d(starts, cut)
+        begins = np.append(False, _LETTER[lower[:-1]] & _PUNCTUATION[lower[1:]] & ~uncut[1:])
+        begins[starts] = True
+        starts = np.flatnonzero(begins)
         solid = ~SPACE[data]
         before = np.cumsum(solid, dtype=np.int32)
         units = to_strings(lower[solid], np.append(before[starts] - 1, before[-1])).dictionary_encode()
-        distinct = units.dictionary.to_pylist()
+        distinct = units.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.size > _CACHED_BYTES // 2:
             self.older, self.known, self.size = self.known, {}, 0
         missing = [u for u in distinct if u not in self.known]

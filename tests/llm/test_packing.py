@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from spendmeter.llm.packing import pack, pack_documents, sequences, sum_of_squares, token_pieces
+from spendmeter.llm.packing import WordTokenizer, pack, pack_documents, sequences, sum_of_squares, token_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = {
@@ -35,6 +37,21 @@ def test_ids_match_the_tokenizer_and_fill_sequences(make_docs):
     check_sequences(packed)
 
 
+def test_known_words_cost_little_more_than_splitting_the_text():
+    text = "one, two. " * 400_000
+    column, tokenizer = pa.chunked_array([[text]]), WordTokenizer(FILE)
+    ids, _ = tokenizer.encode(column)
+    assert ids.tolist() == expected_ids("one, two.")[:-1] * 400_000
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    encoding, splitting = zip(*[(seconds(lambda: tokenizer.encode(column)), seconds(text.split)) for _ in range(7)])
+    assert min(encoding) < 6 * min(splitting)
+
+
 def check_sequences(packed):
     used = {}
     for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
